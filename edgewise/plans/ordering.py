@@ -51,7 +51,8 @@ def with_previous(table: Stored, keys: Sequence[str], order: Sequence[str], valu
 def _slice(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Cut the sorted rows into even slices. The cuts are sampled, so storing them pins them down."""
     ranged = rows.repartitionByRange(shuffle_partitions(rows), *keys, *order)
-    return store(ranged.withColumn(SLICE, F.spark_partition_id())).rows
+    sliced = store(ranged.withColumn(SLICE, F.spark_partition_id())).rows
+    return sliced.repartitionById(shuffle_partitions(rows), SLICE)
 
 
 def _carry(sliced: DataFrame, summary: DataFrame, keys: Sequence[str], carry: Column) -> DataFrame:

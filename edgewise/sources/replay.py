@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from edgewise.functions.records import BYTE_ORDER_MARK
 from edgewise.plans.scratch import scratch_folder
 from edgewise.plans.skew import shard_rows
 from edgewise.sources.paths import StoragePath
@@ -12,7 +13,6 @@ from edgewise.sources.tables import EVENTS_SCHEMA
 from edgewise.sources.text import stream_lines
 
 REPLAY_BATCHES = 3
-BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def restore_files(lines: DataFrame) -> str:

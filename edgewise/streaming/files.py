@@ -42,7 +42,8 @@ class EdgeIngest(StreamJob):
         In a stream the current timestamp is the micro-batch's own, and stays the same when it is repeated.
         """
         parsed = parse_edge_lines(stream)
-        seen = accepted(parsed).groupBy("src", "dst").agg(F.min(F.current_timestamp()).alias("first_seen"))
+        stamped = accepted(parsed).withColumn("seen_at", F.current_timestamp())
+        seen = stamped.groupBy("src", "dst").agg(F.min("seen_at").alias("first_seen"))
         new = seen.where(F.col("first_seen") == F.current_timestamp()).drop("first_seen")
         return new.unionByName(rejected(parsed), allowMissingColumns=True)
 

@@ -1,0 +1,157 @@
+"""The file-to-file jobs, run through the command line. The malformed lines are made up for these tests."""
+
+import csv
+
+import pytest
+
+from edgewise.cli import main
+from edgewise.jobs.capped import count_triangles
+from edgewise.jobs.follower_count import count_followers
+from edgewise.queries import named_queries
+from edgewise.sources.sinks import read_csv
+from tests.support import part_files, rows, write_files, written_lines
+
+pytestmark = pytest.mark.usefixtures("spark")
+
+
+@pytest.fixture
+def tokens(tmp_path):
+    return write_files(tmp_path / "tokens", {"a.txt": ["1,2 3,2", "2,3 oops"], "b 100%+.txt": ["1,2 4,4 ", "5,"]})
+
+
+@pytest.fixture
+def edges(tmp_path):
+    files = {"a.csv": ["1,2,web", "2,3", "src,dst", "2,03"], "b.csv": ["3,1", "+1,-7", "2,10", "10,1", "99999,x"]}
+    return write_files(tmp_path / "edges", files)
+
+
+@pytest.fixture
+def output(tmp_path):
+    return str(tmp_path / "output")
+
+
+@pytest.mark.parametrize("variant", ["RDDG", "RDDR", "RDDA"])
+def test_plain_follower_counts(spark, tokens, output, variant):
+    assert main(["followers", tokens, output, variant]) == 0
+    assert written_lines(output) == ["(2,3)", "(3,1)", "(4,1)"]
+    assert rows(spark.read.parquet(f"{output}-rejected")) == [
+        ("a.txt", "oops", "no_comma", 1),
+        ("b 100%+.txt", "5,", "no_followed_user", 1),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("options", "expected"),
+    [([], ["(2,23)", "(3,11)", "(4,11)"]), (["--start-value", "0"], ["(2,3)", "(3,1)", "(4,1)"])],
+)
+def test_folded_follower_counts(tokens, output, options, expected):
+    assert main(["followers", tokens, output, "RDDF", *options]) == 0
+    assert written_lines(output) == expected
+
+
+def test_csv_follower_counts_with_a_preview(tokens, output, capsys):
+    assert main(["followers", tokens, output, "DSET"]) == 0
+    assert len(part_files(output)) == 1
+    assert written_lines(output) == ["2,3", "3,1", "4,1"]
+    assert "|user_id|followers|" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("users", [['"', '"a"', 'a"b', "\\", "\t", "#", "", "\x00"], ["\ufeffonly"]])
+def test_any_id_survives_the_csv_file(spark, tmp_path, output, users):
+    count_followers(spark, write_files(tmp_path / "in", {"a": [f"1,{user},x" for user in users]}), output, "DSET")
+    with part_files(output)[0].open(encoding="utf-8", newline="") as file:
+        assert sorted(csv.reader(file)) == sorted([user, "1"] for user in users)
+    assert rows(read_csv(spark, output, "user_id string, followers bigint")) == sorted((user, 1) for user in users)
+
+
+@pytest.mark.parametrize(
+    ("command", "cap", "job_type", "expected"),
+    [
+        ("triangles", "10", "RDD", ["(RDD Reduce Join,1)"]),
+        ("triangles", "11", "DF", ["(DF Reduce Join,2)"]),
+        ("triangles-replicated", "none", "RDD", ["(RDD Replicated Join,2)"]),
+        ("triangles-replicated", "10", "DF", ["(DF Replicated Join,1)"]),
+        ("triangles", "3", "DF", []),
+    ],
+)
+def test_triangle_counts(spark, edges, output, command, cap, job_type, expected):
+    assert main([command, edges, output, cap, job_type]) == 0
+    assert len(part_files(output)) == 1
+    assert written_lines(output) == expected
+    assert rows(spark.read.parquet(f"{output}-rejected")) == [
+        ("a.csv", "src,dst", "not_integer"),
+        ("b.csv", "99999,x", "not_integer"),
+    ]
+
+
+def test_an_export_keeps_lines_as_they_are_and_can_replace_its_own_input(edges, output):
+    expected = ["+1,-7", "1,2,web", "2,03", "2,3", "3,1"]
+    assert main(["export", edges, output, "10"]) == 0
+    assert (len(part_files(output)), written_lines(output)) == (2, expected)
+    assert main(["export", output, output, "10", "--single-file", "--strict", "--replace"]) == 0
+    assert (len(part_files(output)), written_lines(output)) == (1, expected)
+
+
+JOBS = [["followers", "RDDR"], ["triangles", "10", "DF"], ["triangles-replicated", "10", "RDD"], ["export", "10"]]
+
+
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job[0])
+def test_a_strict_run_fails_without_writing(tokens, output, tmp_path, capsys, job):
+    assert main([job[0], tokens, output, *job[1:], "--strict"]) == 1
+    assert "invalid record" in capsys.readouterr().err
+    assert [path.name for path in tmp_path.iterdir()] == ["tokens"]
+
+
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job[0])
+def test_an_existing_output_is_refused(edges, tmp_path, capsys, job):
+    existing = write_files(tmp_path / "output", {"part-0": ["earlier"]})
+    assert main([job[0], edges, existing, *job[1:]]) == 1
+    assert "already exists" in capsys.readouterr().err
+    assert written_lines(existing) == ["earlier"]
+
+
+def test_replacing_keeps_the_earlier_output(tokens, tmp_path):
+    existing = write_files(tmp_path / "output", {"part-0": ["earlier"]})
+    assert main(["followers", tokens, existing, "RDDR", "--replace"]) == 0
+    assert written_lines(existing) == ["(2,3)", "(3,1)", "(4,1)"]
+    assert [written_lines(kept) for kept in tmp_path.glob(".output.replaced-*")] == [["earlier"]]
+
+
+@pytest.mark.parametrize(
+    "arguments",
+    [
+        [],
+        ["followers", "in", "out"],
+        ["followers", "in", "out", "RDDX"],
+        ["triangles", "in", "out", "many", "DF"],
+        ["triangles", "in", "out", "10", "SQL"],
+        ["export", "in", "out", "10", "extra"],
+        ["query", "no_such_query", "in"],
+    ],
+)
+def test_wrong_arguments_are_refused(arguments):
+    with pytest.raises(SystemExit) as stop:
+        main(arguments)
+    assert stop.value.code == 2
+
+
+def test_the_functions_refuse_wrong_arguments_too(spark, edges, output):
+    with pytest.raises(ValueError, match="unknown variant"):
+        count_followers(spark, edges, output, "rddr")
+    with pytest.raises(ValueError, match="unknown type"):
+        count_triangles(spark, edges, output, 10, "SQL")
+    with pytest.raises(ValueError, match="64-bit integer"):
+        count_triangles(spark, edges, output, 2**63)
+
+
+def test_a_missing_input_is_reported(tmp_path, output, capsys):
+    assert main(["export", str(tmp_path / "nowhere"), output, "10"]) == 1
+    assert main(["load", str(tmp_path / "nowhere"), output]) == 1
+    assert capsys.readouterr().err.count("does not exist") == 2
+
+
+def test_named_queries_can_be_listed_and_run(spark, small_dir, output, capsys):
+    assert main(["list"]) == 0
+    assert len(capsys.readouterr().out.splitlines()) == len(named_queries())
+    assert main(["query", "follower_preview", small_dir, output]) == 0
+    assert spark.read.parquet(output).count() == 20
