@@ -1,118 +1,127 @@
 """Connected components, each named for its lowest user id.
 
-Neither algorithm advances one edge at a time, so a chain of a million users takes about as many passes
-as the logarithm of its length.
+Neither algorithm walks a long chain of users edge by edge: the passes it takes grow with the logarithm of
+its length.
 """
 
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgewise.operators.edges import complete_edges, links, simple_edges
+from edgewise.operators.distances import PLAIN_STEPS, with_chain_shortcuts
+from edgewise.operators.edges import complete_edges, links, simple_edges, users
 from edgewise.operators.graphs import DirectedGraph
 from edgewise.plans.scratch import Stored, store
-from edgewise.plans.skew import HotKeys, lookup, shard_rows
+from edgewise.plans.skew import HotKeys, lookup
+
+WORTHWHILE_TRIM = 0.1
 
 
 def weak_components(edges: DataFrame) -> DataFrame:
     """``user_id``, ``component_id`` and ``component_size``, ignoring the direction of follows."""
-    return _named_components(edges, connected_groups(links(edges)))
+    return _named_components(connected_groups(complete_edges(edges).toDF("user_a", "user_b").distinct()))
 
 
-def _named_components(edges: DataFrame, groups: DataFrame) -> DataFrame:
-    """Users that ``groups`` does not mention are components of one."""
+def _named_components(groups: DataFrame) -> DataFrame:
     members = store(groups)
-    names = members.rows.groupBy("group").agg(
+    names = members.rows.groupBy("label").agg(
         F.min("user_id").alias("component_id"), F.count("*").alias("component_size")
     )
-    users = complete_edges(edges).selectExpr("explode(array(src, dst)) AS user_id").distinct()
-    alone = users.join(members.rows, "user_id", "anti").selectExpr("user_id", "user_id", "1L")
-    return lookup(members, names, "group").drop("group").union(alone)
+    return lookup(members, names, "label").drop("label")
 
 
 def connected_groups(pairs: DataFrame) -> DataFrame:
-    """``user_id`` and an arbitrary ``group`` label for the ends of ``pairs`` (``user_a``, ``user_b``).
+    """For each end of ``pairs`` (``user_a``, ``user_b``), its ``user_id`` and a ``label`` shared by its component.
 
-    In each pass every user joins the first of themselves and their neighbours in a fresh random order,
-    and the graph is contracted accordingly (Boegeholz, Brand and Todor, 2020).
+    In each pass every user joins the first user within two steps in a fresh random order, and the graph is
+    contracted accordingly (Lacki, Mirrokni and Wlodarczyk, 2018). A label is the id of some member.
     """
     remaining = store(pairs)
     choices: list[Stored] = []
     for seed in count():
-        ends = remaining.rows.selectExpr("stack(2, user_a, user_b, user_b, user_a) AS (user_id, other)")
-        first = f"IF(xxhash64({seed}, other) < xxhash64({seed}, user_id), other, user_id)"
-        leader = F.expr(f"min_by({first}, xxhash64({seed}, {first})) AS leader")
-        chosen = store(ends.groupBy("user_id").agg(leader, F.count("*").alias("links")), most=F.max("links"))
+        rank = f"xxhash64('{seed}', {{}})".format
+        first = F.expr(f"min_by(label, {rank('label')}) AS label")
+        ends = remaining.rows.selectExpr(
+            "stack(2, user_a, user_b, user_b, user_a) AS (user_id, other)",
+            f"IF({rank('user_a')} < {rank('user_b')}, user_a, user_b) AS label",
+        )
+        near = store(ends.groupBy("user_id").agg(first, F.count("*").alias("links")), links=F.max("links"))
+        hot = HotKeys.of_counts(near, "user_id", "links")
+        heard = hot.join(ends.drop("label"), near.rows, "user_id").select("other", "label")
+        chosen = near.replace(near.rows.drop("links").union(heard).groupBy("user_id").agg(first))
         choices.append(chosen)
-        hot = HotKeys({})
-        if (chosen.metrics["most"] or 0) > shard_rows(pairs):
-            hot = HotKeys.from_counts(chosen.rows, "user_id", F.col("links"))
         merged = remaining.rows
-        for end in "ab":
-            merged = hot.join(merged, chosen.rows.drop("links").toDF(f"user_{end}", end), f"user_{end}")
-        remaining = remaining.replace(links(merged.selectExpr("a AS src", "b AS dst")))
+        for end, name in (("user_a", "src"), ("user_b", "dst")):
+            merged = hot.join(merged, chosen.rows.toDF(end, name), end)
+        remaining = remaining.replace(links(merged))
         if not remaining.count:
             break
-
-    groups = choices.pop().rows.selectExpr("user_id", "leader AS `group`")
-    for depth, chosen in enumerate(reversed(choices), 1):
-        resolved = lookup(chosen, groups.toDF("leader", "group"), "leader", "left")
-        groups = resolved.select("user_id", F.coalesce("group", "leader").alias("group"))
-        if depth % 4 == 0:
-            groups = store(groups).rows
+    groups = choices.pop().rows
+    for chosen in reversed(choices):
+        resolved = lookup(chosen, groups.toDF("label", "merged"), "label", "left")
+        groups = resolved.select("user_id", F.coalesce("merged", "label").alias("label"))
     return groups
 
 
-def strong_components(edges: DataFrame) -> DataFrame:
+def strong_components(edges: DataFrame, plain_steps: int = PLAIN_STEPS) -> DataFrame:
     """``user_id``, ``component_id`` and ``component_size`` of the users who all reach one another.
 
-    Users are put in a random order, and each learns their first ancestor and first descendant. Where
-    these are the same user, that user's component is found. Members of a component always agree on both,
-    so edges between users who disagree are dropped, and the much smaller rest is treated again.
+    Each user learns their first ancestor and first descendant in a random order. Where these are the same
+    user, that user's component is found. Members of a component always agree on both, so edges between
+    users who disagree are dropped, and the much smaller rest is treated again. If the news is still
+    spreading after ``plain_steps``, chains get shortcuts, which leave the components as they are.
     """
-    # Hashing a 64-bit integer is a bijection, so the random order has no ties.
-    graph = DirectedGraph(simple_edges(edges).selectExpr("xxhash64(src) AS src", "xxhash64(dst) AS dst"))
-    found = [graph.edges.limit(0).toDF("hashed", "group")]
+    graph = DirectedGraph.simple(edges)
+    found = graph.edges.limit(0).toDF("user_id", "label")
     while graph.table.count:
-        firsts = _first_relatives(graph)
-        found.append(firsts.where("ancestor = descendant").select("user_id", "ancestor"))
-        inside = graph.edges
-        for end, needed in (("src", "followers"), ("dst", "followees")):
-            undecided = firsts.where(f"ancestor <> descendant AND {needed} > 0")
+        firsts = _first_relatives(graph, plain_steps)
+        if firsts is None:
+            graph = graph.replace(simple_edges(with_chain_shortcuts(graph)))
+            plain_steps *= 4
+            continue
+        found = found.union(firsts.where("ancestor = descendant").select("user_id", "ancestor"))
+        undecided, inside = firsts.where("ancestor <> descendant"), graph.edges
+        for end in ("src", "dst"):
             inside = graph.attach(inside, end, undecided.selectExpr("user_id", f"(ancestor, descendant) AS of_{end}"))
-        previous, graph = graph, DirectedGraph(inside.where("of_src = of_dst").select("src", "dst"))
-        previous.table.release()
-    users = complete_edges(edges).selectExpr("src AS user_id", "xxhash64(src) AS hashed").distinct()
-    return _named_components(edges, users.join(reduce(DataFrame.union, found), "hashed").drop("hashed"))
-
-
-def _first_relatives(graph: DirectedGraph) -> DataFrame:
-    """Per user, their degrees, the lowest user who reaches them and the lowest one they reach."""
-    state = store(
-        graph.users.rows.selectExpr(
-            "user_id", "explode(array(true, false)) AS forward", "user_id AS lowest", "true AS changed"
-        ),
-        changed=F.count("*"),
-    )
+        graph = _trimmed(graph.replace(inside.where("of_src = of_dst").select("src", "dst")))
+    labelled = users(edges).join(found, "user_id", "left")
+    return _named_components(labelled.select("user_id", F.coalesce("label", "user_id").alias("label")))
+
+
+def _trimmed(graph: DirectedGraph) -> DirectedGraph:
+    """Drop users without followers or without followees, who lie on no cycle, for as long as that pays."""
+    while graph.table.count:
+        before, kept = graph.table.count, graph.edges
+        passable = graph.users.rows.where("followers > 0 AND followees > 0").select("user_id")
+        for end in ("src", "dst"):
+            kept = graph.attach(kept, end, passable, "semi")
+        graph = graph.replace(kept.select("src", "dst"))
+        if graph.table.count > (1 - WORTHWHILE_TRIM) * before:
+            break
+    return graph
+
+
+def _first_relatives(graph: DirectedGraph, steps: int) -> DataFrame | None:
+    """Per user, the first ``ancestor`` who reaches them and ``descendant`` they reach; None if steps run out.
+
+    The order is that of the ids' hashes, which has no ties, as the hash of a 64-bit integer is a bijection.
+    """
+    start = "user_id", "explode(array(true, false)) AS forward", "user_id AS first", "true AS changed"
+    state = store(graph.users.rows.selectExpr(*start))
+    first = F.min_by("first", F.xxhash64("first"))
     with graph.both_ways() as routes:
-        while state.metrics["changed"]:
-            heard = routes.send(state.rows.where("changed"))
-            # A relative's relative is a relative, which lets a label leap along a chain.
-            theirs = state.rows.where("lowest < user_id").selectExpr("user_id AS lowest", "forward", "lowest AS further")
-            leaps = lookup(state, theirs, ["lowest", "forward"])
-            offers = (
-                state.rows.selectExpr("user_id", "forward", "lowest", "lowest AS known")
-                .union(heard.selectExpr("user_id", "forward", "lowest", "NULL"))
-                .union(leaps.selectExpr("user_id", "forward", "further", "NULL"))
-            )
-            best = offers.groupBy("user_id", "forward").agg(
-                F.min("lowest").alias("lowest"), F.expr("min(lowest) < min(known) AS changed")
-            )
+        for _ in range(steps):
+            known = state.rows.selectExpr("user_id", "forward", "first", "first AS known")
+            heard = routes.send(state.rows.where("changed")).selectExpr("user_id", "forward", "first", "NULL")
+            best = known.union(heard).groupBy("user_id", "forward")
+            best = best.agg(first.alias("first"), (first != F.min("known")).alias("changed"))
             state = state.replace(best, changed=F.count_if("changed"))
-    firsts = state.rows.groupBy("user_id").agg(
-        F.expr("min(lowest) FILTER (WHERE forward) AS ancestor"),
-        F.expr("min(lowest) FILTER (WHERE NOT forward) AS descendant"),
-    )
-    return state.replace(firsts.join(graph.users.rows, "user_id")).rows
+            if not state.metrics["changed"]:
+                firsts = state.rows.groupBy("user_id").agg(
+                    F.expr("min(first) FILTER (WHERE forward) AS ancestor"),
+                    F.expr("min(first) FILTER (WHERE NOT forward) AS descendant"),
+                )
+                return state.replace(firsts).rows
+    state.release()
+    return None

@@ -11,7 +11,7 @@ from edgewise.plans.routes import Routes
 from edgewise.plans.scratch import Stored, store
 from edgewise.plans.skew import lookup
 
-PLAIN_STEPS = 16
+PLAIN_STEPS = 24
 
 
 def nearest_source(edges: DataFrame, sources: DataFrame, plain_steps: int = PLAIN_STEPS) -> DataFrame:
@@ -30,7 +30,7 @@ def nearest_source(edges: DataFrame, sources: DataFrame, plain_steps: int = PLAI
         state = _relax(routes, state, range(plain_steps))
     if state.metrics["changed"]:
         unreached = DirectedGraph(graph.attach(graph.edges, "dst", state.rows, "anti").select("src", "dst"))
-        with DirectedGraph(_with_chain_shortcuts(unreached)).forward() as routes:
+        with DirectedGraph(with_chain_shortcuts(unreached)).forward() as routes:
             state = _relax(routes, state, count())
     return graph.users.rows.select("user_id").join(state.rows.drop("changed"), "user_id", "full")
 
@@ -47,7 +47,7 @@ def _relax(routes: Routes, state: Stored, steps: Iterable[int]) -> Stored:
     return state
 
 
-def _with_chain_shortcuts(graph: DirectedGraph) -> DataFrame:
+def with_chain_shortcuts(graph: DirectedGraph) -> DataFrame:
     """The edges with a ``length`` of 1, and jumps of 2, 4, 8, ... steps wherever there is one way onwards.
 
     Every jump is a real path, so distances stay exact. Turning straight back does not count as a way.

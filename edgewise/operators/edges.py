@@ -92,6 +92,11 @@ def mutual_follows(edges: DataFrame) -> DataFrame:
     return returned.select("user_a", "user_b")
 
 
+def users(edges: DataFrame) -> DataFrame:
+    """The ``user_id`` of everybody at either end of an edge, self-follows included."""
+    return complete_edges(edges).selectExpr("explode(array(src, dst)) AS user_id").distinct()
+
+
 def degrees(edges: DataFrame) -> DataFrame:
     """``followers`` and ``followees`` of every user at either end of an edge, counting each row."""
     ends = complete_edges(edges).selectExpr("posexplode(array(src, dst)) AS (is_followed, user_id)")

@@ -8,19 +8,12 @@ from pyspark.sql import functions as F
 from edgewise.operators.edges import degrees, simple_edges
 from edgewise.plans.routes import Routes
 from edgewise.plans.scratch import Stored, store
-from edgewise.plans.skew import HotKeys, shard_rows
+from edgewise.plans.skew import HotKeys
 from edgewise.plans.strategies import build_side
 
 ROW_OVERHEAD_BYTES = 32
 
 
-def _hot_users(counts: Stored, column: str) -> HotKeys:
-    """``counts`` has measured the column's maximum, which often settles the matter without a scan."""
-    if (counts.metrics[column] or 0) <= shard_rows(counts.rows):
-        return HotKeys({})
-    return HotKeys.from_counts(counts.rows, "user_id", F.col(column))
-
-
 class DirectedGraph:
     """Distinct ``src``, ``dst`` pairs, which may carry further columns."""
 
@@ -40,7 +33,16 @@ class DirectedGraph:
     @cached_property
     def hot(self) -> dict[str, HotKeys]:
         """The heavy users at the ``src`` and at the ``dst`` end."""
-        return {"src": _hot_users(self.users, "followees"), "dst": _hot_users(self.users, "followers")}
+        return {
+            "src": HotKeys.of_counts(self.users, "user_id", "followees"),
+            "dst": HotKeys.of_counts(self.users, "user_id", "followers"),
+        }
+
+    def replace(self, pairs: DataFrame) -> "DirectedGraph":
+        """Store the next graph of an iteration, then free this one's edges."""
+        successor = DirectedGraph(pairs)
+        self.table.release()
+        return successor
 
     def attach(self, edges: DataFrame, end: str, values: DataFrame, how: str = "inner") -> DataFrame:
         """Join per-user ``values`` to one end of ``edges``, which are rows of this graph."""
@@ -80,7 +82,7 @@ class LinkGraph:
 
     @cached_property
     def hot(self) -> HotKeys:
-        return _hot_users(self.users, "neighbours")
+        return HotKeys.of_counts(self.users, "user_id", "neighbours")
 
     def with_values(self, values: DataFrame, how: str = "inner") -> DataFrame:
         """The links with the per-user ``values`` of both ends, their names ending in ``_a`` and ``_b``."""

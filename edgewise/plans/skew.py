@@ -54,6 +54,13 @@ class HotKeys:
             return cls({})
         return cls.from_counts(table.rows.groupBy(*_names(keys)).count(), keys, F.col("count"))
 
+    @classmethod
+    def of_counts(cls, counts: Stored, keys: Keys, column: str) -> "HotKeys":
+        """Like ``from_counts``, for a table that measured the column's maximum, which often saves the scan."""
+        if (counts.metrics[column] or 0) <= shard_rows(counts.rows):
+            return cls({})
+        return cls.from_counts(counts.rows, keys, F.col(column))
+
     @classmethod
     def from_counts(cls, counts: DataFrame, keys: Keys, load: Column) -> "HotKeys":
         """Read the heavy keys off a table with one row per key, such as a degree table."""

@@ -128,10 +128,23 @@ def test_weak_components_of_long_chains(spark):
 
 
 def test_strong_components_of_long_chains(spark):
-    assert rows(components.strong_components(edge_frame(spark, LONG_CHAINS))) == Graph(LONG_CHAINS).strong_components()
+    found = components.strong_components(edge_frame(spark, LONG_CHAINS), plain_steps=6)
+    assert rows(found) == Graph(LONG_CHAINS).strong_components()
 
 
 def test_distances_along_long_chains(spark):
     sources = table_frame(spark, "featured_accounts", [(0, "news"), (3250, "news")])
     found = distances.nearest_source(edge_frame(spark, LONG_CHAINS), sources, plain_steps=3)
     assert rows(found) == Graph(LONG_CHAINS).nearest_sources([0, 3250])
+
+
+def test_core_numbers_of_long_chains(spark):
+    found = cohesion.core_numbers(edge_frame(spark, LONG_CHAINS), plain_steps=3)
+    assert rows(found) == Graph(LONG_CHAINS).core_numbers()
+
+
+def test_core_numbers_of_users_who_fall_through_all_their_seats(spark, monkeypatch):
+    monkeypatch.setattr(cohesion, "PEELED_LEVELS", 1)
+    monkeypatch.setattr(cohesion, "UNSETTLED_SHARE", 1)
+    edges = random_edges(6, 60, 200)
+    assert rows(cohesion.core_numbers(edge_frame(spark, edges))) == Graph(edges).core_numbers()
