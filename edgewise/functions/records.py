@@ -4,7 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-TWO_INTEGERS = r"\A[+-]?[0-9]+,[+-]?[0-9]+\z"
+TWO_INTEGERS = r"\A[+-]?[0-9]+,[+-]?[0-9]+(?:,|\z)"
+# Up to 18 digits cannot overflow, which settles nearly every line in one match.
+TWO_SHORT_INTEGERS = r"\A[+-]?[0-9]{1,18},[+-]?[0-9]{1,18}(?:,|\z)"
 
 
 def first_field(record: Column) -> Column:
@@ -21,7 +23,8 @@ def edge_line_problem(line: Column) -> Column:
     first, second = first_field(line), second_field(line)
     overflows = first.try_cast("long").isNull() | second.try_cast("long").isNull()
     return (
-        F.when(F.substring_index(line, ",", 2).rlike(TWO_INTEGERS), F.when(overflows, "overflow"))
+        F.when(line.rlike(TWO_SHORT_INTEGERS), None)
+        .when(line.rlike(TWO_INTEGERS), F.when(overflows, "overflow"))
         .when(F.rtrim(line) == "", "blank")
         .when(~line.contains(",") | (first == "") | (second == ""), "missing_field")
         .otherwise("not_integer")

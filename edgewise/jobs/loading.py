@@ -29,9 +29,10 @@ class EdgeTable:
         for start in range(0, len(waiting), files_per_commit):
             entries = waiting[start : start + files_per_commit]
             parsed = parse_edge_lines(read_lines(self._spark, input_folder, entries))
-            with self._tables.commit(f"files-{len(loaded) + start}") as draft:
+            names = F.explode(F.split(F.lit("/".join(entries)), "/"))
+            with self._tables.commit() as draft:
                 draft.write(RECORDS, parsed.withColumn("line", F.expr("IF(reason IS NULL, NULL, line)")))
-                draft.write(FILES, self._spark.range(1).select(F.explode(F.lit(entries)).alias("entry")))
+                draft.write(FILES, self._spark.range(1).select(names.alias("entry")))
         return waiting
 
     def edges(self) -> DataFrame:

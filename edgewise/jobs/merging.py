@@ -38,20 +38,18 @@ class CurrentEdges:
 
     def load_snapshot(self, edges: DataFrame) -> None:
         """Store the starting state, unless it is stored already."""
-        if self.tables.has_batch("snapshot"):
+        if self.tables.latest().number:
             return
-        with self.tables.commit("snapshot") as draft:
+        with self.tables.commit() as draft:
             pairs = complete_edges(edges).distinct().selectExpr("*", "true AS present", "true AS in_snapshot")
             self._on_snapshot(draft.write(PAIRS, pairs), draft)
 
-    def merge(self, events: DataFrame, batch: str) -> MergeReport:
-        """Apply one batch of events atomically. A batch whose name is known is skipped."""
-        if not self.tables.has_batch("snapshot"):
-            raise RuntimeError("load the snapshot before merging events")
-        if self.tables.has_batch(f"events-{batch}"):
-            return MergeReport()
-        with scratch_scope(), self.tables.commit(f"events-{batch}") as draft:
-            incoming = store(latest_changes(delivered_changes(events)).drop("changes")).rows
+    def merge(self, events: DataFrame) -> MergeReport:
+        """Apply one batch of events atomically. A batch that brings nothing new leaves no new version."""
+        with scratch_scope(), self.tables.commit() as draft:
+            if not draft.number:
+                raise RuntimeError("load the snapshot before merging events")
+            incoming = store(latest_changes(delivered_changes(events))).rows
             stored = draft.find(PAIRS, incoming.select(*PAIR))
             stored = stored.toDF(*PAIR, "was_present", "in_snapshot", "decided_at", "decided_by")
             winners = (
@@ -66,8 +64,9 @@ class CurrentEdges:
                 updated=F.expr("count_if(present AND was_present)"),
                 deleted=F.expr("count_if(was_present AND NOT present)"),
             )
-            draft.write(PAIRS, applied.rows)
-            self._on_changes(applied.rows, draft)
+            if applied.count:
+                draft.write(PAIRS, applied.rows)
+                self._on_changes(applied.rows, draft)
         return MergeReport(**applied.metrics)
 
     def edges(self) -> DataFrame:

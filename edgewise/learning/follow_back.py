@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from edgewise.functions.times import DAY
 from edgewise.learning.logistic import fit_chance
-from edgewise.operators.edges import directed_links, follow_counts
+from edgewise.operators.edges import directed_links, follow_counts, from_both_ends
 from edgewise.operators.history import PAIR, follows, with_returned
 from edgewise.plans.scratch import store
 from edgewise.plans.skew import HotKeys
@@ -21,8 +21,8 @@ FEATURES = (
     "log1p(dst_followees)",
     "src_friends / (src_followees + 1)",
     "log1p(src_followees)",
-    "int(follows_already)",
-    "int(is_followed_already)",
+    "int(outgoing > 0)",
+    "int(incoming > 0)",
 )
 
 
@@ -42,12 +42,9 @@ def follow_back_prediction(events: DataFrame, edges: DataFrame, scoring_from: da
     for end in PAIR:
         named = counts.toDF(end, *(f"{end}_{name}" for name in counts.columns[1:]))
         described = HotKeys.of(outcomes, end).join(described, named, end, "left")
-    standing = pairs.where("user_a < user_b").selectExpr(
-        "stack(2, user_a, user_b, forward > 0, backward > 0, user_b, user_a, backward > 0, forward > 0)"
-        " AS (src, dst, follows_already, is_followed_already)"
-    )
+    standing = from_both_ends(pairs.where("user_a < user_b")).toDF(*PAIR, "outgoing", "incoming")
     described = HotKeys.of(outcomes, PAIR).join(described, standing, PAIR, "left")
-    described = store(described.fillna(0).fillna(False)).rows
+    described = store(described.fillna(0)).rows
 
     settled = described.where(F.col("event_time") < scoring_from.astimezone(UTC) - DAY)
     chance = fit_chance(settled, [F.expr(text) for text in FEATURES], F.col("returned"), F.expr(RETURN_RATE))

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,7 @@ from edgewise.functions.numbers import total
 from edgewise.plans.scratch import store
 
 MIN_EXAMPLES_PER_CLASS = 2
+COEFFICIENT_DECIMALS = 4
 
 
 def fit_chance(
@@ -35,5 +37,7 @@ def fit_chance(
     learner = LogisticRegression(weightCol="weight", regParam=prior / weight, maxIter=60, tol=1e-5)
     model = learner.fit(table.rows.select("label", "weight", vector.alias("features")))
     table.release()
-    margin = sum((float(slope) * value for slope, value in zip(model.coefficients, features)), F.lit(model.intercept))
+    # The last digits depend on the order in which tasks finish; without them a refit gives the same scores.
+    intercept, *slopes = np.around([model.intercept, *model.coefficients], COEFFICIENT_DECIMALS).tolist()
+    margin = sum((slope * value for slope, value in zip(slopes, features)), F.lit(intercept))
     return 1 / (1 + F.exp(-margin))

@@ -31,5 +31,5 @@ def user_role_clusters(edges: DataFrame, roles: int = 6, seed: int = 0) -> DataF
         " + ".join(f"power(log1p({name}) - {value!r}D, 2)" for name, value in zip(COUNTS, centre))
         for centre in sorted(centres)
     )
-    measured = users.withColumn("distances", F.expr(f"array({distances})"))
-    return measured.selectExpr("user_id", *COUNTS, "int(array_position(distances, array_min(distances))) - 1 AS role_id")
+    nearest = "int(array_position(distances, array_min(distances))) - 1 AS role_id"
+    return users.withColumn("distances", F.expr(f"array({distances})")).selectExpr("user_id", *COUNTS, nearest)

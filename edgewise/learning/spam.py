@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewise.learning.logistic import fit_chance
-from edgewise.operators.edges import directed_links, follow_counts
+from edgewise.operators.edges import directed_links, follow_counts, from_both_ends
 from edgewise.operators.graphs import LinkGraph
 from edgewise.plans.scratch import store
 
@@ -30,13 +30,10 @@ def account_features(accounts: DataFrame, edges: DataFrame) -> DataFrame:
     """Each account with its follow counts, how followed its followees are, and how eager its followers."""
     graph = LinkGraph(directed_links(edges))
     counts = store(follow_counts(graph.links)).rows
-    ties = graph.with_values(counts.drop("friends")).selectExpr(
-        "stack(2, user_a, forward, backward, followers_b, followees_b, user_b, backward, forward, followers_a,"
-        " followees_a) AS (user_id, outgoing, incoming, their_followers, their_followees)"
-    )
+    ties = from_both_ends(graph.with_values(counts.drop("friends")))
     company = ties.groupBy("user_id").agg(
-        F.expr("avg(log1p(their_followers)) FILTER (WHERE outgoing > 0) AS followee_fame"),
-        F.expr("avg(log1p(their_followees)) FILTER (WHERE incoming > 0) AS follower_eagerness"),
+        F.expr("avg(log1p(other_followers)) FILTER (WHERE outgoing > 0) AS followee_fame"),
+        F.expr("avg(log1p(other_followees)) FILTER (WHERE incoming > 0) AS follower_eagerness"),
     )
     in_graph = counts.join(company, "user_id")
     return accounts.join(in_graph, "user_id", "left").fillna(0, in_graph.columns[1:])

@@ -174,7 +174,7 @@ class _PathSampler:
 
     def _assess(self, trails: DataFrame, searches: int, scale: float) -> tuple[DataFrame, float, int]:
         """The scores, how many times more searches their precision calls for, and the searches with a broker."""
-        visits = store(trails.select("search", F.explode("brokers").alias("user_id")).groupBy("search", "user_id").count())
+        visits = store(trails.withColumn("user_id", F.explode("brokers")).groupBy("search", "user_id").count())
 
         def moments(value: str) -> list[Column]:
             mean = total(value) / searches

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewise.operators.distances import PLAIN_STEPS, with_chain_shortcuts
-from edgewise.operators.edges import complete_edges, links, simple_edges, users
+from edgewise.operators.edges import from_both_ends, links, simple_edges, unordered_pairs, users
 from edgewise.operators.graphs import DirectedGraph
 from edgewise.plans.scratch import Stored, store
 from edgewise.plans.skew import HotKeys, lookup
@@ -20,7 +20,7 @@ WORTHWHILE_TRIM = 0.1
 
 def weak_components(edges: DataFrame) -> DataFrame:
     """``user_id``, ``component_id`` and ``component_size``, ignoring the direction of follows."""
-    return _named_components(connected_groups(complete_edges(edges).toDF("user_a", "user_b").distinct()))
+    return _named_components(connected_groups(unordered_pairs(edges)))
 
 
 def _named_components(groups: DataFrame) -> DataFrame:
@@ -40,13 +40,11 @@ def connected_groups(pairs: DataFrame) -> DataFrame:
     remaining = store(pairs)
     choices: list[Stored] = []
     for seed in count():
-        rank = f"xxhash64('{seed}', {{}})".format
-        first = F.expr(f"min_by(label, {rank('label')}) AS label")
-        ends = remaining.rows.selectExpr(
-            "stack(2, user_a, user_b, user_b, user_a) AS (user_id, other)",
-            f"IF({rank('user_a')} < {rank('user_b')}, user_a, user_b) AS label",
-        )
-        near = store(ends.groupBy("user_id").agg(first, F.count("*").alias("links")), links=F.max("links"))
+        ends = from_both_ends(remaining.rows)
+        first = F.min_by("label", F.xxhash64(F.lit(seed), "label")).alias("label")
+        earlier_end = F.expr(f"IF(xxhash64({seed}, user_id) < xxhash64({seed}, other), user_id, other)")
+        per_user = ends.withColumn("label", earlier_end).groupBy("user_id")
+        near = store(per_user.agg(first, F.count("*").alias("links")), links=F.max("links"))
         hot = HotKeys.of_counts(near, "user_id", "links")
         heard = hot.join(ends.drop("label"), near.rows, "user_id").select("other", "label")
         chosen = near.replace(near.rows.drop("links").union(heard).groupBy("user_id").agg(first))

@@ -26,7 +26,7 @@ def nearest_source(edges: DataFrame, sources: DataFrame, plain_steps: int = PLAI
     state = store(
         starts.selectExpr("user_id", "0 AS hops", "user_id AS source_id", "true AS changed"), changed=F.count("*")
     )
-    with Routes(graph.edges.withColumn("length", F.lit(1)), graph.hot["src"]) as routes:
+    with Routes(graph.edges.withColumn("length", F.lit(1)), graph.table.count, graph.hot["src"]) as routes:
         state = _relax(routes, state, range(plain_steps))
     if state.metrics["changed"]:
         unreached = DirectedGraph(graph.attach(graph.edges, "dst", state.rows, "anti").select("src", "dst"))

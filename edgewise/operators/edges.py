@@ -1,5 +1,7 @@
 """The basic views of an edge list. Ids may be of any one orderable type."""
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -34,9 +36,12 @@ def edge_bundles(edges: DataFrame) -> DataFrame:
     times then spreads over the tasks of a join just like a user with a million followers.
     """
     pairs = edge_copies(edges).withColumn("bundle", F.lit(0).cast("long"))
+    # Cutting twice keeps each sequence short enough for an array, even for trillions of copies.
     for size in (COPIES_PER_BUNDLE**3, COPIES_PER_BUNDLE):
         offsets = pairs.withColumn("offset", F.expr(f"explode(sequence(0L, copies - 1, {size}L))"))
-        pairs = offsets.selectExpr("src", "dst", "bundle + offset AS bundle", f"least(copies - offset, {size}) AS copies")
+        pairs = offsets.selectExpr(
+            "src", "dst", "bundle + offset AS bundle", f"least(copies - offset, {size}) AS copies"
+        )
     return pairs
 
 
@@ -70,10 +75,14 @@ def by_link(edges: DataFrame) -> GroupedData:
     return edges.groupBy(F.least("src", "dst").alias("user_a"), F.greatest("src", "dst").alias("user_b"))
 
 
+def unordered_pairs(edges: DataFrame) -> DataFrame:
+    """Each pair once as ``user_a <= user_b``, whichever of them follows the other."""
+    return complete_edges(edges).selectExpr("least(src, dst) AS user_a", "greatest(src, dst) AS user_b").distinct()
+
+
 def links(edges: DataFrame) -> DataFrame:
-    """Each unordered pair of two different users once, whichever of them follows the other."""
-    pairs = edges.where("src <> dst").selectExpr("least(src, dst) AS user_a", "greatest(src, dst) AS user_b")
-    return pairs.distinct()
+    """The unordered pairs of two different users."""
+    return unordered_pairs(edges.where("src <> dst"))
 
 
 def directed_links(edges: DataFrame) -> DataFrame:
@@ -86,6 +95,22 @@ def directed_links(edges: DataFrame) -> DataFrame:
     )
 
 
+def from_both_ends(pairs: DataFrame) -> DataFrame:
+    """Each link twice, as each of its ends sees it: ``user_id`` is that end and ``other`` the far one.
+
+    Likewise ``forward`` and ``backward`` become ``outgoing`` and ``incoming``, and any ``x_a`` and ``x_b``
+    become ``x`` and ``other_x``. The remaining columns are the same in both rows.
+    """
+    twins = {("user_a", "user_b"): ("user_id", "other")}
+    if "forward" in pairs.columns:
+        twins["forward", "backward"] = ("outgoing", "incoming")
+    for stem in (name[:-2] for name in pairs.columns if name.endswith("_a") and name != "user_a"):
+        twins[f"{stem}_a", f"{stem}_b"] = (stem, f"other_{stem}")
+    from_a, from_b, names = (", ".join(chain(*view)) for view in (twins, map(reversed, twins), twins.values()))
+    shared = [name for name in pairs.columns if name not in chain(*twins)]
+    return pairs.selectExpr(f"stack(2, {from_a}, {from_b}) AS ({names})", *shared)
+
+
 def mutual_follows(edges: DataFrame) -> DataFrame:
     """The pairs ``user_a < user_b`` who follow each other."""
     returned = directed_links(edges).where("user_a < user_b AND forward > 0 AND backward > 0")
@@ -107,10 +132,7 @@ def degrees(edges: DataFrame) -> DataFrame:
 
 def follow_counts(pairs: DataFrame) -> DataFrame:
     """Distinct ``followers``, ``followees`` and mutual ``friends`` per user, from ``directed_links``."""
-    ends = pairs.where("user_a < user_b").selectExpr(
-        "stack(2, user_a, backward, forward, user_b, forward, backward) AS (user_id, incoming, outgoing)"
-    )
-    return ends.groupBy("user_id").agg(
+    return from_both_ends(pairs.where("user_a < user_b")).groupBy("user_id").agg(
         F.count("incoming").alias("followers"),
         F.count("outgoing").alias("followees"),
         F.expr("count(incoming, outgoing) AS friends"),

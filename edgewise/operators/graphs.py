@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgewise.operators.edges import degrees, simple_edges
+from edgewise.operators.edges import degrees, from_both_ends, reverse_edges, simple_edges
 from edgewise.plans.routes import Routes
 from edgewise.plans.scratch import Stored, store
 from edgewise.plans.skew import HotKeys
@@ -50,20 +50,23 @@ class DirectedGraph:
 
     def forward(self) -> Routes:
         """Routes from each user to their followees."""
-        return Routes(self.edges, self.hot["src"])
+        return Routes(self.edges, self.table.count, self.hot["src"])
 
     def backward(self) -> Routes:
         """Routes from each user to their followers."""
-        return Routes(self.edges.selectExpr("dst AS src", "src AS dst"), self.hot["dst"])
+        return Routes(reverse_edges(self.edges), self.table.count, self.hot["dst"])
 
     def both_ways(self) -> Routes:
         """Routes to followees for state rows with ``forward`` true, and to followers for the others."""
         edges = self.edges.selectExpr("stack(2, src, dst, true, dst, src, false) AS (src, dst, forward)")
-        return Routes(edges, self.hot["src"] | self.hot["dst"], channels=["forward"])
+        return Routes(edges, 2 * self.table.count, self.hot["src"] | self.hot["dst"], channels=["forward"])
 
 
 class LinkGraph:
-    """Unordered pairs ``user_a <= user_b``, which may carry further columns."""
+    """Unordered pairs ``user_a <= user_b``, which may carry further columns.
+
+    ``links`` are the pairs of different users and ``self_links`` the rest. No id is larger than ``id_bytes``.
+    """
 
     def __init__(self, pairs: DataFrame):
         is_text = dict(pairs.dtypes)["user_a"] == "string"
@@ -99,9 +102,8 @@ class LinkGraph:
 
     def routes(self, including_self: bool = False) -> Routes:
         """Routes from each user to all neighbours, and to themselves on request."""
-        others = [name for name in self.links.columns if name not in ("user_a", "user_b")]
-        edges = self.links.selectExpr("stack(2, user_a, user_b, user_b, user_a) AS (src, dst)", *others)
+        edges = from_both_ends(self.links).withColumnsRenamed({"user_id": "src", "other": "dst"})
         if including_self:
             own = self.users.rows.selectExpr("user_id AS src", "user_id AS dst")
             edges = edges.unionByName(own, allowMissingColumns=True)
-        return Routes(edges, self.hot)
+        return Routes(edges, 2 * self.table.count, self.hot)

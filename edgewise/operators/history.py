@@ -3,22 +3,24 @@
 Events take effect by ``event_time``, ties by ``event_id``; the order of receipt never matters.
 """
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from edgewise.functions.numbers import total
-from edgewise.functions.times import DAY, day_number, period_number, soon_after
+from edgewise.functions.times import DAY, day_number, elapsed, micros, period_number, soon_after
 from edgewise.operators.edges import by_link, complete_edges
 from edgewise.operators.graphs import LinkGraph
 from edgewise.operators.triangle_search import directed_cycles
 from edgewise.plans.ordering import number_rows, with_previous
 from edgewise.plans.scratch import store
 from edgewise.plans.skew import balanced_join, lookup
+from edgewise.plans.totals import sum_by
 
 PAIR = ["src", "dst"]
 EVENT_ORDER = ["event_time", "event_id"]
+RETENTION_DAYS = (1, 7, 14)
 FIRST_DAY, LAST_DAY = -(2**31), 2**31 - 1
 
 
@@ -38,11 +40,10 @@ def follows(events: DataFrame) -> DataFrame:
     return changes(events).where("is_follow AND src <> dst").drop("is_follow")
 
 
-def latest_changes(changed: DataFrame) -> DataFrame:
-    """Per pair, the deciding change (``event_time``, ``event_id``, ``is_follow``) and the number of rows."""
+def latest_changes(changed: DataFrame, *aggregates: Column) -> DataFrame:
+    """Per pair, the deciding change (``event_time``, ``event_id``, ``is_follow``) and any further ``aggregates``."""
     latest = F.max(F.struct(*EVENT_ORDER, "is_follow")).alias("latest")
-    counted = changed.groupBy(*PAIR).agg(latest, F.count("*").alias("changes"))
-    return counted.select(*PAIR, "latest.*", "changes")
+    return changed.groupBy(*PAIR).agg(latest, *aggregates).select("*", "latest.*").drop("latest")
 
 
 def _transitions(snapshot: DataFrame, changed: DataFrame) -> DataFrame:
@@ -73,6 +74,25 @@ def edges_as_of(periods: DataFrame, instant: Column | datetime) -> DataFrame:
     return periods.where(started & lasts).select(*PAIR)
 
 
+def follow_retention(edges: DataFrame, events: DataFrame, horizons: Sequence[int] = RETENTION_DAYS) -> DataFrame:
+    """Per UTC day and horizon in ``days``: the ``follows`` begun that day, and how many ``lasted`` longer.
+
+    A follow counts for a horizon only if the events reach that far past its start, so that the newest
+    follows do not look more loyal than they are.
+    """
+    last_change = delivered_changes(events).agg(F.max("event_time")).scalar()
+    begun = follow_periods(edges, events).where("started_at IS NOT NULL").withColumn("known_until", last_change)
+    horizon = F.col("days") * micros(DAY)
+    lasted = F.col("ended_at").isNull() | (elapsed("started_at", "ended_at") > horizon)
+    return (
+        begun.withColumn("days", F.explode(F.lit(list(horizons))))
+        .where(elapsed("started_at", "known_until") >= horizon)
+        .groupBy(F.date_from_unix_date(day_number("started_at")).alias("start_date"), "days")
+        .agg(F.count("*").alias("follows"), F.count_if(lasted).alias("lasted"))
+        .withColumn("retention", F.col("lasted") / F.col("follows"))
+    )
+
+
 def daily_follower_growth(edges: DataFrame, events: DataFrame) -> DataFrame:
     """Per user and UTC day with a change: followers ``gained`` and ``lost``, and the count at its end."""
     snapshot = complete_edges(edges).distinct()
@@ -124,12 +144,8 @@ def daily_triangle_count(edges: DataFrame, events: DataFrame) -> DataFrame:
         return lifetimes.selectExpr(f"stack(2, first, 1, until, -1) AS (day, {name})")
 
     calendar = delivered_changes(events).select(day_number("event_time").alias("day"), F.lit(1).alias("events"))
-    days = (
-        calendar.unionByName(steps(overlaps, "triangles"), allowMissingColumns=True)
-        .unionByName(steps(graph.links.selectExpr("inline(concat(forward, backward))"), "edges"), True)
-        .groupBy("day")
-        .agg(*(total(name).alias(name) for name in ("events", "edges", "triangles")))
-    )
+    edge_lifetimes = graph.links.selectExpr("inline(concat(forward, backward))")
+    days = sum_by("day", calendar, steps(edge_lifetimes, "edges"), steps(overlaps, "triangles"))
     running = days.withColumns({name: F.sum(name).over(Window.orderBy("day")) for name in ("edges", "triangles")})
     return running.where("events > 0").select(F.date_from_unix_date("day").alias("event_date"), "edges", "triangles")
 

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgewise.operators.components import weak_components
+from edgewise.operators.edges import edges_from
 from edgewise.operators.graphs import DirectedGraph
 from edgewise.plans.ordering import number_rows
 from edgewise.plans.scratch import store
@@ -53,3 +55,9 @@ def lookalike_followers(edges: DataFrame, min_followees: int = 15, min_similarit
         )
         .where(F.col("similarity") >= min_similarity)
     )
+
+
+def follow_farms(edges: DataFrame, min_members: int = 3) -> DataFrame:
+    """Groups of users chained together as lookalikes: ``user_id``, ``farm_id`` (its lowest id) and ``farm_size``."""
+    groups = weak_components(edges_from(lookalike_followers(edges), "user_a", "user_b"))
+    return groups.toDF("user_id", "farm_id", "farm_size").where(F.col("farm_size") >= min_members)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgewise.functions.numbers import pairs_among, total
-from edgewise.operators.edges import directed_links, follow_counts
+from edgewise.operators.edges import directed_links, follow_counts, from_both_ends
 from edgewise.operators.graphs import LinkGraph
 from edgewise.operators.triangle_search import triangles
 from edgewise.plans.scratch import store
@@ -80,11 +80,13 @@ def four_cycle_count(edges: DataFrame) -> DataFrame:
     """
     ranked = LinkGraph(directed_links(edges)).with_degrees()
     ties = store(
-        ranked.fillna(0, ["forward", "backward"]).selectExpr(
-            "stack(2,"
-            " user_a, user_b, neighbours_b, forward > 0, backward > 0, neighbours_a <= neighbours_b,"
-            " user_b, user_a, neighbours_a, backward > 0, forward > 0, neighbours_a > neighbours_b"
-            ") AS (middle, other, degree, follows, is_followed, other_is_above)"
+        from_both_ends(ranked).selectExpr(
+            "user_id",
+            "other",
+            "other_neighbours",
+            "outgoing IS NOT NULL AS follows",
+            "incoming IS NOT NULL AS is_followed",
+            "(other_neighbours, other) > (neighbours, user_id) AS other_is_above",
         )
     ).rows
     upper = ties.where("other_is_above").drop("other_is_above")

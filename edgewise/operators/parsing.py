@@ -4,7 +4,9 @@ An *edge line* holds one pair of integers. A *follower line* holds any number of
 ``from,to`` tokens, whose ids are arbitrary text.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgewise.functions.records import edge_line_problem, first_field, line_tokens, second_field, token_problem
@@ -17,8 +19,7 @@ def parse_edge_lines(lines: DataFrame, id_type: str = "long") -> DataFrame:
     """
     if id_type not in ("long", "string"):
         raise ValueError(f"id_type must be 'long' or 'string', not {id_type!r}")
-    line = F.col("line")
-    return _with_ends(lines.withColumn("reason", edge_line_problem(line)), "line", id_type)
+    return _parsed(lines, F.col("line"), edge_line_problem, id_type)
 
 
 def tokenize_lines(lines: DataFrame) -> DataFrame:
@@ -29,13 +30,14 @@ def tokenize_lines(lines: DataFrame) -> DataFrame:
 
 def parse_follower_lines(lines: DataFrame) -> DataFrame:
     """One row per token: ``src`` and ``dst`` as exact text if it is valid, otherwise a ``reason``."""
-    tokens = tokenize_lines(lines).withColumn("reason", token_problem(F.col("token")))
-    return _with_ends(tokens, "token", "string")
+    return _parsed(tokenize_lines(lines), F.col("token"), token_problem, "string")
 
 
-def _with_ends(records: DataFrame, column: str, id_type: str) -> DataFrame:
-    valid, record = F.col("reason").isNull(), F.col(column)
-    return records.withColumns(
+def _parsed(records: DataFrame, record: Column, problem: Callable[[Column], Column], id_type: str) -> DataFrame:
+    # As a generator's output the reason is computed once; a plain column would be inlined into every filter.
+    checked = records.withColumn("reason", F.explode(F.array(problem(record))))
+    valid = F.col("reason").isNull()
+    return checked.withColumns(
         {
             "src": F.when(valid, first_field(record).cast(id_type)),
             "dst": F.when(valid, second_field(record).cast(id_type)),
@@ -49,3 +51,15 @@ def accepted(parsed: DataFrame) -> DataFrame:
 
 def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NOT NULL").drop("src", "dst")
+
+
+def file_report(parsed: DataFrame) -> DataFrame:
+    """Per file of parsed edge lines: its size, its rejects and self-follows, and the range of its ids."""
+    return parsed.groupBy("file_name").agg(
+        F.count("*").alias("lines"),
+        F.count("reason").alias("rejected"),
+        F.expr("count(reason) / count(*) AS rejected_share"),
+        F.expr("count_if(src = dst) AS self_follows"),
+        F.min(F.least("src", "dst")).alias("lowest_id"),
+        F.max(F.greatest("src", "dst")).alias("highest_id"),
+    )

@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgewise.functions.numbers import total
-from edgewise.operators.edges import complete_edges, directed_links, simple_edges
+from edgewise.operators.edges import complete_edges, directed_links, from_both_ends, links, simple_edges
 from edgewise.operators.followers import follower_counts
 from edgewise.operators.graphs import DirectedGraph, LinkGraph
+from edgewise.plans.totals import sum_by
 
 UNKNOWN_COUNTRY = "unknown"
 TAIL_STARTS = (2, 5, 10, 20, 50)
@@ -89,14 +90,11 @@ def country_follow_flows(edges: DataFrame, accounts: DataFrame) -> DataFrame:
     """Distinct follows from each country to each, how many are returned, and their share of the source."""
     countries = accounts.select("user_id", "country").where("country <> ''")
     located = LinkGraph(directed_links(edges)).with_values(countries, "left")
-    follows = located.fillna(UNKNOWN_COUNTRY, ["country_a", "country_b"]).selectExpr(
-        "stack(2, country_a, country_b, forward, backward, country_b, country_a, backward, forward)"
-        " AS (src_country, dst_country, there, back)"
-    )
     flows = (
-        follows.where("there IS NOT NULL")
-        .groupBy("src_country", "dst_country")
-        .agg(F.count("*").alias("edges"), F.count("back").alias("returned_edges"))
+        from_both_ends(located.fillna(UNKNOWN_COUNTRY, ["country_a", "country_b"]))
+        .where("outgoing > 0")
+        .groupBy(F.col("country").alias("src_country"), F.col("other_country").alias("dst_country"))
+        .agg(F.count("*").alias("edges"), F.count("incoming").alias("returned_edges"))
     )
     return flows.withColumn("src_share", F.col("edges") / F.sum("edges").over(Window.partitionBy("src_country")))
 
@@ -123,3 +121,18 @@ def follower_power_law_fit(edges: DataFrame, tail_starts: Sequence[int] = TAIL_S
         F.max("alpha").alias("alpha"),
         F.max(F.abs(F.col("observed") - expected)).alias("misfit"),
     )
+
+
+def rich_club(edges: DataFrame) -> DataFrame:
+    """For each power of two: the users with at least that many neighbours, their links and these links' ``density``."""
+    graph = LinkGraph(links(edges))
+
+    def clubs(rows: DataFrame, degree: str, name: str) -> DataFrame:
+        per_class = rows.groupBy(F.expr(f"length(bin({degree})) AS bits")).agg(F.count("*").alias(name))
+        powers = per_class.selectExpr("explode(sequence(0, bits - 1)) AS power", name)
+        return powers.selectExpr("shiftleft(1L, power) AS min_neighbours", name)
+
+    members = clubs(graph.users.rows, "neighbours", "users")
+    inside = clubs(graph.with_degrees(), "least(neighbours_a, neighbours_b)", "links")
+    density = F.expr("try_divide(links, users * (users - 1D) / 2)")
+    return sum_by("min_neighbours", members, inside).withColumn("density", density)

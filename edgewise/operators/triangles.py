@@ -7,10 +7,11 @@ user who sits in a billion triangles is summed on the map side.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgewise.functions.numbers import pairs_among, share, total
+from edgewise.functions.numbers import pairs_among, share
 from edgewise.operators.edges import directed_links, follow_counts, links
 from edgewise.operators.graphs import LinkGraph
 from edgewise.operators.triangle_search import directed_cycles, triangles
+from edgewise.plans.totals import sum_by
 
 
 def triangle_list(edges: DataFrame) -> DataFrame:
@@ -21,9 +22,7 @@ def triangle_list(edges: DataFrame) -> DataFrame:
 
 
 def _with_triangle_counts(users: DataFrame, found: DataFrame) -> DataFrame:
-    corners = found.selectExpr("explode(array(a, b, c)) AS user_id", "1 AS triangles")
-    rows = users.unionByName(corners, allowMissingColumns=True)
-    return rows.groupBy("user_id").agg(*(total(name).alias(name) for name in rows.columns[1:]))
+    return sum_by("user_id", users, found.selectExpr("explode(array(a, b, c)) AS user_id", "1 AS triangles"))
 
 
 def user_triangle_report(edges: DataFrame) -> DataFrame:
@@ -73,9 +72,7 @@ def graph_transitivity(edges: DataFrame) -> DataFrame:
         "stack(2, 'any', 1, 'mutual', nvl2(ab + ba + bc + cb + ac + ca, 1, 0)) AS (link_kind, triangles)"
     )
     kinds = edges.sparkSession.range(1).selectExpr("explode(array('any', 'mutual')) AS link_kind")
-    rows = users.unionByName(closed, allowMissingColumns=True).unionByName(kinds, allowMissingColumns=True)
-    totals = rows.groupBy("link_kind").agg(*(total(name).alias(name) for name in rows.columns[1:]))
-    return totals.selectExpr(
+    return sum_by("link_kind", kinds, users, closed).selectExpr(
         "link_kind",
         "ends div 2 AS links",
         "wedges",

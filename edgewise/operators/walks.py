@@ -6,17 +6,17 @@ the physical join (see ``edgewise.plans.strategies``) and never changes a result
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewise.functions.numbers import total
-from edgewise.operators.edges import cap_edges, directed_links
+from edgewise.operators.edges import cap_edges, directed_links, from_both_ends
 from edgewise.operators.graphs import ROW_OVERHEAD_BYTES, LinkGraph
 from edgewise.operators.triangle_search import directed_cycles
 from edgewise.plans.expansion import repeat_rows
 from edgewise.plans.strategies import build_side
+from edgewise.plans.totals import sum_by
 
 CAP_LADDER = tuple(10**power for power in range(3, 11))
 
@@ -29,12 +29,12 @@ def _walk_classes(graph: LinkGraph, strategy: str = "auto") -> DataFrame:
     """
     proper = directed_cycles(graph, strategy).selectExpr("a", "b", "c", "ab * bc * ca AS copies", "3 AS rotations")
     loops = graph.self_links.selectExpr("user_a AS a", "forward AS aa")
-    returned = graph.links.where("forward > 0 AND backward > 0").selectExpr(
-        "stack(2, user_a, user_b, user_b, user_a) AS (a, b)", "forward * backward AS round_trips"
+    returned = from_both_ends(graph.links.where("forward > 0 AND backward > 0")).selectExpr(
+        "user_id AS a", "other AS b", "outgoing * incoming AS there_and_back"
     )
     loop_bytes = graph.table.metrics["self_links"] * (graph.id_bytes + ROW_OVERHEAD_BYTES)
     detours = graph.hot.join(returned, build_side(loops, strategy, loop_bytes), "a")
-    return proper.union(detours.selectExpr("a", "a", "b", "aa * round_trips", "3")).union(
+    return proper.union(detours.selectExpr("a", "a", "b", "aa * there_and_back", "3")).union(
         loops.selectExpr("a", "a", "a", "aa * aa * aa", "1")
     )
 
@@ -76,14 +76,10 @@ def cap_sweep(edges: DataFrame, caps: Sequence[int] = CAP_LADDER) -> DataFrame:
     graph = LinkGraph(directed_links(cap_edges(edges, max(caps))))
     ladder = F.explode(F.lit(sorted(set(caps))).cast("array<bigint>")).alias("cap")
 
-    ends = graph.table.rows.selectExpr(
-        "stack(2, true, user_a, backward, forward, user_a < user_b, user_b, forward, backward)"
-        " AS (counts, user_id, incoming, outgoing)",
-        "user_b AS highest",
-    )
+    ends = from_both_ends(graph.links).union(graph.self_links)
     sizes = (
         ends.select("*", ladder)
-        .where("counts AND highest < cap")
+        .where("greatest(user_id, other) < cap")
         .groupBy("cap", "user_id")
         .agg(total("incoming").alias("edges"), total("outgoing").alias("followees"))
         .selectExpr("cap", "edges", "1 AS users", "edges * followees AS two_paths")
@@ -94,7 +90,5 @@ def cap_sweep(edges: DataFrame, caps: Sequence[int] = CAP_LADDER) -> DataFrame:
         .where("greatest(a, b, c) < cap")
         .selectExpr("cap", "copies * rotations AS closed_walks")
     )
-    parts = [edges.sparkSession.range(1).select(ladder), sizes, walks]
-    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-    totals = rows.groupBy("cap").agg(*(total(name).alias(name) for name in rows.columns[1:]))
+    totals = sum_by("cap", edges.sparkSession.range(1).select(ladder), sizes, walks)
     return totals.selectExpr("*", "closed_walks div 3 AS triangles")

@@ -1,12 +1,12 @@
 """Order within groups of any size, without sorting a whole group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgewise.plans.scratch import Stored, store
-from edgewise.plans.skew import HotKeys, shuffle_partitions
+from edgewise.plans.skew import HotKeys, partitions_for
 
 Order = Sequence[Column | str]
 
@@ -24,35 +24,60 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, size: int)
 
 def number_rows(table: Stored, keys: Sequence[str], order: Order, name: str) -> DataFrame:
     """Add each row's position in its group, from 1. Without keys the whole table is one group."""
-    if keys and not HotKeys.of(table, keys).shards:
-        position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-        return table.rows.withColumn(name, position.cast("long"))
-    sliced = _slice(table.rows, keys, order)
-    earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    sizes = sliced.groupBy(SLICE, *keys).count()
-    position = F.row_number().over(Window.partitionBy(SLICE, *keys).orderBy(*order))
-    carried = _carry(sliced.withColumn(name, position), sizes, keys, F.sum("count").over(earlier))
-    return carried.withColumn(name, F.col(name) + F.coalesce("_carry", F.lit(0))).drop(SLICE, "_carry")
+
+    def within(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
+        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*groups).orderBy(*order)).cast("long"))
+
+    def across(sliced: DataFrame) -> DataFrame:
+        earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        sizes = sliced.groupBy(SLICE, *keys).count()
+        rows = _carry(within(_one_task_each(sliced, table), [SLICE, *keys]), sizes, keys, F.sum("count").over(earlier))
+        return rows.withColumn(name, F.col(name) + F.coalesce("_carry", F.lit(0)))
+
+    return _per_group(table, keys, order, within, across).select(*table.rows.columns, name)
 
 
 def with_previous(table: Stored, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
     """Add ``value`` of the row before, in ascending ``order``; null in a group's first row."""
-    if not HotKeys.of(table, keys).shards:
-        return table.rows.withColumn(name, F.lag(value).over(Window.partitionBy(*keys).orderBy(*order)))
-    sliced = _slice(table.rows, keys, order)
-    endings = sliced.groupBy(SLICE, *keys).agg(F.max_by(value, F.struct(*order)).alias("ending"))
-    inside = Window.partitionBy(SLICE, *keys).orderBy(*order)
-    lagged = sliced.withColumns({name: F.lag(value).over(inside), "_opens": F.row_number().over(inside) == 1})
-    carried = _carry(lagged, endings, keys, F.lag("ending").over(Window.partitionBy(*keys).orderBy(SLICE)))
-    previous = F.when(F.col("_opens"), F.col("_carry")).otherwise(F.col(name))
-    return carried.withColumn(name, previous).drop(SLICE, "_carry", "_opens")
-
-
-def _slice(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """Cut the sorted rows into even slices. The cuts are sampled, so storing them pins them down."""
-    ranged = rows.repartitionByRange(shuffle_partitions(rows), *keys, *order)
-    sliced = store(ranged.withColumn(SLICE, F.spark_partition_id())).rows
-    return sliced.repartitionById(shuffle_partitions(rows), SLICE)
+    boxed = F.struct(F.col(value).alias("value"))
+
+    def within(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
+        return rows.withColumn(name, F.lag(boxed).over(Window.partitionBy(*groups).orderBy(*order)))
+
+    def across(sliced: DataFrame) -> DataFrame:
+        endings = sliced.groupBy(SLICE, *keys).agg(F.max_by(boxed, F.struct(*order)).alias("ending"))
+        before = F.lag("ending").over(Window.partitionBy(*keys).orderBy(SLICE))
+        rows = _carry(within(_one_task_each(sliced, table), [SLICE, *keys]), endings, keys, before)
+        return rows.withColumn(name, F.coalesce(name, "_carry"))
+
+    return _per_group(table, keys, order, within, across).select(*table.rows.columns, F.col(name)["value"].alias(name))
+
+
+def _per_group(
+    table: Stored,
+    keys: Sequence[str],
+    order: Order,
+    within: Callable[[DataFrame, Sequence[str]], DataFrame],
+    across: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Ordinary groups take a plain window. Heavy ones are sorted and cut into even slices first.
+
+    The cuts come from a sample, so the slices are stored to pin them down.
+    """
+
+    def sliced(rows: DataFrame) -> DataFrame:
+        ranged = rows.repartitionByRange(partitions_for(rows, table.count), *keys, *order)
+        return across(store(ranged.withColumn(SLICE, F.spark_partition_id())).rows).drop(SLICE, "_carry")
+
+    if not keys:
+        return sliced(table.rows)
+    hot = HotKeys.of(table, keys)
+    ordinary = within(table.rows.where(~hot.contains(keys)), keys)
+    return ordinary.unionByName(sliced(table.rows.where(hot.contains(keys)))) if hot.shards else ordinary
+
+
+def _one_task_each(sliced: DataFrame, table: Stored) -> DataFrame:
+    return sliced.repartitionById(partitions_for(sliced, table.count), SLICE)
 
 
 def _carry(sliced: DataFrame, summary: DataFrame, keys: Sequence[str], carry: Column) -> DataFrame:

@@ -4,11 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from edgewise.plans.skew import SHARD, HotKeys, shuffle_partitions
+from edgewise.plans.skew import SHARD, HotKeys, partitions_for, shuffle_partitions
 
 
 class Routes:
-    """Edges partitioned once by ``src``, so that an iteration shuffles only per-user state.
+    """About ``count`` edges, partitioned once by ``src`` so that an iteration shuffles only per-user state.
 
     The edges of a heavy sender lie in several partitions, each of which gets a copy of that user's
     state. Heavy receivers are handled by the partial aggregation that follows ``send``. The cache is
@@ -17,10 +17,11 @@ class Routes:
     A state row travels only along edges that agree with it in the ``channels`` columns.
     """
 
-    def __init__(self, edges: DataFrame, hot: HotKeys, channels: Sequence[str] = ()):
+    def __init__(self, edges: DataFrame, count: int, hot: HotKeys, channels: Sequence[str] = ()):
         self._hot = hot
         self._key = [*hot.with_shard("src"), *channels]
-        self._edges = hot.scatter(edges, "src").repartition(shuffle_partitions(edges), *self._key)
+        self._partitions = partitions_for(edges, count)
+        self._edges = hot.scatter(edges, "src").repartition(self._partitions, *self._key)
 
     def __enter__(self) -> "Routes":
         self._edges.persist()
@@ -35,5 +36,7 @@ class Routes:
         In the result ``user_id`` is the receiver and ``src`` the sender; edge columns come along.
         """
         outgoing = self._hot.replicate(state.withColumnRenamed("user_id", "src"), "src")
+        if self._partitions != shuffle_partitions(state):
+            outgoing = outgoing.repartition(self._partitions, *self._key)
         delivered = self._edges.join(outgoing.hint("shuffle_hash"), self._key)
         return delivered.drop(SHARD).withColumnRenamed("dst", "user_id")

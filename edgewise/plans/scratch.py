@@ -71,7 +71,8 @@ class Stored:
 
     def in_session(self, spark: SparkSession) -> "Stored":
         """The same table under another session's settings, such as outside a stream, where plans may adapt."""
-        return Stored(spark.read.schema(self.rows.schema).parquet(str(self.folder)), self.count, self.metrics, self.folder)
+        rows = spark.read.schema(self.rows.schema).parquet(str(self.folder))
+        return Stored(rows, self.count, self.metrics, self.folder)
 
     def release(self) -> None:
         self.folder.remove()

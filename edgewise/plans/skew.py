@@ -17,6 +17,8 @@ from edgewise.plans.scratch import Stored
 
 SHARD_ROWS_SETTING = "spark.edgewise.shardRows"
 DEFAULT_SHARD_ROWS = 20_000
+SHARDS_PER_PARTITION = 4
+SAMPLED_ROWS_PER_PARTITION = 2_000
 SHARD = "_shard"
 
 Keys = str | Sequence[str]
@@ -31,6 +33,12 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(rows: DataFrame, count: int) -> int:
+    """The session's shuffle partitions, or fewer if ``count`` rows would only make a swarm of tiny tasks."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return min(shuffle_partitions(rows), max(cores, count // (SHARDS_PER_PARTITION * shard_rows(rows))))
+
+
 def _names(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
@@ -49,10 +57,14 @@ class HotKeys:
 
     @classmethod
     def of(cls, table: Stored, keys: Keys) -> "HotKeys":
-        """Find the heavy keys of a table by counting its rows."""
-        if table.count <= shard_rows(table.rows):
+        """Find the heavy keys of a table. They show in a small sample, so this takes a scan but no real shuffle."""
+        rows, partitions = table.rows, shuffle_partitions(table.rows)
+        if table.count <= shard_rows(rows):
             return cls({})
-        return cls.from_counts(table.rows.groupBy(*_names(keys)).count(), keys, F.col("count"))
+        fraction = min(1.0, SAMPLED_ROWS_PER_PARTITION * partitions / table.count)
+        load = F.col("count") / fraction
+        counts = rows.select(*_names(keys)).sample(fraction, seed=0).groupBy(*_names(keys)).count()
+        return cls.from_counts(counts.where(load > table.count / (SHARDS_PER_PARTITION * partitions)), keys, load)
 
     @classmethod
     def of_counts(cls, counts: Stored, keys: Keys, column: str) -> "HotKeys":
@@ -69,10 +81,10 @@ class HotKeys:
 
     @classmethod
     def _sized(cls, heavy: list, source: DataFrame) -> "HotKeys":
-        heaviest = max((row.load for row in heavy), default=0)
-        per_shard = max(shard_rows(source), heaviest / shuffle_partitions(source))
+        slots = SHARDS_PER_PARTITION * shuffle_partitions(source)
+        per_shard = max(shard_rows(source), sum(row.load for row in heavy) / slots)
         # Powers of two keep the lookup to a few set tests, however many keys are heavy.
-        return cls({row.key: 1 << int(row.load / per_shard).bit_length() for row in heavy})
+        return cls({row.key: 1 << int(row.load / per_shard).bit_length() for row in heavy if row.load > per_shard})
 
     def __or__(self, other: "HotKeys") -> "HotKeys":
         return HotKeys(Counter(self.shards) | Counter(other.shards))
@@ -85,6 +97,9 @@ class HotKeys:
         cases = (f"WHEN {key_hash} IN ({', '.join(tier)}) THEN {shards}" for shards, tier in tiers.items())
         return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
 
+    def contains(self, keys: Keys) -> Column:
+        return self._shard_count(keys) > 1 if self.shards else F.lit(False)
+
     def with_shard(self, keys: Keys, shard: str = SHARD) -> list[str]:
         """The columns on which scattered rows meet replicated ones."""
         return [*_names(keys), shard] if self.shards else _names(keys)
@@ -93,8 +108,9 @@ class HotKeys:
         """Give each row one shard, chosen by its content so that a retried task chooses the same."""
         if not self.shards:
             return rows
-        scalars = [name for name, kind in rows.dtypes if not kind.startswith("array")]
-        return rows.withColumn(shard, F.pmod(F.hash(*scalars), self._shard_count(keys)))
+        # Arrays are costly to hash, and a floating-point sum may differ in its last digit when retried.
+        stable = [name for name, kind in rows.dtypes if not kind.startswith(("array", "double", "float"))]
+        return rows.withColumn(shard, F.pmod(F.hash(*stable), self._shard_count(keys)))
 
     def replicate(self, rows: DataFrame, keys: Keys, shard: str = SHARD) -> DataFrame:
         """Give each row every shard of its key."""

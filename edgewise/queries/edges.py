@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from edgewise.jobs.derived import write_renumbered_graph, write_simple_graph
 from edgewise.operators import edges, lists, profiles
 from edgewise.plans.scratch import scratch_folder
-from edgewise.queries.sql_views import DEGREES, EDGES, SIMPLE_DEGREES, SIMPLE_EDGES
+from edgewise.queries.sql_views import DEGREES, EDGES, LINKS, SIMPLE_DEGREES, SIMPLE_EDGES
 from edgewise.sources.tables import read_edges, read_table
 
 
@@ -110,6 +110,21 @@ LEFT JOIN pairs USING (src_degree, dst_degree)
 GROUP BY src_degree, dst_degree"""
 
 
+def rich_club(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how densely the best-connected users are linked among themselves."""
+    return profiles.rich_club(read_edges(spark, data_dir))
+
+
+RICH_CLUB_SQL = f"""WITH {LINKS},
+members AS (SELECT 1::BIGINT << range AS k, user_id FROM range(62) JOIN neighbours ON neighbours >= 1::BIGINT << range),
+inside AS (
+    SELECT x.k, count(*) AS n
+    FROM links JOIN members x ON x.user_id = user_a JOIN members y ON y.user_id = user_b AND y.k = x.k GROUP BY x.k)
+SELECT k AS min_neighbours, count(*) AS users, coalesce(max(n), 0) AS links,
+    coalesce(max(n), 0) / nullif(count(*) * (count(*) - 1) / 2, 0) AS density
+FROM members LEFT JOIN inside USING (k) GROUP BY k"""
+
+
 def country_follow_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the graph up to countries: the follows from each to each, and how many are returned."""
     return profiles.country_follow_flows(read_edges(spark, data_dir), read_table(spark, data_dir, "accounts"))

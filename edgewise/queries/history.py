@@ -13,13 +13,14 @@ from edgewise.sources.tables import read_edges, read_events
 
 def _merge_archive(target: CurrentEdges, spark: SparkSession, data_dir: str) -> None:
     target.load_snapshot(read_edges(spark, data_dir))
-    for number, batch in enumerate(receipt_batches(read_events(spark, data_dir))):
-        target.merge(batch, str(number))
+    for batch in receipt_batches(read_events(spark, data_dir)):
+        target.merge(batch)
 
 
 _FINAL_PAIRS = f"""{EDGES}, {CHANGES},
 deciding AS (
-    SELECT * FROM changes QUALIFY row_number() OVER (PARTITION BY src, dst ORDER BY event_time DESC, event_id DESC) = 1),
+    SELECT * FROM changes
+    QUALIFY row_number() OVER (PARTITION BY src, dst ORDER BY event_time DESC, event_id DESC) = 1),
 pairs AS (
     SELECT src, dst, event_time, coalesce(listed, false) AS at_start, coalesce(is_follow, true) AS at_end
     FROM (SELECT DISTINCT *, true AS listed FROM edges) FULL JOIN deciding USING (src, dst))"""
@@ -51,7 +52,8 @@ _SWITCHES = f"""{EDGES}, {CHANGES},
 timeline AS (SELECT * FROM changes UNION ALL BY NAME SELECT DISTINCT src, dst, true AS is_follow FROM edges),
 switches AS (
     SELECT * FROM timeline
-    QUALIFY is_follow <> lag(is_follow, 1, false) OVER (PARTITION BY src, dst ORDER BY event_time NULLS FIRST, event_id))"""
+    WINDOW pair AS (PARTITION BY src, dst ORDER BY event_time NULLS FIRST, event_id)
+    QUALIFY is_follow <> lag(is_follow, 1, false) OVER pair)"""
 
 
 def follow_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +69,19 @@ SELECT src, dst, sum(is_follow::INTEGER) OVER pair::INTEGER AS period_no,
 FROM switches WINDOW pair AS (PARTITION BY src, dst ORDER BY event_time NULLS FIRST, event_id) QUALIFY is_follow"""
 
 
+def follow_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each day's new follows how many outlast 1, 7 and 14 days, to tell real growth from churn."""
+    return history.follow_retention(read_edges(spark, data_dir), read_events(spark, data_dir))
+
+
+FOLLOW_RETENTION_SQL = f"""WITH {CHANGES}
+SELECT started_at::DATE AS start_date, days, count(*) AS follows,
+    count(*) FILTER (ended_at IS NULL OR ended_at > started_at + to_days(days)) AS lasted, lasted / follows AS retention
+FROM ({FOLLOW_PERIODS_SQL})
+JOIN (VALUES (1), (7), (14)) horizons(days) ON started_at + to_days(days) <= (SELECT max(event_time) FROM changes)
+GROUP BY start_date, days"""
+
+
 def daily_follower_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each user's follower gains, losses and running count for every day on which they changed."""
     return history.daily_follower_growth(read_edges(spark, data_dir), read_events(spark, data_dir))

@@ -5,19 +5,21 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from edgewise.plans.scratch import scratch_folder
+from edgewise.plans.skew import partitions_for
 from edgewise.queries.sql_views import CHANGES, NEW_FOLLOWS, PARSED_LINES, SIMPLE_EDGES, TOKENS, WALKS
 from edgewise.sources.replay import replay_events, replay_files
 from edgewise.sources.tables import read_edges, read_events, read_table
 from edgewise.streaming import events, files
 from edgewise.streaming.job import StreamJob
 
-# A replay delivers strictly by time of receipt, so a job need not remember the ids of earlier batches.
+# A replay delivers strictly by time of receipt, so a job need not remember the events of earlier batches.
 REPLAY_DISORDER = timedelta(0)
 
 
 def _backfill_files(job_class: type[StreamJob], spark: SparkSession, data_dir: str, archive: str) -> DataFrame:
     job = job_class(spark, str(scratch_folder(spark, "stream")))
-    job.catch_up(replay_files(read_table(spark, data_dir, archive)))
+    lines = read_table(spark, data_dir, archive)
+    job.catch_up(replay_files(lines), partitions_for(lines, lines.count()))
     return job.result()
 
 
@@ -27,8 +29,10 @@ def _event_job(job_class: type[events.EventJob], spark: SparkSession) -> events.
 
 def _backfill_events(job: events.EventJob, data_dir: str) -> DataFrame:
     """The job stops after each delivery and resumes from its checkpoint, as a scheduled run would."""
-    for stream in replay_events(read_events(job.spark, data_dir)):
-        job.catch_up(stream)
+    archive = read_events(job.spark, data_dir)
+    partitions = partitions_for(archive, archive.count())
+    for stream in replay_events(archive):
+        job.catch_up(stream, partitions)
     return job.result()
 
 

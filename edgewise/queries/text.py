@@ -131,6 +131,19 @@ EDGE_LINE_REJECTS_SQL = f"""WITH {PARSED_LINES}
 SELECT line_id, file_name, line, reason FROM parsed WHERE reason IS NOT NULL"""
 
 
+def edge_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile each edge file, so that a broken part of a crawl can be found and fetched again."""
+    return parsing.file_report(_parsed_edge_lines(spark, data_dir))
+
+
+EDGE_FILE_REPORT_SQL = f"""WITH {PARSED_LINES}
+SELECT file_name, count(*) AS lines, count(reason) AS rejected, count(reason) / count(*) AS rejected_share,
+    count(*) FILTER (reason IS NULL AND src = dst) AS self_follows,
+    min(least(src, dst)) FILTER (reason IS NULL) AS lowest_id,
+    max(greatest(src, dst)) FILTER (reason IS NULL) AS highest_id
+FROM parsed GROUP BY file_name"""
+
+
 def tokenize_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split follower lines into their tokens, valid or not."""
     return parsing.tokenize_lines(read_table(spark, data_dir, "follower_lines")).drop("file_name")

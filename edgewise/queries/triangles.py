@@ -37,7 +37,12 @@ def closed_walks(spark: SparkSession, data_dir: str) -> DataFrame:
     return walks.closed_walks(read_edges(spark, data_dir))
 
 
-CLOSED_WALKS_SQL = f"WITH {EDGES}, {WALKS} SELECT a, b, c FROM walks"
+def closed_walks_broadcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the closed three-step walks with replicated adjacency lists, if they fit."""
+    return walks.closed_walks(read_edges(spark, data_dir), strategy="broadcast")
+
+
+CLOSED_WALKS_SQL = CLOSED_WALKS_BROADCAST_SQL = f"WITH {EDGES}, {WALKS} SELECT a, b, c FROM walks"
 
 
 def edge_closing_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,14 +2,14 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from edgewise.functions.records import BYTE_ORDER_MARK
 from edgewise.plans.scratch import scratch_folder
 from edgewise.plans.skew import shard_rows
 from edgewise.sources.paths import StoragePath
-from edgewise.sources.tables import EVENTS_SCHEMA
+from edgewise.sources.tables import stream_events
 from edgewise.sources.text import stream_lines
 
 REPLAY_BATCHES = 3
@@ -55,11 +55,6 @@ def receipt_batches(events: DataFrame, batches: int = REPLAY_BATCHES) -> list[Da
     return [*runs, events]
 
 
-def stream_events(spark: SparkSession, folder: str) -> DataFrame:
-    """The follow events in a folder of Parquet files, as they arrive."""
-    return spark.readStream.schema(EVENTS_SCHEMA).option("maxFileAge", "36500d").parquet(folder)
-
-
 def replay_events(events: DataFrame, batches: int = REPLAY_BATCHES) -> Iterator[DataFrame]:
     """Deliver archived events to a scratch inbox in order of receipt, yielding its stream after each batch."""
     inbox = str(scratch_folder(events.sparkSession, "inbox"))

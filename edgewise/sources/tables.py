@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from edgewise.sources.text import ANY_FILE_AGE
+
 LINES_SCHEMA = "line_id bigint, file_name string, line string"
 EVENTS_SCHEMA = (
     "event_id bigint, src bigint, dst bigint, kind string, event_time timestamp, received_at timestamp"
@@ -29,3 +31,8 @@ def read_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "follow_events")
+
+
+def stream_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The follow events in a folder of Parquet files, as they arrive."""
+    return spark.readStream.schema(EVENTS_SCHEMA).options(**ANY_FILE_AGE).parquet(folder)

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from edgewise.sources.paths import StoragePath
 
 PARTS_SCHEMA = "value string, file_name string"
+# By default a stream would skip a file whose modification time lies a week behind the newest one.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
 def read_lines(spark: SparkSession, folder: str, entries: Sequence[str] | None = None) -> DataFrame:
@@ -25,8 +27,7 @@ def read_lines(spark: SparkSession, folder: str, entries: Sequence[str] | None =
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a folder's lines as its files arrive, in the layout that the folder has now."""
-    # By default Spark would skip a file whose modification time lies a week behind the newest one.
-    reader = spark.readStream.option("maxFileAge", "36500d")
+    reader = spark.readStream.options(**ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if _holds_parts(spark, folder):

@@ -7,16 +7,18 @@ the rows it changes. One writer at a time is assumed.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
+from copy import deepcopy
 from dataclasses import dataclass
-from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from edgewise.plans.scratch import store
 from edgewise.sources.paths import StoragePath
 
 MAX_PARTS = 16
@@ -39,29 +41,35 @@ class VersionedTables:
         self._folder = folder
         self._manifests = StoragePath(spark, f"{folder}/versions")
 
-    def has_batch(self, batch: str) -> bool:
-        wanted = _manifest_suffix(batch)
-        return any(name.partition("-")[2] == wanted for name in self._manifests.names())
-
     def latest(self) -> "Version":
-        names = self._manifests.names()
-        parts = json.loads((self._manifests / names[-1]).read_text()) if names else {}
-        number = int(names[-1].partition("-")[0]) if names else 0
-        return Version(self._spark, self._folder, number, parts)
+        """Versions are numbered from 1 without gaps, so a few probes find the last of any number of them."""
+        beyond = 1
+        while self._manifest(beyond).exists():
+            beyond *= 2
+        number = bisect_left(range(1, beyond), True, key=lambda probe: not self._manifest(probe).exists())
+        content = json.loads(self._manifest(number).read_text()) if number else {"parts": {}}
+        return Version(self._spark, self._folder, number, **content)
 
     def read(self, table: Table) -> DataFrame:
         return self.latest().read(table)
 
     @contextmanager
-    def commit(self, batch: str) -> Iterator["Version"]:
-        """Yield a draft to read and write; it is published if the block ends without an error."""
+    def commit(self) -> Iterator["Version"]:
+        """Yield a draft to read and write. If the block ends well and wrote anything, the draft is published."""
         draft = self.latest()
+        before = deepcopy(draft.parts)
         yield draft
-        if self.latest().number != draft.number:
-            raise RuntimeError(f"another writer changed {self._folder}; run batch {batch} again")
+        if draft.parts == before:
+            return
         pending = self._manifests / f"_pending-{uuid4().hex}"
-        pending.write_text(json.dumps(draft.parts, indent=1))
-        pending.move_to(self._manifests / f"{draft.number + 1:012d}-{_manifest_suffix(batch)}")
+        pending.write_text(json.dumps({"parts": draft.parts, "stream_batch": draft.stream_batch}, indent=1))
+        try:
+            pending.move_to(self._manifest(draft.number + 1))
+        except FileExistsError as error:
+            raise RuntimeError(f"another writer changed {self._folder}; run the batch again") from error
+
+    def _manifest(self, number: int) -> StoragePath:
+        return self._manifests / f"{number:012d}.json"
 
     def unused_parts(self) -> list[str]:
         """Part folders that the latest version does not need, for a retention policy to collect."""
@@ -70,18 +78,15 @@ class VersionedTables:
         return [f"{self._folder}/parts/{part}" for part in present if part not in live]
 
 
-def _manifest_suffix(batch: str) -> str:
-    return f"{quote(batch, safe='')}.json"
-
-
 @dataclass
 class Version:
-    """One state of the tables. A draft reads its own writes."""
+    """One state of the tables, with the last ``stream_batch`` that it holds. A draft reads its own writes."""
 
     spark: SparkSession
     folder: str
     number: int
     parts: dict[str, list[str]]
+    stream_batch: int = -1
 
     def read(self, table: Table) -> DataFrame:
         parts = self.parts.get(table.name, [])
@@ -95,7 +100,7 @@ class Version:
     def find(self, table: Table, wanted: DataFrame, within: Column | None = None) -> DataFrame:
         """The current rows of a keyed table that match ``wanted``, which holds some or all key columns.
 
-        ``within`` is a condition on key columns that lets the scan skip files.
+        ``within`` lets the scan skip files. If it holds for a row, it must hold for all later rows of that key.
         """
         rows = self._scan(table, self.parts.get(table.name, []))
         if within is not None:
@@ -113,10 +118,12 @@ class Version:
 
     def add(self, table: Table, amounts: DataFrame, within: Column | None = None) -> DataFrame:
         """Add ``amounts`` to a keyed table of counters, and return the rows that were written."""
-        counters = [name for name in amounts.columns if name not in table.key]
-        before = self.find(table, amounts.select(*table.key).distinct(), within)
-        sums = before.unionByName(amounts).groupBy(*table.key).agg(*(F.sum(name).alias(name) for name in counters))
-        return self.write(table, sums)
+        sums = [F.sum(name).alias(name) for name in amounts.columns if name not in table.key]
+        added = store(amounts.groupBy(*table.key).agg(*sums))
+        before = self.find(table, added.rows.select(*table.key), within)
+        written = self.write(table, before.unionByName(added.rows).groupBy(*table.key).agg(*sums))
+        added.release()
+        return written
 
     def _merge_small_parts(self, table: Table) -> None:
         """Merge the newest parts, stopping at one larger than them all, so that a row is rarely rewritten."""

@@ -1,4 +1,4 @@
-"""Streaming jobs over the feed of follow events; see ``edgewise.sources.replay.stream_events``.
+"""Streaming jobs over the feed of follow events; see ``edgewise.sources.tables.stream_events``.
 
 No job drops an event for an old ``event_time``. What a late event may still need is therefore kept in
 Parquet tables rather than in the state store, and a batch reads only the time range that it touches.
@@ -18,33 +18,35 @@ from edgewise.plans.scratch import Stored, store
 from edgewise.plans.skew import HotKeys, lookup
 from edgewise.sources.tables import EVENTS_SCHEMA
 from edgewise.sources.versioned import Table, Version
-from edgewise.streaming.job import StreamJob
+from edgewise.streaming.job import StreamJob, first_sightings
 
+FOLLOWS_ANOTHER = "is_follow AND src <> dst"
 FOLLOWS = Table("follows", "event_id bigint, src bigint, dst bigint, event_time timestamp, hour bigint")
 
 
 class EventJob(StreamJob):
     """A job on each complete follow or unfollow, once.
 
-    Redelivered copies are recognised by their ``event_id``. ``disorder`` says how far the feed can be out
-    of order of receipt. Ids are then forgotten after that long, since anything received earlier can only
-    be a copy. Without it, the feed may come in any order and all ids are remembered.
+    Events are remembered in order to recognise redelivered copies. ``disorder`` says how far the feed can be
+    out of order of receipt; an event is then forgotten after that long, since anything received earlier can
+    only be a copy. Without it, the feed may come in any order and all events are remembered.
     """
 
+    relevant = "true"
+
     def __init__(self, spark: SparkSession, folder: str, disorder: timedelta | None = None):
         super().__init__(spark, folder)
         self._disorder = disorder
 
-    def distinct_changes(self, stream: DataFrame, condition: str = "true") -> DataFrame:
-        """The changes that meet ``condition``, with the ``hour`` since the epoch by which tables skip files."""
-        changed = delivered_changes(stream).where(condition).withColumn("hour", period_number("event_time", HOUR))
-        if self._disorder is None:
-            return changed.dropDuplicates(["event_id"])
-        # A watermark starts at the epoch, so an unset receipt time would count as late from the outset.
-        receipt = F.greatest("received_at", F.timestamp_seconds(F.lit(1)))
-        delay = f"{self._disorder // timedelta(seconds=1) + 1} seconds"
-        watched = changed.withColumn("receipt", receipt).withWatermark("receipt", delay)
-        return watched.dropDuplicates(["event_id", "receipt"]).drop("receipt")
+    def transform(self, stream: DataFrame) -> DataFrame:
+        """The relevant changes, with the ``hour`` since the epoch by which tables skip files."""
+        changed = delivered_changes(stream).where(self.relevant)
+        if self._disorder is not None:
+            # A watermark starts at the epoch, so an unset receipt time would count as late from the outset.
+            receipt = F.greatest("received_at", F.timestamp_seconds(F.lit(1)))
+            delay = f"{self._disorder // timedelta(seconds=1) + 1} seconds"
+            changed = changed.withColumn("receipt", receipt).withWatermark("receipt", delay)
+        return first_sightings(changed).drop("receipt").withColumn("hour", period_number("event_time", HOUR))
 
     def batch_metrics(self) -> dict[str, Column]:
         return {"first_hour": F.min("hour"), "last_hour": F.max("hour")}
@@ -60,23 +62,18 @@ class FollowState(EventJob):
 
     STATUS = Table(
         "status",
-        "src bigint, dst bigint, is_following boolean, changed_at timestamp, changes bigint",
+        "src bigint, dst bigint, event_time timestamp, event_id bigint, is_follow boolean, changes bigint",
         key=("src", "dst"),
     )
-    output_mode = "update"
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        latest = latest_changes(self.distinct_changes(stream))
-        return latest.selectExpr(*PAIR, "is_follow AS is_following", "event_time AS changed_at", "changes")
-
-    def batch_metrics(self) -> dict[str, Column]:
-        return {}
 
     def absorb(self, batch: Stored, draft: Version) -> None:
-        draft.write(self.STATUS, batch.rows)
+        before = draft.find(self.STATUS, batch.rows.select(*PAIR).distinct())
+        arrived = batch.rows.withColumn("changes", F.lit(1)).select(*before.columns)
+        draft.write(self.STATUS, latest_changes(before.union(arrived), F.sum("changes").alias("changes")))
 
     def result(self) -> DataFrame:
-        return self.tables.read(self.STATUS)
+        status = self.tables.read(self.STATUS)
+        return status.selectExpr(*PAIR, "is_follow AS is_following", "event_time AS changed_at", "changes")
 
 
 class HourlyFollows(EventJob):
@@ -88,9 +85,6 @@ class HourlyFollows(EventJob):
     LATE = Table("late", EVENTS_SCHEMA)
     allowed_delay = 2 * HOUR
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return self.distinct_changes(stream)
-
     def absorb(self, batch: Stored, draft: Version) -> None:
         late = elapsed("event_time", "received_at") > micros(self.allowed_delay)
         draft.write(self.LATE, batch.rows.where(late))
@@ -121,7 +115,7 @@ class TrendingAccounts(EventJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """Distinct followers are counted, so redelivered copies do no harm and need no state."""
-        made = delivered_changes(stream).where("is_follow AND src <> dst")
+        made = delivered_changes(stream).where(FOLLOWS_ANOTHER)
         return made.select(*PAIR, period_number("event_time", HOUR).alias("hour"))
 
     def absorb(self, batch: Stored, draft: Version) -> None:
@@ -136,8 +130,9 @@ class TrendingAccounts(EventJob):
             .groupBy("hour", *PAIR)
             .agg(F.every("is_new").alias("is_new"))
             .where("is_new")
+            .selectExpr("hour", "dst AS user_id", "1 AS new_followers")
         )
-        risen = draft.add(self.COUNTS, first_in_window.selectExpr("hour", "dst AS user_id", "1 AS new_followers"), nearby)
+        risen = draft.add(self.COUNTS, first_in_window, nearby)
         ranked = draft.find(self.RANKING, risen.select("hour").distinct(), nearby).drop("place")
         rivals = ranked.unionByName(risen).groupBy("hour", "user_id").agg(F.max("new_followers").alias("new_followers"))
         draft.write(self.RANKING, top_per_group(rivals, ["hour"], [F.desc("new_followers"), "user_id"], self.places))
@@ -161,15 +156,15 @@ class FollowSprees(EventJob):
     )
     longest_pause = timedelta(minutes=10)
     min_follows = 10
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return self.distinct_changes(stream, "is_follow")
+    relevant = "is_follow"
 
     def absorb(self, batch: Stored, draft: Version) -> None:
         draft.write(FOLLOWS, batch.rows)
         pieces = store(self._chained(batch, draft)).rows
         changed = pieces.groupBy("user_id", F.col("session").alias("started_at")).agg(
-            F.max("ended_at").alias("ended_at"), F.sum("follow_count").alias("follow_count"), F.max("is_new").alias("is_new")
+            F.max("ended_at").alias("ended_at"),
+            F.sum("follow_count").alias("follow_count"),
+            F.max("is_new").alias("is_new"),
         )
         is_spree = F.col("follow_count") >= self.min_follows
         sessions = store(
@@ -186,14 +181,19 @@ class FollowSprees(EventJob):
         rows = rows.unionByName(merged_away, allowMissingColumns=True)
         draft.write(self.SESSIONS, rows.withColumn("hour", period_number("ended_at", HOUR)))
 
+    def _slot(self, instant: str) -> Column:
+        return period_number(instant, self.longest_pause)
+
     def _chained(self, batch: Stored, draft: Version) -> DataFrame:
         """New bursts and nearby stored sessions, each with the start of the ``session`` they now belong to.
 
         Follows in one time slot as long as the pause always share a session. The window therefore sorts a
         row per slot, however many follows a user makes.
         """
-        bursts = batch.rows.groupBy(F.col("src").alias("user_id"), period_number("event_time", self.longest_pause)).agg(
-            F.min("event_time").alias("started_at"), F.max("event_time").alias("ended_at"), F.count("*").alias("follow_count")
+        bursts = batch.rows.groupBy(F.col("src").alias("user_id"), self._slot("event_time")).agg(
+            F.min("event_time").alias("started_at"),
+            F.max("event_time").alias("ended_at"),
+            F.count("*").alias("follow_count"),
         )
         # A session's last hour never falls, so a lower bound on it cannot hide a session's newest version.
         recent = F.col("hour") >= batch.metrics["first_hour"] + -self.longest_pause // HOUR
@@ -207,11 +207,12 @@ class FollowSprees(EventJob):
         return openings.withColumn("session", F.max("session").over(in_order))
 
     def _targets(self, sprees: DataFrame, made: DataFrame) -> DataFrame:
-        first, last, own = (period_number(name, self.longest_pause) for name in ("started_at", "ended_at", "event_time"))
-        slots = store(sprees.select("user_id", "started_at", F.explode(F.sequence(first, last)).alias("slot"))).rows
-        followed = made.select(F.col("src").alias("user_id"), own.alias("slot"), "dst")
-        hot = HotKeys.from_counts(sprees.groupBy("user_id").sum("follow_count"), "user_id", F.col("sum(follow_count)"))
-        inside = hot.scatter(followed, "user_id").join(hot.replicate(slots, "user_id"), [*hot.with_shard("user_id"), "slot"])
+        """The distinct users followed in each spree. Each of a user's time slots belongs to one session."""
+        slot = F.explode(F.sequence(self._slot("started_at"), self._slot("ended_at")))
+        slots = store(sprees.select("user_id", "started_at", "follow_count", slot.alias("slot"))).rows
+        followed = made.select(F.col("src").alias("user_id"), self._slot("event_time").alias("slot"), "dst")
+        key = ["user_id", "slot"]
+        inside = HotKeys.from_counts(slots, key, F.col("follow_count")).join(followed, slots, key)
         return inside.groupBy("user_id", "started_at").agg(F.count_distinct("dst").alias("targets"))
 
     def result(self) -> DataFrame:
@@ -226,9 +227,7 @@ class FollowBacks(EventJob):
         "event_id bigint, back_event_id bigint, src bigint, dst bigint, followed_at timestamp, returned_at timestamp",
     )
     limit = DAY
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return self.distinct_changes(stream, "is_follow AND src <> dst")
+    relevant = FOLLOWS_ANOTHER
 
     def absorb(self, batch: Stored, draft: Version) -> None:
         reversed_pairs = batch.rows.selectExpr("dst AS src", "src AS dst").distinct()
@@ -247,17 +246,18 @@ class TriangleClosures(EventJob):
     EDGES = Table("edges", "src bigint, dst bigint")
     DEGREES = Table("degrees", "user_id bigint, followers bigint, followees bigint")
     CLOSURES = Table("closures", "event_id bigint, src bigint, dst bigint, triangles bigint")
+    relevant = FOLLOWS_ANOTHER
 
     def load_snapshot(self, edges: DataFrame) -> None:
         """Store the snapshot and its degrees, unless they are stored already."""
-        if not self.tables.has_batch("snapshot"):
-            with self.tables.commit("snapshot") as draft:
+        if not self.tables.latest().number:
+            with self.tables.commit() as draft:
                 draft.write(self.DEGREES, degrees(draft.write(self.EDGES, simple_edges(edges))))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        if not self.tables.has_batch("snapshot"):
+        if not self.tables.latest().number:
             raise RuntimeError("load the snapshot before starting the stream")
-        return self.distinct_changes(stream, "is_follow AND src <> dst")
+        return super().transform(stream)
 
     def absorb(self, batch: Stored, draft: Version) -> None:
         probes = store(batch.rows.select(*PAIR).distinct())

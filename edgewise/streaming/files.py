@@ -10,14 +10,13 @@ from edgewise.operators.parsing import accepted, parse_edge_lines, parse_followe
 from edgewise.operators.paths import return_paths
 from edgewise.plans.scratch import Stored, store
 from edgewise.sources.versioned import Table, Version
-from edgewise.streaming.job import StreamJob
+from edgewise.streaming.job import StreamJob, first_sightings
 
 
 class FollowerCounts(StreamJob):
     """Each followed user's number of valid tokens. A batch stores only the counts that it changed."""
 
     COUNTS = Table("counts", "user_id string, followers bigint", key=("user_id",))
-    output_mode = "update"
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return follower_counts(accepted(parse_follower_lines(stream)).select("dst"))
@@ -34,17 +33,10 @@ class EdgeIngest(StreamJob):
 
     EDGES = Table("edges", "src bigint, dst bigint")
     QUARANTINE = Table("quarantine", "file_name string, line string, reason string")
-    output_mode = "update"
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        """Unlike ``dropDuplicates``, an aggregation merges the copies of a pair before the shuffle.
-
-        In a stream the current timestamp is the micro-batch's own, and stays the same when it is repeated.
-        """
         parsed = parse_edge_lines(stream)
-        stamped = accepted(parsed).withColumn("seen_at", F.current_timestamp())
-        seen = stamped.groupBy("src", "dst").agg(F.min("seen_at").alias("first_seen"))
-        new = seen.where(F.col("first_seen") == F.current_timestamp()).drop("first_seen")
+        new = first_sightings(accepted(parsed).select("src", "dst"))
         return new.unionByName(rejected(parsed), allowMissingColumns=True)
 
     def absorb(self, batch: Stored, draft: Version) -> None:

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from edgewise.plans.scratch import Stored, scratch_scope, store
@@ -28,8 +29,6 @@ class StreamJob(ABC):
     can thus be stopped at any moment and started again on the same folder.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.tables = VersionedTables(spark, f"{folder}/tables")
@@ -37,7 +36,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
-        """The part of the work that runs in the stream itself, with Spark's state store."""
+        """The part of the work that runs in the stream itself, with Spark's state store; it emits changed rows."""
 
     @abstractmethod
     def absorb(self, batch: Stored, draft: Version) -> None:
@@ -51,34 +50,56 @@ class StreamJob(ABC):
         """Aggregates of a micro-batch that ``absorb`` wants to know."""
         return {}
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Run a micro-batch every ``interval``, or without one until the input so far is used up."""
-        writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._take_batch)
+    def start(self, stream: DataFrame, interval: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Run a micro-batch every ``interval``, or without one until the input so far is used up.
+
+        A job's first run fixes the ``partitions`` of its state, by default at the session's shuffle partitions.
+        """
+        writer = self.transform(stream).writeStream.outputMode("update").foreachBatch(self._take_batch)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        with _default_settings(stream.sparkSession):
+        session = stream.sparkSession
+        settings = {name: value for name, value in STREAM_DEFAULTS.items() if session.conf.get(name, None) is None}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        with _borrowed_settings(session, settings):
             return writer.option("checkpointLocation", self._checkpoint).start()
 
-    def catch_up(self, stream: DataFrame) -> None:
+    def catch_up(self, stream: DataFrame, partitions: int | None = None) -> None:
         """Process everything that has arrived since the last run, then stop."""
-        self.start(stream).awaitTermination()
+        self.start(stream, partitions=partitions).awaitTermination()
 
     def _take_batch(self, rows: DataFrame, batch_id: int) -> None:
         # Even a batch that the tables hold must run, or the state store would not advance.
         with scratch_scope():
             batch = store(rows, **self.batch_metrics()).in_session(self.spark)
-            if batch.count and not self.tables.has_batch(f"batch-{batch_id}"):
-                with self.tables.commit(f"batch-{batch_id}") as draft:
+            with self.tables.commit() as draft:
+                if batch.count and batch_id > draft.stream_batch:
+                    draft.stream_batch = batch_id
                     self.absorb(batch, draft)
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the micro-batch in which it first appears.
+
+    ``dropDuplicates`` would send all copies of a row to one task; an aggregation merges them before the shuffle.
+    In a stream the current timestamp is that of the micro-batch, and stays the same when the batch is repeated.
+    """
+    stamped = stream.withColumn("_seen_at", F.current_timestamp())
+    seen = stamped.groupBy(*stream.columns).agg(F.min("_seen_at").alias("_seen_at"))
+    return seen.where(F.col("_seen_at") == F.current_timestamp()).drop("_seen_at")
+
+
 @contextmanager
-def _default_settings(spark: SparkSession) -> Iterator[None]:
+def _borrowed_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """A query copies the settings when it starts, so the caller's session can be left as it was."""
-    missing = [name for name in STREAM_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, STREAM_DEFAULTS[name])
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in missing:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

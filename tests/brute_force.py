@@ -141,8 +141,8 @@ class Graph:
             for order in permutations(range(3))
         }
         census = dict.fromkeys(TRIAD_PATTERNS, 0)
-        triples = {tuple(sorted((user, *ends))) for user in self.users for ends in combinations(self.neighbours[user], 2)}
-        for triple in triples:
+        wedges = ((user, *ends) for user in self.users for ends in combinations(self.neighbours[user], 2))
+        for triple in {tuple(sorted(wedge)) for wedge in wedges}:
             shape = frozenset((i, j) for i, j in permutations(range(3), 2) if (triple[i], triple[j]) in self.edges)
             census[codes[shape]] += 1
         return sorted(census.items())

@@ -159,7 +159,8 @@ def assert_unit_vectors(found, graph):
 def test_neighbours_have_close_embeddings(spark, medium_dir, graph):
     found = rows(models.user_embeddings(spark, medium_dir))
     assert_unit_vectors(found, graph)
-    vectors, users, chance = {user: np.array(vector) for user, _, vector in found}, sorted(graph.users), random.Random(0)
+    vectors = {user: np.array(vector) for user, _, vector in found}
+    users, chance = sorted(graph.users), random.Random(0)
     pairs = [*{tuple(sorted(edge)) for edge in graph.edges}, *(chance.sample(users, 2) for _ in range(20_000))]
     closeness = [vectors[a] @ vectors[b] for a, b in pairs]
     assert ranking_quality(closeness, [b in graph.neighbours[a] for a, b in pairs]) >= 0.8

@@ -22,7 +22,8 @@ pytestmark = pytest.mark.usefixtures("as_if_large")
 def skewed(spark, configure):
     """Half of the rows have key 0."""
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    return store(spark.range(6000).selectExpr("IF(id % 2 = 0, 0, id % 1000) AS key", "id", "nullif(id % 7, 0) AS value"))
+    columns = "IF(id % 2 = 0, 0, id % 1000) AS key", "id", "nullif(id % 7, 0) AS value"
+    return store(spark.range(6000).selectExpr(*columns))
 
 
 def largest_task_share(result):
@@ -104,7 +105,7 @@ def test_a_large_count_is_expanded_by_many_tasks(spark):
 def test_routes_spread_a_heavy_sender_and_shuffle_only_the_state(spark, skewed):
     edges = skewed.rows.selectExpr("key AS src", "id AS dst")
     state = spark.range(1000).toDF("user_id")
-    with Routes(edges, HotKeys.of(skewed, "key")) as routes:
+    with Routes(edges, skewed.count, HotKeys.of(skewed, "key")) as routes:
         assert largest_task_share(routes.send(state)) < 0.25
         assert physical_plan(routes.send(state)).count("ENSURE_REQUIREMENTS") == 1
         assert rows(routes.send(state).select("src", "user_id")) == rows(edges)

@@ -22,22 +22,23 @@ def test_many_batches_are_merged_into_few_parts(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versioned, "MAX_PARTS", 3)
     tables = VersionedTables(spark, str(tmp_path))
     for batch in range(7):
-        with tables.commit(f"day/{batch}") as draft:
+        with tables.commit() as draft:
             draft.write(LOG, spark.range(batch, batch + 1))
             draft.write(LATEST, spark.range(batch, batch + 2).selectExpr("id", f"{batch} AS value"))
     assert rows(tables.read(LOG)) == [(batch,) for batch in range(7)]
     assert rows(tables.read(LATEST)) == [(key, min(key, 6)) for key in range(8)]
     assert all(len(parts) <= 3 for parts in tables.latest().parts.values())
-    assert tables.has_batch("day/6") and not tables.has_batch("6")
+    assert tables.latest().number == 7
     assert tables.unused_parts()
 
 
 def test_a_second_writer_is_noticed(spark, tmp_path):
     tables = VersionedTables(spark, str(tmp_path))
-    with pytest.raises(RuntimeError, match="another writer"), tables.commit("slow"):
-        with tables.commit("fast") as draft:
-            draft.write(LOG, spark.range(1))
-    assert tables.has_batch("fast") and not tables.has_batch("slow")
+    with pytest.raises(RuntimeError, match="another writer"), tables.commit() as slow:
+        slow.write(LOG, spark.range(5))
+        with tables.commit() as fast:
+            fast.write(LOG, spark.range(1))
+    assert rows(tables.read(LOG)) == [(0,)]
 
 
 def test_loading_resumes_and_takes_each_file_once(spark, tmp_path):
@@ -60,18 +61,19 @@ def test_merging_survives_stops_replays_and_late_events(spark, tmp_path):
     first = table_frame(spark, "follow_events", [event(1, 1, 9, "unfollow", HOUR), event(2, 2, 9), event(3, 3, 8)])
     second = table_frame(spark, "follow_events", [event(4, 1, 9, "follow"), event(5, 3, 8, "unfollow")])
     with pytest.raises(RuntimeError, match="snapshot"):
-        target.merge(first, "first")
+        target.merge(first)
     target.load_snapshot(edge_frame(spark, "1,9 2,9 2,9"))
 
-    assert target.merge(first, "first") == MergeReport(inserted=1, updated=1, deleted=1)
+    assert target.merge(first) == MergeReport(inserted=1, updated=1, deleted=1)
     with interrupted_commit(), pytest.raises(Interrupted):
-        target.merge(second, "second")
+        target.merge(second)
     assert rows(target.edges().drop("followed_at")) == [(2, 9), (3, 8)]
     assert rows(target.counts()) == [(8, 1, 1, 0), (9, 1, 0, 1)]
 
-    assert target.merge(second, "second") == MergeReport(deleted=1)
-    assert target.merge(first, "first") == target.merge(first, "first, renamed") == MergeReport()
+    assert target.merge(second) == MergeReport(deleted=1)
+    assert target.merge(first) == target.merge(second) == MergeReport()
     target.load_snapshot(edge_frame(spark, "1,9"))
+    assert target.tables.latest().number == 3
     assert rows(target.edges().drop("followed_at")) == [(2, 9)]
     assert rows(target.counts()) == [(9, 1, 0, 1)]
 

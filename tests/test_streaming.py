@@ -7,8 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from edgewise.sources.replay import stream_events
-from edgewise.sources.tables import read_edges
+from edgewise.sources.tables import read_edges, stream_events
 from edgewise.sources.text import stream_lines
 from edgewise.streaming import events, files
 from edgewise.streaming.job import STREAM_DEFAULTS
@@ -96,7 +95,7 @@ def test_a_running_job_forgets_old_ids_but_keeps_late_events(spark, tmp_path, in
             deliver("_arriving", delivered)
             (inbox / "_arriving").rename(inbox / str(number))
             query.processAllAvailable()
-        remembered = [progress.stateOperators[0].numRowsTotal for progress in query.recentProgress if progress.numInputRows]
+        remembered = [batch.stateOperators[0].numRowsTotal for batch in query.recentProgress if batch.numInputRows]
     finally:
         query.stop()
     assert remembered == [20, 21, 2]
