@@ -2,7 +2,8 @@
 
 import argparse
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -10,9 +11,31 @@ from pyspark.sql import SparkSession
 from edgewise.jobs.capped import count_triangles, export_capped_edges
 from edgewise.jobs.follower_count import FOLD_START_VALUE, VARIANTS, count_followers
 from edgewise.jobs.loading import EdgeTable
+from edgewise.jobs.merging import CurrentFollowerCounts
 from edgewise.queries import named_queries
 from edgewise.session import build_session, local_session
 from edgewise.sources.sinks import OutputFolder
+from edgewise.sources.tables import EVENTS_SCHEMA, stream_events
+from edgewise.sources.text import stream_lines
+from edgewise.streaming import events, files
+
+FILE_STREAMS = {
+    "follower-counts": files.FollowerCounts,
+    "edge-ingest": files.EdgeIngest,
+    "triangle-count": files.TriangleCount,
+}
+EVENT_STREAMS = {
+    "follow-state": events.FollowState,
+    "hourly-follows": events.HourlyFollows,
+    "trending-accounts": events.TrendingAccounts,
+    "follow-sprees": events.FollowSprees,
+    "follow-backs": events.FollowBacks,
+    "triangle-closures": events.TriangleClosures,
+}
+
+
+def hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))
 
 
 def cap(text: str) -> int | None:
@@ -58,6 +81,21 @@ def build_parser() -> argparse.ArgumentParser:
     load.add_argument("table_folder")
     load.set_defaults(run=_run_load)
 
+    merge = commands.add_parser("merge", help="merge follow events into stored edges and follower counts")
+    merge.add_argument("events_folder")
+    merge.add_argument("table_folder")
+    merge.add_argument("--snapshot", help="Parquet edges to start from; needed on the first run")
+    merge.set_defaults(run=_run_merge)
+
+    stream = commands.add_parser("stream", help="bring a streaming job's tables up to date")
+    stream.add_argument("name", choices=[*FILE_STREAMS, *EVENT_STREAMS])
+    stream.add_argument("input_folder")
+    stream.add_argument("job_folder")
+    stream.add_argument("--interval", help="keep running with a batch this often, such as '1 minute'")
+    stream.add_argument("--disorder", type=hours, metavar="HOURS", help="how far events can be out of receipt order")
+    stream.add_argument("--snapshot", help="Parquet edges for triangle-closures; needed on the first run")
+    stream.set_defaults(run=_run_stream)
+
     query = commands.add_parser("query", help="run a named query on a folder of Parquet tables")
     query.add_argument("name", choices=named_queries(), metavar="name", help="see the 'list' command")
     query.add_argument("data_dir")
@@ -69,7 +107,7 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _run_text_job(spark: SparkSession, job, **arguments) -> None:
+def _run_text_job(spark: SparkSession, job: Callable[..., int], **arguments) -> None:
     print(f"{job(spark, **arguments)} invalid record(s) set aside")
 
 
@@ -77,6 +115,35 @@ def _run_load(spark: SparkSession, input_folder: str, table_folder: str) -> None
     print(f"{len(EdgeTable(spark, table_folder).load(input_folder))} new file(s) loaded")
 
 
+def _run_merge(spark: SparkSession, events_folder: str, table_folder: str, snapshot: str | None) -> None:
+    target = CurrentFollowerCounts(spark, table_folder)
+    if snapshot:
+        target.load_snapshot(spark.read.parquet(snapshot))
+    report = target.merge(spark.read.schema(EVENTS_SCHEMA).parquet(events_folder))
+    print(f"{report.inserted} pair(s) inserted, {report.updated} updated, {report.deleted} deleted")
+
+
+def _run_stream(
+    spark: SparkSession,
+    name: str,
+    input_folder: str,
+    job_folder: str,
+    interval: str | None,
+    disorder: timedelta | None,
+    snapshot: str | None,
+) -> None:
+    if name in FILE_STREAMS:
+        job, source = FILE_STREAMS[name](spark, job_folder), stream_lines(spark, input_folder)
+    else:
+        job, source = EVENT_STREAMS[name](spark, job_folder, disorder), stream_events(spark, input_folder)
+    if snapshot:
+        if not isinstance(job, events.TriangleClosures):
+            raise ValueError(f"{name} takes no snapshot")
+        job.load_snapshot(spark.read.parquet(snapshot))
+    job.start(source, interval).awaitTermination()
+    job.result().show()
+
+
 def _run_query(spark: SparkSession, name: str, data_dir: str, output_folder: str | None, replace: bool) -> None:
     if output_folder:
         OutputFolder(spark, output_folder, replace).write_table(named_queries()[name](spark, data_dir))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from edgewise.functions.numbers import total
 from edgewise.jobs.output import JobOutput
-from edgewise.operators.followers import PREVIEW_ROWS, follower_counts, preview
+from edgewise.operators.followers import PREVIEW_ROWS, folded_counts, preview
 from edgewise.operators.parsing import accepted, parse_follower_lines, rejected
 from edgewise.plans.scratch import scratch_scope, store
 from edgewise.sources.text import read_lines
@@ -64,7 +64,7 @@ def count_followers(
         tallies = store(tokens.agg(F.count("*").alias("copies")), invalid=total(F.when(invalid, F.col("copies"))))
         output.set_aside(rejected(tallies.rows), tallies.metrics["invalid"])
         if chosen.folds:
-            counts = follower_counts(accepted(tallies.rows), start_value, split="file_name")
+            counts = folded_counts(accepted(tallies.rows), start_value)
         else:
             counts = accepted(tallies.rows).selectExpr("dst AS user_id", "copies AS followers")
         if chosen.writes_csv:

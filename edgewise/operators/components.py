@@ -71,7 +71,7 @@ def strong_components(edges: DataFrame, plain_steps: int = PLAIN_STEPS) -> DataF
     spreading after ``plain_steps``, chains get shortcuts, which leave the components as they are.
     """
     graph = DirectedGraph.simple(edges)
-    found = graph.edges.limit(0).toDF("user_id", "label")
+    found = edges.select("src", "dst").limit(0).toDF("user_id", "label")
     while graph.table.count:
         firsts = _first_relatives(graph, plain_steps)
         if firsts is None:

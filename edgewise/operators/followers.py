@@ -7,7 +7,7 @@ counts are summed on the map side first, so a celebrity costs one shuffled row p
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from edgewise.operators.edges import complete_edges, degrees, edge_copies
+from edgewise.operators.edges import degrees, edge_copies
 from edgewise.plans.ordering import number_rows
 from edgewise.plans.scratch import store
 
@@ -15,16 +15,20 @@ PREVIEW_ROWS = 20
 
 
 def follower_counts(edges: DataFrame, start_value: int = 0, split: str | None = None) -> DataFrame:
-    """``user_id`` and ``followers`` of every followed user. A ``copies`` column weights the rows.
+    """``user_id`` and ``followers`` of every followed user.
 
     ``start_value`` is added once per user or, given a ``split`` column such as the file name, once for
     each of its values under which the user is followed. It never depends on the partitioning.
     """
-    count = F.sum("copies") if "copies" in edges.columns else F.count("*")
-    if start_value:
-        count = count + start_value * (F.count_distinct(split) if split else 1)
-    complete = edges.where("src IS NOT NULL AND dst IS NOT NULL") if "src" in edges.columns else edges
-    return complete.groupBy(F.col("dst").alias("user_id")).agg(count.alias("followers"))
+    groups = ["dst", split] if split else ["dst"]
+    tallies = edges.where("src IS NOT NULL AND dst IS NOT NULL").groupBy(*groups).agg(F.count("*").alias("copies"))
+    return folded_counts(tallies, start_value)
+
+
+def folded_counts(tallies: DataFrame, start_value: int) -> DataFrame:
+    """Add up the partial ``copies`` of each ``dst``, every one of which starts from ``start_value``."""
+    per_user = tallies.groupBy(F.col("dst").alias("user_id"))
+    return per_user.agg(F.sum(F.col("copies") + start_value).alias("followers"))
 
 
 def preview(counts: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
@@ -48,7 +52,7 @@ def user_degrees(edges: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def top_followed_users(edges: DataFrame, accounts: DataFrame, size: int = 100) -> DataFrame:
     """The most followed users with their handles and their share of all follows; ties by lower id."""
-    counts = store(follower_counts(complete_edges(edges)), edges=F.sum("followers"))
+    counts = store(follower_counts(edges), edges=F.sum("followers"))
     order = [F.desc("followers"), "user_id"]
     top = store(counts.rows.orderBy(*order).limit(size)).rows
     handles = accounts.select("user_id", "handle").join(F.broadcast(top), "user_id", "semi")

@@ -4,32 +4,41 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgewise.functions.numbers import whole_division
-from edgewise.operators.edges import edge_copies, simple_edges
+from edgewise.operators.edges import complete_edges, edge_bundles, simple_edges
 from edgewise.plans.ordering import number_rows
 from edgewise.plans.scratch import store
 from edgewise.plans.skew import HotKeys, shard_rows
 
 
-def _joined_in_order(order: str, text: Column | str) -> Column:
-    pieces = F.sort_array(F.collect_list(F.struct(F.col(order), F.concat(text).alias("text"))))
-    return F.array_join(pieces["text"], ",")
+def _ids_in_order(ids: str) -> Column:
+    return F.array_join(F.sort_array(F.collect_list(ids)).cast("array<string>"), ",")
+
+
+def _pieces_in_order(order: str, text: Column) -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct(order, text.alias("text"))))["text"], ",")
 
 
 def adjacency_lists(edges: DataFrame) -> DataFrame:
     """``src``, their number of ``followees`` and the whole ascending list ``nbrs``, repeats included.
 
-    If somebody follows very many users, the lists are sorted and printed in bounded runs by many
-    tasks, and only the finished pieces of text meet to form the output row.
+    A very long list is sorted and printed in bounded runs by many tasks, and only the finished pieces of
+    text meet to form its output row.
     """
-    pairs = store(edge_copies(edges))
-    text = F.expr("concat(repeat(concat(dst, ','), int(copies - 1)), dst)")
-    listing = [F.sum("copies").alias("followees"), _joined_in_order("dst", text).alias("nbrs")]
-    if not HotKeys.of(pairs, "src").shards:
-        return pairs.rows.groupBy("src").agg(*listing)
-    numbered = number_rows(pairs, ["src"], ["dst"], "position")
-    runs = numbered.groupBy("src", whole_division(F.col("position"), shard_rows(edges)).alias("run")).agg(*listing)
-    return runs.groupBy("src").agg(
-        F.sum("followees").alias("followees"), _joined_in_order("run", "nbrs").alias("nbrs")
+    edges = complete_edges(edges)
+    hot = HotKeys.from_counts(edges.groupBy("src").count(), "src", F.col("count"))
+    ordinary = edges.where(~hot.contains("src")).groupBy("src")
+    lists = ordinary.agg(F.count("*").alias("followees"), _ids_in_order("dst").alias("nbrs"))
+    return lists.union(_long_lists(edges.where(hot.contains("src")))) if hot.shards else lists
+
+
+def _long_lists(edges: DataFrame) -> DataFrame:
+    numbered = number_rows(store(edge_bundles(edges)), ["src"], ["dst", "bundle"], "position")
+    bundle_text = F.array_join(F.array_repeat(F.col("dst").cast("string"), F.col("copies").cast("int")), ",")
+    return (
+        numbered.groupBy("src", whole_division(F.col("position"), shard_rows(edges)).alias("run"))
+        .agg(F.sum("copies").alias("followees"), _pieces_in_order("position", bundle_text).alias("nbrs"))
+        .groupBy("src")
+        .agg(F.sum("followees").alias("followees"), _pieces_in_order("run", F.col("nbrs")).alias("nbrs"))
     )
 
 
@@ -39,5 +48,5 @@ def follower_list_pages(edges: DataFrame, page_size: int = 500) -> DataFrame:
     page = whole_division(F.col("position") - 1, page_size) + 1
     return numbered.groupBy(F.col("dst").alias("user_id"), page.alias("page_no")).agg(
         F.count("*").alias("followers"),
-        F.array_join(F.sort_array(F.collect_list("src")).cast("array<string>"), ",").alias("follower_ids"),
+        _ids_in_order("src").alias("follower_ids"),
     )

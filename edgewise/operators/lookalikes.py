@@ -7,20 +7,18 @@ from edgewise.operators.components import weak_components
 from edgewise.operators.edges import edges_from
 from edgewise.operators.graphs import DirectedGraph
 from edgewise.plans.ordering import number_rows
-from edgewise.plans.scratch import store
+from edgewise.plans.scratch import Stored, store
 from edgewise.plans.skew import balanced_join
 
-RARE_MATCHES = 3
 ROUNDING_SLACK = 1e-9
 
 
 def lookalike_followers(edges: DataFrame, min_followees: int = 15, min_similarity: float = 0.8) -> DataFrame:
     """All pairs ``user_a < user_b`` whose followees have a Jaccard similarity of at least the minimum.
 
-    This is an exact prefix-filtering join (Bayardo, Ma and Srikant, 2007; Wang, Li and Feng, 2012). With
-    everybody's followees ordered from the least followed up, two similar users must already share
-    ``RARE_MATCHES`` accounts near the front of both lists. Popular accounts sit at the back, so they
-    count towards the similarity without ever pairing up their followers.
+    This is an exact prefix-filtering join (Xiao, Wang, Lin and Yu, 2008). With everybody's followees ordered
+    from the least followed up, two similar users must share an account near the front of both lists. Popular
+    accounts sit at the back, so they count towards the similarity without pairing up their followers.
     """
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must lie in (0, 1]")
@@ -30,20 +28,7 @@ def lookalike_followers(edges: DataFrame, min_followees: int = 15, min_similarit
     follows = graph.attach(graph.edges, "src", busy)
     follows = store(graph.attach(follows, "dst", users.select("user_id", "followers")))
 
-    threshold = min_similarity - ROUNDING_SLACK
-    matches = max(1, min(RARE_MATCHES, int(min_similarity * min_followees)))
-    front = F.col("position") <= F.col("followees") - F.ceil(F.col("followees") * threshold) + matches
-    rare = number_rows(follows, ["src"], ["followers", "dst"], "position").where(front & (F.col("followers") > 1))
-    rare = store(rare.select("dst", "src", "followees")).rows
-    candidates = store(
-        balanced_join(rare.toDF("dst", "user_a", "size_a"), rare.toDF("dst", "user_b", "size_b"), "dst")
-        .where("user_a < user_b")
-        .where(F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * threshold)
-        .groupBy("user_a", "user_b", "size_a", "size_b")
-        .count()
-        .where(F.col("count") >= matches)
-    ).rows
-
+    candidates = store(_candidates(follows, min_similarity - ROUNDING_SLACK)).rows
     pairs = follows.rows.select("src", "dst")
     return (
         balanced_join(candidates, pairs.toDF("user_a", "dst"), "user_a")
@@ -51,12 +36,30 @@ def lookalike_followers(edges: DataFrame, min_followees: int = 15, min_similarit
         .groupBy("user_a", "user_b")
         .agg(
             F.count("*").alias("shared_followees"),
-            F.expr("count(*) / (max(size_a + size_b) - count(*)) AS similarity"),
+            F.expr("count(*) / (max(sizes) - count(*)) AS similarity"),
         )
         .where(F.col("similarity") >= min_similarity)
     )
 
 
+def _candidates(follows: Stored, threshold: float) -> DataFrame:
+    """The pairs that share an account so early that enough of both lists is ``left`` to reach the threshold."""
+    ordered = number_rows(follows, ["src"], ["followers", "dst"], "position").where("followers > 1")
+    entries = ordered.selectExpr("dst", "src", "followees AS size", "followees - position + 1 AS `left`")
+    overlap_per_size = threshold / (1 + threshold)
+    # The shorter list of a pair can afford fewer misses, so less of it counts as its front.
+    longer = store(entries.where(F.col("left") >= threshold * F.col("size"))).rows
+    shorter = longer.where(F.col("left") >= 2 * overlap_per_size * F.col("size"))
+    return (
+        balanced_join(shorter, longer.toDF("dst", "other", "other_size", "other_left"), "dst")
+        .where("size < other_size OR (size = other_size AND src < other)")
+        .withColumn("sizes", F.col("size") + F.col("other_size"))
+        .where(F.least("left", "other_left") >= overlap_per_size * F.col("sizes"))
+        .selectExpr("least(src, other) AS user_a", "greatest(src, other) AS user_b", "sizes")
+        .distinct()
+    )
+
+
 def follow_farms(edges: DataFrame, min_members: int = 3) -> DataFrame:
     """Groups of users chained together as lookalikes: ``user_id``, ``farm_id`` (its lowest id) and ``farm_size``."""
     groups = weak_components(edges_from(lookalike_followers(edges), "user_a", "user_b"))

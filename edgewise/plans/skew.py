@@ -89,7 +89,9 @@ class HotKeys:
     def __or__(self, other: "HotKeys") -> "HotKeys":
         return HotKeys(Counter(self.shards) | Counter(other.shards))
 
-    def _shard_count(self, keys: Keys) -> Column:
+    def shard_count(self, keys: Keys) -> Column:
+        if not self.shards:
+            return F.lit(1)
         tiers = defaultdict(list)
         for key, shards in self.shards.items():
             tiers[shards].append(f"{key}L")
@@ -98,7 +100,7 @@ class HotKeys:
         return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
 
     def contains(self, keys: Keys) -> Column:
-        return self._shard_count(keys) > 1 if self.shards else F.lit(False)
+        return self.shard_count(keys) > 1
 
     def with_shard(self, keys: Keys, shard: str = SHARD) -> list[str]:
         """The columns on which scattered rows meet replicated ones."""
@@ -110,13 +112,13 @@ class HotKeys:
             return rows
         # Arrays are costly to hash, and a floating-point sum may differ in its last digit when retried.
         stable = [name for name, kind in rows.dtypes if not kind.startswith(("array", "double", "float"))]
-        return rows.withColumn(shard, F.pmod(F.hash(*stable), self._shard_count(keys)))
+        return rows.withColumn(shard, F.pmod(F.hash(*stable), self.shard_count(keys)))
 
     def replicate(self, rows: DataFrame, keys: Keys, shard: str = SHARD) -> DataFrame:
         """Give each row every shard of its key."""
         if not self.shards:
             return rows
-        return rows.withColumn(shard, F.explode(F.sequence(F.lit(0), self._shard_count(keys) - 1)))
+        return rows.withColumn(shard, F.explode(F.sequence(F.lit(0), self.shard_count(keys) - 1)))
 
     def join(self, crowded: DataFrame, sparse: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
         """Join a side that is heavy in these keys with one that has few rows per key."""

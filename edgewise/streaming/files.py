@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from edgewise.functions.numbers import total
 from edgewise.operators.edges import degrees, edge_copies
-from edgewise.operators.followers import follower_counts
 from edgewise.operators.parsing import accepted, parse_edge_lines, parse_follower_lines, rejected
 from edgewise.operators.paths import return_paths
 from edgewise.plans.scratch import Stored, store
@@ -19,7 +18,8 @@ class FollowerCounts(StreamJob):
     COUNTS = Table("counts", "user_id string, followers bigint", key=("user_id",))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return follower_counts(accepted(parse_follower_lines(stream)).select("dst"))
+        tokens = accepted(parse_follower_lines(stream))
+        return tokens.groupBy(F.col("dst").alias("user_id")).agg(F.count("*").alias("followers"))
 
     def absorb(self, batch: Stored, draft: Version) -> None:
         draft.write(self.COUNTS, batch.rows)

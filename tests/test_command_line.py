@@ -1,4 +1,4 @@
-"""The file-to-file jobs, run through the command line. The malformed lines are made up for these tests."""
+"""The jobs, run through the command line. The malformed lines are made up for these tests."""
 
 import csv
 
@@ -9,6 +9,7 @@ from edgewise.jobs.capped import count_triangles
 from edgewise.jobs.follower_count import count_followers
 from edgewise.queries import named_queries
 from edgewise.sources.sinks import read_csv
+from edgewise.streaming.files import TriangleCount
 from tests.support import part_files, rows, write_files, written_lines
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -155,3 +156,15 @@ def test_named_queries_can_be_listed_and_run(spark, small_dir, output, capsys):
     assert len(capsys.readouterr().out.splitlines()) == len(named_queries())
     assert main(["query", "follower_preview", small_dir, output]) == 0
     assert spark.read.parquet(output).count() == 20
+
+
+def test_events_can_be_merged_in_separate_runs(odd_dir, output, capsys):
+    command = ["merge", f"{odd_dir}/follow_events.parquet", output]
+    assert main([*command, "--snapshot", f"{odd_dir}/follow_edges.parquet"]) == main(command) == 0
+    first, again = capsys.readouterr().out.splitlines()
+    assert first != again == "0 pair(s) inserted, 0 updated, 0 deleted"
+
+
+def test_a_stream_can_be_caught_up(spark, edges, output):
+    assert main(["stream", "triangle-count", edges, output]) == 0
+    assert rows(TriangleCount(spark, output).result()) == [(7, 9, 3)]

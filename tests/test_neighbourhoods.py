@@ -4,7 +4,7 @@ import pytest
 
 from edgewise.operators import lookalikes, neighbourhoods
 from edgewise.sources.tables import read_edges
-from tests.support import assert_matches_sql, rows, sql_of
+from tests.support import assert_matches_sql, edge_frame, rows, sql_of
 
 ANALYSES = ("follow_recommendations", "two_step_audience", "similar_accounts")
 FANS = 30_000
@@ -47,3 +47,9 @@ def test_popular_accounts_do_not_pair_up_their_followers(spark):
     edges = spark.range(FANS).selectExpr("id AS src", f"explode(concat(sequence(-10L, -1L), {own})) AS dst")
     found = lookalikes.lookalike_followers(edges).selectExpr("user_b - user_a AS apart", "similarity")
     assert rows(found.groupBy("apart", "similarity").count()) == [(1, 1.0, FANS // 2)]
+
+
+def test_lookalikes_exactly_at_the_threshold(spark):
+    followees = {-1: range(20), -2: range(4, 20), -3: range(5, 20), -4: range(100, 118), -5: range(102, 120)}
+    edges = edge_frame(spark, [(user, other) for user, others in followees.items() for other in others])
+    assert rows(lookalikes.lookalike_followers(edges)) == [(-5, -4, 16, 0.8), (-3, -2, 15, 15 / 16), (-2, -1, 16, 0.8)]
