@@ -161,7 +161,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or (local_session if local else build_session)("edgewise")
     try:
         run(spark, **arguments)
-    except (ValueError, FileExistsError, FileNotFoundError, AnalysisException) as error:
+    except (ValueError, RuntimeError, FileExistsError, FileNotFoundError, AnalysisException) as error:
         print(f"edgewise: {error}", file=sys.stderr)
         return 1
     return 0

@@ -9,7 +9,7 @@ import pytest
 from edgewise.operators import cohesion, communities, components, distances
 from edgewise.queries import named_queries
 from tests.brute_force import Graph
-from tests.made_up import chain, random_edges
+from tests.made_up import chain, random_edges, write_tables
 from tests.support import edge_frame, rows, stored_rows, table_frame
 
 
@@ -148,3 +148,16 @@ def test_core_numbers_of_users_who_fall_through_all_their_seats(spark, monkeypat
     monkeypatch.setattr(cohesion, "UNSETTLED_SHARE", 1)
     edges = random_edges(6, 60, 200)
     assert rows(cohesion.core_numbers(edge_frame(spark, edges))) == Graph(edges).core_numbers()
+
+
+def test_featured_accounts_without_any_follow_between_two_users(spark, tmp_path):
+    data_dir = write_tables(tmp_path, {"follow_edges": [(1, 1), (2, None)], "featured_accounts": [(7, "a"), (8, "a")]})
+    expected = {
+        "topic_influence_rank": [("a", 7, 0.5), ("a", 8, 0.5)],
+        "featured_distances": [(7, 0, 7), (8, 0, 8)],
+        "approx_audience_overlap": [(7, 8, 0, 0)],
+        "weak_components": [(1, 1, 1)],
+        "strong_components": [(1, 1, 1)],
+        "modularity_communities": [(1, 1, 1, 1, 0.0)],
+    }
+    assert {name: rows(named_queries()[name](spark, data_dir)) for name in expected} == expected
