@@ -40,6 +40,8 @@ def approx_broker_scores(edges: DataFrame, tolerance: float = 0.03, samples: int
 
 
 class _PathSampler:
+    """The two ways of drawing shortest paths. Each returns ``user_id`` and ``score`` of the users on them."""
+
     def __init__(self, graph: DirectedGraph, routes: Routes, tolerance: float, seed: int):
         self._graph = graph
         self._users = graph.users.rows
@@ -160,15 +162,15 @@ class _PathSampler:
             F.min("depth").alias("nearer"),
             F.product("paths").alias("paths"),
             F.expr("concat(first(trail), last(trail)) AS trail"),
-            F.expr("count_if(fresh AND forward) AS leads"),
-            F.expr("count_if(fresh AND NOT forward) AS trails"),
+            F.expr("count_if(fresh AND forward) AS on_front_ahead"),
+            F.expr("count_if(fresh AND NOT forward) AS on_front_behind"),
         )
         brokers = F.expr("IF(nearer = 0, trail, array_append(trail, user_id)) AS brokers")
         meeting = F.when(F.col("sides") == 2, F.struct("length", self._lot().alias("lot"), brokers))
         status = per_user.join(self._users, "user_id").groupBy("search").agg(
             F.min(meeting)["brokers"].alias("brokers"),
-            F.expr("sum(leads * followees) AS ahead"),
-            F.expr("sum(trails * followers) AS behind"),
+            F.expr("sum(on_front_ahead * followees) AS ahead"),
+            F.expr("sum(on_front_behind * followers) AS behind"),
         )
         return status.withColumn("is_open", F.expr("brokers IS NULL AND ahead > 0 AND behind > 0"))
 
