@@ -33,15 +33,20 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
-    """A path that does not exist yet and lives as long as the enclosing scope or the application."""
+def application_folder(spark: SparkSession) -> str:
+    """This application's own folder inside the shared one."""
     parent = shared_folder(spark)
     owner = (spark.sparkContext.applicationId, parent)
     if owner not in _application_folders:
         root = TemporaryFolder(spark, parent, "edgewise")
         root.remove_at_exit()
         _application_folders[owner] = str(root)
-    folder = TemporaryFolder(spark, _application_folders[owner], purpose)
+    return _application_folders[owner]
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    """A path that does not exist yet and lives as long as the enclosing scope or the application."""
+    folder = TemporaryFolder(spark, application_folder(spark), purpose)
     if (scope := _scope.get()) is not None:
         scope.append(folder)
     return folder
