@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgewise.llm.arrays import GAP, as_lists, as_structs, letters, scramble, sigmoid
+from edgewise.llm.arrays import GAP, as_lists, as_structs, letters, offsets_of, owners_of, scramble, sigmoid
 from edgewise.llm.fitting import descend, sample_texts
 from edgewise.llm.tasks import map_batches, slices, text_function, whole_text
 from edgewise.plans.scratch import Stored, store
@@ -23,6 +23,7 @@ from edgewise.plans.scratch import Stored, store
 STEM_LENGTHS = (4, 5, 6, 7)
 LETTER_WEIGHTS = scramble(np.arange(1, 65, dtype=np.uint64))
 SHORT_TEXT_WORDS = 50
+PASSAGE_WORDS = 2_000
 LEAST_PRECISION = 0.4
 SPARSITY = 0.003
 STEPS = 400
@@ -37,11 +38,21 @@ class ToxicityModel:
     bias: float
 
     def score(self, text: Column | str) -> Column:
-        """From 0 to 1, over the whole text. Null, empty and wordless texts get the lowest score there is."""
+        """From 0 to 1. Null, empty and wordless texts get the lowest score there is.
+
+        A long text is cut into even passages and scores as its worst one, so that length neither hides a toxic
+        part nor piles up faint hints.
+        """
 
         def scores(texts: pa.Array) -> pa.Array:
-            rows, columns, values = _occurrences(texts, self.features)
-            return pa.array(sigmoid(self.bias + np.bincount(rows, values * self.weights[columns], len(texts))))
+            hashes, word_numbers, offsets = _hashed_words(texts)
+            sizes, owners = np.diff(offsets), owners_of(offsets)
+            parts = 1 + sizes // PASSAGE_WORDS
+            firsts = offsets_of(parts)
+            passages = firsts[owners] + (np.arange(len(owners)) - offsets[owners]) * parts[owners] // sizes[owners]
+            rows, columns, values = _occurrences(hashes, word_numbers, passages, self.features)
+            logits = self.bias + np.bincount(rows, values * self.weights[columns], firsts[-1])
+            return pa.array(sigmoid(np.maximum.reduceat(logits, firsts[:-1])))
 
         return text_function(scores, "double", text)
 
@@ -71,8 +82,8 @@ def fit_toxicity(
     try:
         if not prior or not 0 < sample.metrics["toxic"] < sample.count:
             return ToxicityModel(np.empty(0, np.int64), np.empty(0), -np.inf)
-        features = _telling_features(sample, prior, max_features)
-        *weights, bias = _minimize_risk(_examples(sample.rows, features), len(features), prior)
+        features, surprises = _telling_features(sample, prior, max_features)
+        *weights, bias = _minimize_risk(_examples(sample.rows, features), surprises, prior)
     finally:
         sample.release()
     used = np.flatnonzero(weights)
@@ -80,39 +91,39 @@ def fit_toxicity(
 
 
 def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes of all words and word beginnings, the text that each is from, and each text's word count."""
+    """The hashes of all words and word beginnings, the number of the word that each is from, and word offsets."""
     codes, offsets = letters(texts)
     gaps = np.flatnonzero(codes == GAP)
     spans = np.diff(gaps, append=len(codes))
     places = np.arange(len(codes)) - np.repeat(gaps, spans)
     sums = np.cumsum(codes * LETTER_WEIGHTS.take(places % len(LETTER_WEIGHTS)))
     starts, lengths = gaps[spans > 1], spans[spans > 1] - 1
-    owners = np.searchsorted(offsets, starts, "right") - 1
-    hashes, rows = [~(sums[starts + lengths] - sums[starts])], [owners]
+    hashes, numbers = [~(sums[starts + lengths] - sums[starts])], [np.arange(len(starts))]
     for length in STEM_LENGTHS:
         long_enough = np.flatnonzero(lengths >= length)
         hashes.append(sums[starts[long_enough] + length] - sums[starts[long_enough]])
-        rows.append(owners[long_enough])
-    return np.concatenate(hashes).view(np.int64), np.concatenate(rows), np.bincount(owners, minlength=len(texts))
+        numbers.append(long_enough)
+    return np.concatenate(hashes).view(np.int64), np.concatenate(numbers), np.searchsorted(starts, offsets)
 
 
-def _occurrences(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A sparse matrix of texts by ``features``: counts over the root of the length, 1 for one hit in a short text."""
-    hashes, owners, sizes = _hashed_words(texts)
+def _occurrences(
+    hashes: np.ndarray, word_numbers: np.ndarray, row_of_word: np.ndarray, features: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A sparse matrix of rows by ``features``: counts over the root of the length, 1 for one hit in a short text."""
     found = pd.Index(features).get_indexer(hashes)
-    cells, counts = np.unique((owners[found >= 0] << 32) | found[found >= 0], return_counts=True)
+    cells, counts = np.unique((row_of_word[word_numbers[found >= 0]] << 32) | found[found >= 0], return_counts=True)
     rows = cells >> 32
-    return rows, cells & 0xFFFFFFFF, counts / np.sqrt(1 + sizes[rows] / SHORT_TEXT_WORDS)
+    return rows, cells & 0xFFFFFFFF, counts / np.sqrt(1 + np.bincount(row_of_word)[rows] / SHORT_TEXT_WORDS)
 
 
-def _telling_features(sample: Stored, prior: float, size: int) -> np.ndarray:
-    """The features whose excess in confirmed texts is least likely to be chance."""
+def _telling_features(sample: Stored, prior: float, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features whose excess in confirmed texts is least likely to be chance, and its log-likelihood ratios."""
 
     def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for run in slices(batch["text"]):
-            hashes, owners, _ = _hashed_words(batch["text"][run])
+            hashes, word_numbers, offsets = _hashed_words(batch["text"][run])
             numbers, distinct = pd.factorize(hashes)
-            cells = pd.unique((owners << 32) | numbers)
+            cells = pd.unique((owners_of(offsets)[word_numbers] << 32) | numbers)
             toxic = batch["toxic"][run].to_numpy(zero_copy_only=False)[cells >> 32]
             counts = np.bincount(2 * (cells & 0xFFFFFFFF) + toxic, minlength=2 * len(distinct))
             yield pa.record_batch({"feature": distinct, "unlabelled": counts[::2], "toxic": counts[1::2]})
@@ -124,14 +135,16 @@ def _telling_features(sample: Stored, prior: float, size: int) -> np.ndarray:
     expected = F.greatest(F.col("unlabelled") * confirmed / (sample.count - confirmed), prior * seen)
     surprise = seen * F.log(seen / expected) - seen + expected
     telling = counts.where((seen >= min(2, confirmed)) & (prior * seen >= LEAST_PRECISION * expected))
-    return telling.orderBy(surprise.desc(), "feature").limit(size).toArrow()["feature"].to_numpy()
+    best = telling.select("feature", surprise.alias("surprise")).orderBy(F.desc("surprise"), "feature").limit(size)
+    return tuple(column.to_numpy() for column in best.toArrow().columns)
 
 
 def _examples(sample: DataFrame, features: np.ndarray) -> pa.Table:
     """For each text of the sample whether it is confirmed ``toxic``, and its ``columns`` and ``values``."""
 
     def sparse_rows(texts: pa.Array) -> pa.Array:
-        rows, columns, values = _occurrences(texts, features)
+        hashes, word_numbers, word_offsets = _hashed_words(texts)
+        rows, columns, values = _occurrences(hashes, word_numbers, owners_of(word_offsets), features)
         offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
         return as_structs(columns=as_lists(columns.astype(np.int32), offsets), values=as_lists(values, offsets))
 
@@ -140,17 +153,18 @@ def _examples(sample: DataFrame, features: np.ndarray) -> pa.Table:
     return collected.sort_by([("toxic", "ascending"), ("doc_id", "ascending")])
 
 
-def _minimize_risk(examples: pa.Table, width: int, prior: float) -> np.ndarray:
+def _minimize_risk(examples: pa.Table, surprises: np.ndarray, prior: float) -> np.ndarray:
     """The weights, then the bias, that minimize the non-negative risk under the sigmoid loss.
 
-    Weights are not negative, so padding a toxic text with harmless words can dilute it but not excuse it.
+    Weights are not negative, so no word excuses another. The likelier a feature was picked by chance, the
+    harder its weight is pulled towards zero.
     """
-    toxic = examples["toxic"].to_numpy()
+    toxic, width = examples["toxic"].to_numpy(), len(surprises)
     rows = pc.list_parent_indices(examples["columns"]).to_numpy()
     columns, values = (pc.list_flatten(examples[name]).to_numpy() for name in ("columns", "values"))
     as_toxic = prior * toxic / toxic.sum()
     as_clean = ~toxic / (~toxic).sum() - as_toxic
-    penalty = SPARSITY * prior / np.sqrt(toxic.sum())
+    penalty = SPARSITY * prior / np.sqrt(toxic.sum()) * surprises.max(initial=1) / np.maximum(surprises, 0.1)
 
     def gradient(point: np.ndarray) -> np.ndarray:
         scores = sigmoid(point[-1] + np.bincount(rows, values * point[columns], len(toxic)))
