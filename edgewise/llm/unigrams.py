@@ -51,7 +51,8 @@ def unigram_scores(
         )
 
     looked_up = text_function(look_up, "common bigint, logs double, others array<string>", "text", size=SLICE_BYTES)
-    carried = F.struct(F.lit(0).alias("text"), *(docs[at] for at, name in enumerate(docs.columns) if name != "text"))
+    others = ("`{}`".format(name.replace("`", "``")) for name in docs.columns if name != "text")
+    carried = F.struct(F.lit(0).alias("text"), *others)
     rows = docs.select(carried.alias("row"), looked_up.alias("words")).select("row", "words.*")
     rows = store(rows.withColumn("number", F.monotonically_increasing_id())).rows
     rare = rows.select("number", F.explode("others").alias("word")).join(vocabulary.rows.where(~is_common), "word")
