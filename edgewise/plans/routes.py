@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from edgewise.plans.skew import SHARD, HotKeys, partitions_for, shuffle_partitions
+from edgewise.plans.strategies import build_side
+
+VALUE_BYTES = 16
 
 
 class Routes:
@@ -19,6 +22,7 @@ class Routes:
 
     def __init__(self, edges: DataFrame, count: int, hot: HotKeys, channels: Sequence[str] = ()):
         self._hot = hot
+        self._count = count
         self._key = [*hot.with_shard("src"), *channels]
         self._partitions = partitions_for(edges, count)
         self._edges = hot.scatter(edges, "src").repartition(self._partitions, *self._key)
@@ -30,13 +34,15 @@ class Routes:
     def __exit__(self, *error) -> None:
         self._edges.unpersist()
 
-    def send(self, state: DataFrame) -> DataFrame:
+    def send(self, state: DataFrame, count: int | None = None) -> DataFrame:
         """Copy each row of ``state`` along the edges that leave its ``user_id``.
 
-        In the result ``user_id`` is the receiver and ``src`` the sender; edge columns come along.
+        In the result ``user_id`` is the receiver and ``src`` the sender; edge columns come along. A state
+        that may have more rows than there are edges must give their ``count``, as that decides the kind of join.
         """
         outgoing = self._hot.replicate(state.withColumnRenamed("user_id", "src"), "src")
         if self._partitions != shuffle_partitions(state):
             outgoing = outgoing.repartition(self._partitions, *self._key)
-        delivered = self._edges.join(outgoing.hint("shuffle_hash"), self._key)
+        size = (count or self._count) * len(outgoing.columns) * VALUE_BYTES
+        delivered = self._edges.join(build_side(outgoing, "shuffle_hash", size, self._partitions), self._key)
         return delivered.drop(SHARD).withColumnRenamed("dst", "user_id")

@@ -7,9 +7,10 @@ a folder of its own, which is removed when the application ends.
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,18 +20,20 @@ from edgewise.sources.paths import TemporaryFolder
 
 _application_folders: dict[tuple[str, str], str] = {}
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
+_job_folder: ContextVar[str | None] = ContextVar("job_scratch_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
+    if folder := _checkpoint_folder(spark):
         return folder
-    if not context.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="edgewise-"))
-    return context.getCheckpointDir()
+    return f"file://{Path(tempfile.gettempdir()).resolve()}"
+
+
+def _checkpoint_folder(spark: SparkSession) -> str | None:
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
 
 
 def application_folder(spark: SparkSession) -> str:
@@ -46,7 +49,7 @@ def application_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
     """A path that does not exist yet and lives as long as the enclosing scope or the application."""
-    folder = TemporaryFolder(spark, application_folder(spark), purpose)
+    folder = TemporaryFolder(spark, _job_folder.get() or application_folder(spark), purpose)
     if (scope := _scope.get()) is not None:
         scope.append(folder)
     return folder
@@ -65,6 +68,18 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+@contextmanager
+def job_scope(spark: SparkSession, output_folder: str) -> Iterator[None]:
+    """A scratch scope that needs no setting: without a checkpoint folder, it works beside the job's shared output."""
+    with ExitStack() as cleanup:
+        if not _checkpoint_folder(spark):
+            folder = TemporaryFolder.beside(spark, output_folder, "scratch")
+            cleanup.callback(folder.remove)
+            cleanup.callback(_job_folder.reset, _job_folder.set(str(folder)))
+        with scratch_scope():
+            yield
+
+
 @dataclass(frozen=True)
 class Stored:
     """A scratch table, with the figures that were measured while it was written."""
@@ -79,6 +94,10 @@ class Stored:
         rows = spark.read.schema(self.rows.schema).parquet(str(self.folder))
         return Stored(rows, self.count, self.metrics, self.folder)
 
+    def viewed(self, *expressions: str) -> "Stored":
+        """The same rows with other columns."""
+        return Stored(self.rows.selectExpr(*expressions), self.count, self.metrics, self.folder)
+
     def release(self) -> None:
         self.folder.remove()
 

@@ -166,4 +166,7 @@ def balanced_join(left: DataFrame, right: DataFrame, on: Keys, sizes: DataFrame
     left = in_right.replicate(in_left.scatter(left, keys, "_left_shard"), keys, "_right_shard")
     right = in_left.replicate(in_right.scatter(right, keys, "_right_shard"), keys, "_left_shard")
     cell = in_right.with_shard(in_left.with_shard(keys, "_left_shard"), "_right_shard")
+    if heavy:
+        # Spark sizes tasks by input, so without a fixed count it would broadcast or coalesce the shards together.
+        left, right = (side.repartition(shuffle_partitions(side), *cell) for side in (left, right))
     return left.join(right, cell).drop("_left_shard", "_right_shard")

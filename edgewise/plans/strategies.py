@@ -13,11 +13,12 @@ AUTOMATIC_REPLICATION_LIMIT = 32 * 1024 * 1024
 log = logging.getLogger(__name__)
 
 
-def build_side(rows: DataFrame, strategy: str, size_bytes: int) -> DataFrame:
+def build_side(rows: DataFrame, strategy: str, size_bytes: int, partitions: int | None = None) -> DataFrame:
     """Mark ``rows``, which take about ``size_bytes`` in memory, as the build side of a join.
 
     ``broadcast`` replicates them to every executor up to a configurable limit, and ``auto`` up to a
-    much smaller one. Beyond the limit both use a sort-merge join, which spills and so fits any size.
+    much smaller one. ``shuffle_hash`` holds one of ``partitions`` in memory at a time, up to the same limit.
+    Beyond the limit all use a sort-merge join, which spills and so fits any size.
     """
     if strategy not in STRATEGIES:
         raise ValueError(f"unknown join strategy {strategy!r}; choose from {', '.join(STRATEGIES)}")
@@ -27,7 +28,11 @@ def build_side(rows: DataFrame, strategy: str, size_bytes: int) -> DataFrame:
         if size_bytes <= limit:
             return rows.hint("broadcast")
         log.warning("%d bytes exceed the replication limit of %d; shuffling instead", size_bytes, limit)
+    if strategy == "shuffle_hash":
+        if size_bytes <= limit * (partitions or int(settings.get("spark.sql.shuffle.partitions"))):
+            return rows.hint("shuffle_hash")
+        log.warning("%d bytes exceed the limit of %d for each partition; sorting instead", size_bytes, limit)
     automatic = strategy == "auto" and not settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
     if automatic and size_bytes <= min(limit, AUTOMATIC_REPLICATION_LIMIT):
         return rows.hint("broadcast")
-    return rows.hint("shuffle_hash" if strategy == "shuffle_hash" else "merge")
+    return rows.hint("merge")

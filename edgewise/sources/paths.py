@@ -72,6 +72,12 @@ class TemporaryFolder(StoragePath):
     def __init__(self, spark: SparkSession, parent: str, purpose: str):
         super().__init__(spark, f"{parent}/{purpose}-{uuid4().hex}")
 
+    @classmethod
+    def beside(cls, spark: SparkSession, location: str, purpose: str) -> "TemporaryFolder":
+        """A hidden sibling of ``location``, on the same file system."""
+        parent, _, name = str(StoragePath(spark, location)).rpartition("/")
+        return cls(spark, parent, f".{name}.{purpose}")
+
     def remove(self) -> None:
         self._files.delete(self._path, True)
 

@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import Observation
 
 from edgewise.plans.skew import SHARD_ROWS_SETTING
 from edgewise.session import build_session
@@ -44,6 +45,19 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def scratch_sizes(monkeypatch) -> list[int]:
+    """The row counts of the scratch tables that the test writes, in order."""
+    sizes, original = [], Observation.get.fget
+
+    def recording(observation: Observation) -> dict:
+        sizes.append(original(observation).get("_count", 0))
+        return original(observation)
+
+    monkeypatch.setattr(Observation, "get", property(recording))
+    return sizes
+
+
 @pytest.fixture
 def as_if_large(configure):
     """Make small inputs take the paths of large ones: heavy keys are split and nothing is broadcast."""
@@ -51,14 +65,20 @@ def as_if_large(configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
 
 
+def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -8,11 +8,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from edgewise.operators.paths import two_paths
+from edgewise.plans import frontier
 from edgewise.plans.expansion import repeat_rows
 from edgewise.plans.ordering import number_rows, top_per_group, with_previous
 from edgewise.plans.routes import Routes
 from edgewise.plans.scratch import scratch_scope, shared_folder, store
-from edgewise.plans.skew import HotKeys, balanced_join, lookup
+from edgewise.plans.skew import DEFAULT_SHARD_ROWS, SHARD_ROWS_SETTING, HotKeys, balanced_join, lookup
+from edgewise.plans.strategies import REPLICATION_LIMIT_SETTING, build_side
 from tests.support import physical_plan, rows
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -64,6 +67,28 @@ def test_a_salted_join_spreads_the_heavy_key(spark, skewed):
     assert largest_task_share(lookup(skewed, keys, "key")) < 0.25
 
 
+def test_a_hash_table_is_built_only_at_a_checked_size(spark, configure):
+    configure(REPLICATION_LIMIT_SETTING, 100)
+    for size, join in ((800, "ShuffledHashJoin"), (801, "SortMergeJoin")):
+        assert join in physical_plan(spark.range(9).join(build_side(spark.range(9), "shuffle_hash", size), "id"))
+
+
+def test_a_hub_stays_split_with_broadcasts_and_coalescing_on(spark, configure):
+    configure(SHARD_ROWS_SETTING, DEFAULT_SHARD_ROWS)
+    configure("spark.sql.autoBroadcastJoinThreshold", "10m")
+    star = spark.range(1, 2001).selectExpr("stack(2, id, 0L, 0L, -id) AS (src, dst)")
+    assert largest_task_share(two_paths(star)) < 0.25
+
+
+def test_a_ledger_keeps_all_rows_in_few_parts(spark, monkeypatch):
+    monkeypatch.setattr(frontier, "MAX_PARTS", 3)
+    ledger = frontier.Ledger(bulk := store(spark.range(100)))
+    for number in range(100, 105):
+        ledger.append(store(spark.range(number, number + 1)))
+    assert len(ledger.parts) <= 3 and ledger.parts[0] is bulk
+    assert rows(frontier.matching(ledger.rows, store(spark.range(99, 200, 2)), ["id"])) == [(99,), (101,), (103,)]
+
+
 def test_keys_that_would_hash_differently_are_refused(spark, skewed):
     with pytest.raises(TypeError, match="hash alike"):
         lookup(skewed, spark.range(3).selectExpr("int(id) AS key"), "key")
