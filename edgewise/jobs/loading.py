@@ -24,16 +24,19 @@ class EdgeTable:
 
         A load that stops keeps what it has committed, and the next one goes on from there.
         """
-        loaded = {row.entry for row in self._tables.read(FILES).collect()}
-        waiting = [name for name in StoragePath(self._spark, input_folder).names(required=True) if name not in loaded]
-        for start in range(0, len(waiting), files_per_commit):
-            entries = waiting[start : start + files_per_commit]
-            parsed = parse_edge_lines(read_lines(self._spark, input_folder, entries))
-            names = F.explode(F.split(F.lit("/".join(entries)), "/"))
+        listed, taken = StoragePath(self._spark, input_folder).names(required=True), []
+        for start in range(0, len(listed), files_per_commit):
+            entries = listed[start : start + files_per_commit]
+            names = self._spark.range(1).select(F.explode(F.split(F.lit("/".join(entries)), "/")).alias("entry"))
             with self._tables.commit() as draft:
-                draft.write(RECORDS, parsed.withColumn("line", F.expr("IF(reason IS NULL, NULL, line)")))
-                draft.write(FILES, self._spark.range(1).select(names.alias("entry")))
-        return waiting
+                known = draft.read(FILES).join(F.broadcast(names), "entry", "semi")
+                waiting = sorted(set(entries) - {row.entry for row in known.collect()})
+                if waiting:
+                    parsed = parse_edge_lines(read_lines(self._spark, input_folder, waiting))
+                    draft.write(RECORDS, parsed.withColumn("line", F.expr("IF(reason IS NULL, NULL, line)")))
+                    draft.write(FILES, names.join(known, "entry", "anti"))
+            taken += waiting
+        return taken
 
     def edges(self) -> DataFrame:
         """``file_name``, ``src`` and ``dst`` of every valid line."""

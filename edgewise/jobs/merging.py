@@ -42,18 +42,18 @@ class CurrentEdges:
             return
         with self.tables.commit() as draft:
             pairs = complete_edges(edges).distinct().selectExpr("*", "true AS present", "true AS in_snapshot")
-            self._on_snapshot(draft.write(PAIRS, pairs), draft)
+            self._on_snapshot(draft.write(PAIRS, pairs, bulk=True), draft)
 
     def merge(self, events: DataFrame) -> MergeReport:
         """Apply one batch of events atomically. A batch that brings nothing new leaves no new version."""
         with scratch_scope(), self.tables.commit() as draft:
             if not draft.number:
                 raise RuntimeError("load the snapshot before merging events")
-            incoming = store(latest_changes(delivered_changes(events))).rows
-            stored = draft.find(PAIRS, incoming.select(*PAIR))
+            incoming = store(latest_changes(delivered_changes(events)))
+            stored = draft.find(PAIRS, incoming, PAIR)
             stored = stored.toDF(*PAIR, "was_present", "in_snapshot", "decided_at", "decided_by")
             winners = (
-                incoming.withColumnRenamed("is_follow", "present")
+                incoming.rows.withColumnRenamed("is_follow", "present")
                 .join(stored, PAIR, "left")
                 .where("decided_at IS NULL OR (event_time, event_id) > (decided_at, decided_by)")
                 .fillna(False, ["was_present", "in_snapshot"])
@@ -88,7 +88,7 @@ class CurrentFollowerCounts(CurrentEdges):
         return self.tables.read(COUNTS).where("followers > 0 OR lost > 0")
 
     def _on_snapshot(self, pairs: DataFrame, draft: Version) -> None:
-        draft.write(COUNTS, follower_counts(pairs).selectExpr("*", "0L AS gained", "0L AS lost"))
+        draft.write(COUNTS, follower_counts(pairs).selectExpr("*", "0L AS gained", "0L AS lost"), bulk=True)
 
     def _on_changes(self, applied: DataFrame, draft: Version) -> None:
         steps = applied.where("present <> was_present").withColumn("step", F.expr("IF(present, 1, -1)"))

@@ -1,7 +1,5 @@
 """Backfills of the streaming jobs: each replays an archive over several batches and returns the final table."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 
 from edgewise.plans.scratch import scratch_folder
@@ -12,9 +10,6 @@ from edgewise.sources.tables import read_edges, read_events, read_table
 from edgewise.streaming import events, files
 from edgewise.streaming.job import StreamJob
 
-# A replay delivers strictly by time of receipt, so a job need not remember the events of earlier batches.
-REPLAY_DISORDER = timedelta(0)
-
 
 def _backfill_files(job_class: type[StreamJob], spark: SparkSession, data_dir: str, archive: str) -> DataFrame:
     job = job_class(spark, str(scratch_folder(spark, "stream")))
@@ -24,15 +19,13 @@ def _backfill_files(job_class: type[StreamJob], spark: SparkSession, data_dir: s
 
 
 def _event_job(job_class: type[events.EventJob], spark: SparkSession) -> events.EventJob:
-    return job_class(spark, str(scratch_folder(spark, "stream")), REPLAY_DISORDER)
+    return job_class(spark, str(scratch_folder(spark, "stream")))
 
 
 def _backfill_events(job: events.EventJob, data_dir: str) -> DataFrame:
     """The job stops after each delivery and resumes from its checkpoint, as a scheduled run would."""
-    archive = read_events(job.spark, data_dir)
-    partitions = partitions_for(archive, archive.count())
-    for stream in replay_events(archive):
-        job.catch_up(stream, partitions)
+    for stream in replay_events(read_events(job.spark, data_dir)):
+        job.catch_up(stream)
     return job.result()
 
 
@@ -64,7 +57,7 @@ FROM walks HAVING count(*) > 0"""
 
 def stream_triangle_closures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each arriving follow that closes directed triangles with the snapshot."""
-    job = events.TriangleClosures(spark, str(scratch_folder(spark, "stream")), REPLAY_DISORDER)
+    job = events.TriangleClosures(spark, str(scratch_folder(spark, "stream")))
     job.load_snapshot(read_edges(spark, data_dir))
     return _backfill_events(job, data_dir)
 

@@ -3,12 +3,13 @@
 A batch writes new part folders and then publishes one small manifest that lists the live parts of
 every table. Until the manifest appears, readers see the previous version, so a batch that stops
 halfway has no effect and can simply run again. Nothing is rewritten in place, and a batch writes only
-the rows it changes. One writer at a time is assumed.
+the rows it changes. Parts are sorted by key, so that a small batch reads only a few pages of them. One
+writer at a time is assumed.
 """
 
 import json
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import dataclass
@@ -18,19 +19,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from edgewise.plans.scratch import store
+from edgewise.plans.frontier import matching, parts_to_merge
+from edgewise.plans.scratch import Stored, store
 from edgewise.sources.paths import StoragePath
 
 MAX_PARTS = 16
+PAGE_ROWS = 2_000
 
 
 @dataclass(frozen=True)
 class Table:
-    """Without a ``key``, written rows are appended; with one, each replaces the row of its key."""
+    """Without a ``key``, written rows are appended; with one, each replaces the row of its key.
+
+    Rows are laid out by the columns in ``order``, or else by the key.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
+    order: tuple[str, ...] = ()
 
 
 class VersionedTables:
@@ -97,47 +104,57 @@ class Version:
         unchanged = self._scan(table, parts[:1]).join(changes, list(table.key), "anti")
         return changes.unionByName(unchanged).drop("_version")
 
-    def find(self, table: Table, wanted: DataFrame, within: Column | None = None) -> DataFrame:
-        """The current rows of a keyed table that match ``wanted``, which holds some or all key columns.
+    def find(self, table: Table, wanted: Stored, on: Sequence[str], within: Column | None = None) -> DataFrame:
+        """The current rows that match ``wanted`` in the columns ``on``, which lead the table's key or order.
 
         ``within`` lets the scan skip files. If it holds for a row, it must hold for all later rows of that key.
         """
         rows = self._scan(table, self.parts.get(table.name, []))
         if within is not None:
             rows = rows.where(within)
-        return _newest(rows.join(wanted, wanted.columns, "semi"), table).drop("_version")
+        rows = matching(rows, wanted, on)
+        return (_newest(rows, table) if table.key else rows).drop("_version")
+
+    def write(self, table: Table, rows: DataFrame, bulk: bool = False) -> DataFrame:
+        """Append or upsert ``rows``, once per table and batch, and return them as written.
 
-    def write(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Append or upsert ``rows``, once per table and batch, and return them as written."""
+        Each file is sorted. A ``bulk`` load, like a merged part, is worth a shuffle to sort across files too.
+        """
         parts = self.parts.setdefault(table.name, [])
         if len(parts) >= MAX_PARTS:
             self._merge_small_parts(table)
         typed = rows.to(StructType.fromDDL(table.schema))
-        parts.append(self._save(table, typed.withColumn("_version", F.lit(self.number + 1).cast("long"))))
+        parts.append(self._save(table, typed.withColumn("_version", F.lit(self.number + 1).cast("long")), bulk))
         return self._scan(table, parts[-1:]).drop("_version")
 
+    def overwrite(self, table: Table, rows: DataFrame) -> None:
+        """Make ``rows``, which may have been read from the table, its only content."""
+        self.parts[table.name] = []
+        self.write(table, rows, bulk=True)
+
     def add(self, table: Table, amounts: DataFrame, within: Column | None = None) -> DataFrame:
         """Add ``amounts`` to a keyed table of counters, and return the rows that were written."""
         sums = [F.sum(name).alias(name) for name in amounts.columns if name not in table.key]
         added = store(amounts.groupBy(*table.key).agg(*sums))
-        before = self.find(table, added.rows.select(*table.key), within)
+        before = self.find(table, added, table.key, within)
         written = self.write(table, before.unionByName(added.rows).groupBy(*table.key).agg(*sums))
         added.release()
         return written
 
     def _merge_small_parts(self, table: Table) -> None:
-        """Merge the newest parts, stopping at one larger than them all, so that a row is rarely rewritten."""
         parts = self.parts[table.name]
-        sizes = [StoragePath(self.spark, f"{self.folder}/parts/{part}").size() for part in parts]
-        first = len(parts) - 2
-        while first > 0 and sizes[first - 1] <= sum(sizes[first:]):
-            first -= 1
-        rows = self._scan(table, parts[first:])
-        parts[first:] = [self._save(table, _newest(rows, table) if table.key else rows)]
-
-    def _save(self, table: Table, rows: DataFrame) -> str:
+        small = parts_to_merge([StoragePath(self.spark, f"{self.folder}/parts/{part}").size() for part in parts])
+        rows = self._scan(table, parts[small])
+        parts[small] = [self._save(table, _newest(rows, table) if table.key else rows, bulk=True)]
+
+    def _save(self, table: Table, rows: DataFrame, bulk: bool) -> str:
+        options = {}
+        if order := table.order or table.key:
+            rows = rows.orderBy(*order) if bulk else rows.sortWithinPartitions(*order)
+            # A lookup reads a page per key, and would have to read a dictionary whole.
+            options = {"parquet.page.row.count.limit": PAGE_ROWS, "parquet.enable.dictionary": False}
         part = f"{table.name}-{uuid4().hex}"
-        rows.write.parquet(f"{self.folder}/parts/{part}")
+        rows.write.options(**options).parquet(f"{self.folder}/parts/{part}")
         return part
 
     def _scan(self, table: Table, parts: list[str]) -> DataFrame:

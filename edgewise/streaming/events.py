@@ -1,16 +1,16 @@
 """Streaming jobs over the feed of follow events; see ``edgewise.sources.tables.stream_events``.
 
-No job drops an event for an old ``event_time``. What a late event may still need is therefore kept in
-Parquet tables rather than in the state store, and a batch reads only the time range that it touches.
+No job drops an event for being late or out of order. What a late event may still need is therefore kept in
+Parquet tables rather than in the state store, and a batch reads only the keys or time range that it touches.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgewise.functions.times import DAY, HOUR, elapsed, micros, period_number, period_start
-from edgewise.operators.edges import degrees, simple_edges
+from edgewise.operators.edges import simple_edges, users
 from edgewise.operators.history import PAIR, delivered_changes, follow_backs, latest_changes
 from edgewise.operators.paths import return_paths
 from edgewise.plans.ordering import top_per_group
@@ -18,38 +18,43 @@ from edgewise.plans.scratch import Stored, store
 from edgewise.plans.skew import HotKeys, lookup
 from edgewise.sources.tables import EVENTS_SCHEMA
 from edgewise.sources.versioned import Table, Version
-from edgewise.streaming.job import StreamJob, first_sightings
+from edgewise.streaming.adjacency import DEGREES, add_pairs, pairs_around
+from edgewise.streaming.job import StreamJob
 
 FOLLOWS_ANOTHER = "is_follow AND src <> dst"
 FOLLOWS = Table("follows", "event_id bigint, src bigint, dst bigint, event_time timestamp, hour bigint")
 
 
 class EventJob(StreamJob):
-    """A job on each complete follow or unfollow, once.
+    """A job on each complete follow or unfollow, once, in whatever order and however often they are delivered.
 
-    Events are remembered in order to recognise redelivered copies. ``disorder`` says how far the feed can be
-    out of order of receipt; an event is then forgotten after that long, since anything received earlier can
-    only be a copy. Without it, the feed may come in any order and all events are remembered.
+    The ids that a job has absorbed are stored with its results, in the same commit. Copies of an event share
+    their time of receipt, so a batch checks only the ids that were received during its own span.
     """
 
+    SEEN = Table("seen", "event_id bigint, receipt_hour bigint", order=("event_id",))
     relevant = "true"
 
-    def __init__(self, spark: SparkSession, folder: str, disorder: timedelta | None = None):
-        super().__init__(spark, folder)
-        self._disorder = disorder
-
     def transform(self, stream: DataFrame) -> DataFrame:
-        """The relevant changes, with the ``hour`` since the epoch by which tables skip files."""
-        changed = delivered_changes(stream).where(self.relevant)
-        if self._disorder is not None:
-            # A watermark starts at the epoch, so an unset receipt time would count as late from the outset.
-            receipt = F.greatest("received_at", F.timestamp_seconds(F.lit(1)))
-            delay = f"{self._disorder // timedelta(seconds=1) + 1} seconds"
-            changed = changed.withColumn("receipt", receipt).withWatermark("receipt", delay)
-        return first_sightings(changed).drop("receipt").withColumn("hour", period_number("event_time", HOUR))
+        """The relevant changes, with the hours since the epoch by which tables skip files."""
+        hours = {"hour": period_number("event_time", HOUR), "receipt_hour": period_number("received_at", HOUR)}
+        return delivered_changes(stream).where(self.relevant).withColumns(hours)
+
+    def unseen(self, batch: Stored, draft: Version) -> Stored:
+        span = F.col("receipt_hour").between(batch.metrics["first_receipt"], batch.metrics["last_receipt"])
+        copies = draft.find(self.SEEN, batch, ["event_id"], span)
+        new = store(batch.rows.distinct().join(copies, "event_id", "anti"), **self.batch_metrics())
+        if new.count:
+            draft.write(self.SEEN, new.rows)
+        return new
 
     def batch_metrics(self) -> dict[str, Column]:
-        return {"first_hour": F.min("hour"), "last_hour": F.max("hour")}
+        return {
+            "first_hour": F.min("hour"),
+            "last_hour": F.max("hour"),
+            "first_receipt": F.min("receipt_hour"),
+            "last_receipt": F.max("receipt_hour"),
+        }
 
 
 def _hours_around(batch: Stored, reach: timedelta) -> Column:
@@ -67,7 +72,7 @@ class FollowState(EventJob):
     )
 
     def absorb(self, batch: Stored, draft: Version) -> None:
-        before = draft.find(self.STATUS, batch.rows.select(*PAIR).distinct())
+        before = draft.find(self.STATUS, batch, PAIR)
         arrived = batch.rows.withColumn("changes", F.lit(1)).select(*before.columns)
         draft.write(self.STATUS, latest_changes(before.union(arrived), F.sum("changes").alias("changes")))
 
@@ -112,16 +117,16 @@ class TrendingAccounts(EventJob):
     RANKING = Table("ranking", "hour bigint, place int, user_id bigint, new_followers bigint", key=("hour", "place"))
     window_hours = 6
     places = 10
+    relevant = FOLLOWS_ANOTHER
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        """Distinct followers are counted, so redelivered copies do no harm and need no state."""
-        made = delivered_changes(stream).where(FOLLOWS_ANOTHER)
-        return made.select(*PAIR, period_number("event_time", HOUR).alias("hour"))
+    def unseen(self, batch: Stored, draft: Version) -> Stored:
+        """Distinct followers are counted, so redelivered copies do no harm and need not be recognised."""
+        return batch
 
     def absorb(self, batch: Stored, draft: Version) -> None:
         nearby = _hours_around(batch, self.window_hours * HOUR)
         earlier = draft.read(self.PAIR_HOURS).where(nearby)
-        made = draft.write(self.PAIR_HOURS, batch.rows.distinct())
+        made = draft.write(self.PAIR_HOURS, batch.rows.select(*PAIR, "hour").distinct())
         windows = F.explode(F.sequence(F.col("hour") - (self.window_hours - 1), "hour"))
         first_in_window = (
             made.withColumn("is_new", F.lit(True))
@@ -133,7 +138,7 @@ class TrendingAccounts(EventJob):
             .selectExpr("hour", "dst AS user_id", "1 AS new_followers")
         )
         risen = draft.add(self.COUNTS, first_in_window, nearby)
-        ranked = draft.find(self.RANKING, risen.select("hour").distinct(), nearby).drop("place")
+        ranked = draft.find(self.RANKING, store(risen.select("hour").distinct()), ["hour"], nearby).drop("place")
         rivals = ranked.unionByName(risen).groupBy("hour", "user_id").agg(F.max("new_followers").alias("new_followers"))
         draft.write(self.RANKING, top_per_group(rivals, ["hour"], [F.desc("new_followers"), "user_id"], self.places))
 
@@ -197,7 +202,7 @@ class FollowSprees(EventJob):
         )
         # A session's last hour never falls, so a lower bound on it cannot hide a session's newest version.
         recent = F.col("hour") >= batch.metrics["first_hour"] + -self.longest_pause // HOUR
-        stored = draft.find(self.SESSIONS, bursts.select("user_id").distinct(), recent).where("follow_count > 0")
+        stored = draft.find(self.SESSIONS, batch.viewed("src AS user_id"), ["user_id"], recent).where("follow_count > 0")
         columns = ["user_id", "started_at", "ended_at", "follow_count"]
         pieces = bursts.selectExpr(*columns, "true AS is_new").union(stored.selectExpr(*columns, "false"))
         in_order = Window.partitionBy("user_id").orderBy("started_at", "is_new")
@@ -243,8 +248,6 @@ class FollowBacks(EventJob):
 class TriangleClosures(EventJob):
     """The follows that close directed triangles with two edges of a fixed snapshot."""
 
-    EDGES = Table("edges", "src bigint, dst bigint")
-    DEGREES = Table("degrees", "user_id bigint, followers bigint, followees bigint")
     CLOSURES = Table("closures", "event_id bigint, src bigint, dst bigint, triangles bigint")
     relevant = FOLLOWS_ANOTHER
 
@@ -252,7 +255,7 @@ class TriangleClosures(EventJob):
         """Store the snapshot and its degrees, unless they are stored already."""
         if not self.tables.latest().number:
             with self.tables.commit() as draft:
-                draft.write(self.DEGREES, degrees(draft.write(self.EDGES, simple_edges(edges))))
+                add_pairs(draft, simple_edges(edges), bulk=True)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         if not self.tables.latest().number:
@@ -261,7 +264,8 @@ class TriangleClosures(EventJob):
 
     def absorb(self, batch: Stored, draft: Version) -> None:
         probes = store(batch.rows.select(*PAIR).distinct())
-        ways_back = return_paths(probes, draft.read(self.EDGES), draft.read(self.DEGREES))
+        degrees = draft.find(DEGREES, store(users(probes.rows)), ["user_id"])
+        ways_back = return_paths(probes, pairs_around(draft, probes).select(*PAIR), store(degrees).rows)
         draft.write(self.CLOSURES, lookup(batch, ways_back.groupBy(*PAIR).agg(F.count("*").alias("triangles")), PAIR))
 
     def result(self) -> DataFrame:

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewise.functions.numbers import total
-from edgewise.operators.edges import degrees, edge_copies
+from edgewise.operators.edges import edge_copies
 from edgewise.operators.parsing import accepted, parse_edge_lines, parse_follower_lines, rejected
 from edgewise.operators.paths import return_paths
 from edgewise.plans.scratch import Stored, store
 from edgewise.sources.versioned import Table, Version
-from edgewise.streaming.job import StreamJob, first_sightings
+from edgewise.streaming.adjacency import add_pairs, pairs_around
+from edgewise.streaming.job import StreamJob
 
 
 class FollowerCounts(StreamJob):
@@ -31,16 +32,17 @@ class FollowerCounts(StreamJob):
 class EdgeIngest(StreamJob):
     """Appends each pair the first time it is seen, and quarantines invalid lines."""
 
-    EDGES = Table("edges", "src bigint, dst bigint")
+    EDGES = Table("edges", "src bigint, dst bigint", order=("src", "dst"))
     QUARANTINE = Table("quarantine", "file_name string, line string, reason string")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         parsed = parse_edge_lines(stream)
-        new = first_sightings(accepted(parsed).select("src", "dst"))
-        return new.unionByName(rejected(parsed), allowMissingColumns=True)
+        return parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
 
     def absorb(self, batch: Stored, draft: Version) -> None:
-        draft.write(self.EDGES, accepted(batch.rows))
+        pair = list(self.EDGES.order)
+        arrived = accepted(batch.rows).select(*pair).distinct()
+        draft.write(self.EDGES, arrived.join(draft.find(self.EDGES, batch, pair), pair, "anti"))
         draft.write(self.QUARANTINE, rejected(batch.rows))
 
     def result(self) -> DataFrame:
@@ -57,8 +59,6 @@ class TriangleCount(StreamJob):
     trace((O + N)^3) - trace(O^3) = 3 trace(NOO) + 3 trace(NNO) + trace(NNN), and each term starts with N.
     """
 
-    PAIRS = Table("pairs", "src bigint, dst bigint, copies bigint")
-    DEGREES = Table("degrees", "user_id bigint, followers bigint, followees bigint", key=("user_id",))
     TOTALS = Table("totals", "edges bigint, closed_walks bigint")
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -66,10 +66,8 @@ class TriangleCount(StreamJob):
 
     def absorb(self, batch: Stored, draft: Version) -> None:
         new = store(edge_copies(batch.rows))
-        old = draft.read(self.PAIRS).selectExpr("src", "dst", "copies AS old", "0L AS new")
-        draft.write(self.PAIRS, new.rows)
-        draft.add(self.DEGREES, degrees(new.rows))
-        users = store(draft.read(self.DEGREES)).rows
+        old = pairs_around(draft, new).selectExpr("src", "dst", "copies AS old", "0L AS new")
+        users = add_pairs(draft, new.rows)
         walks = return_paths(new, old.union(new.rows.selectExpr("src", "dst", "0L", "copies")), users)
         added = F.expr("copies * (3 * (second_old + second_new) * third_old + second_new * third_new)")
         before = self._latest(draft.read(self.TOTALS)).first()

@@ -5,7 +5,6 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from edgewise.plans.scratch import Stored, scratch_scope, store
@@ -36,7 +35,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
-        """The part of the work that runs in the stream itself, with Spark's state store; it emits changed rows."""
+        """The part of the work that runs in the stream itself; an aggregation there emits its changed rows."""
 
     @abstractmethod
     def absorb(self, batch: Stored, draft: Version) -> None:
@@ -46,6 +45,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The result as of the last committed micro-batch."""
 
+    def unseen(self, batch: Stored, draft: Version) -> Stored:
+        """The part of a micro-batch that is to be absorbed, for a feed that repeats itself."""
+        return batch
+
     def batch_metrics(self) -> dict[str, Column]:
         """Aggregates of a micro-batch that ``absorb`` wants to know."""
         return {}
@@ -75,18 +78,8 @@ class StreamJob(ABC):
             with self.tables.commit() as draft:
                 if batch.count and batch_id > draft.stream_batch:
                     draft.stream_batch = batch_id
-                    self.absorb(batch, draft)
-
-
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, in the micro-batch in which it first appears.
-
-    ``dropDuplicates`` would send all copies of a row to one task; an aggregation merges them before the shuffle.
-    In a stream the current timestamp is that of the micro-batch, and stays the same when the batch is repeated.
-    """
-    stamped = stream.withColumn("_seen_at", F.current_timestamp())
-    seen = stamped.groupBy(*stream.columns).agg(F.min("_seen_at").alias("_seen_at"))
-    return seen.where(F.col("_seen_at") == F.current_timestamp()).drop("_seen_at")
+                    if (new := self.unseen(batch, draft)).count:
+                        self.absorb(new, draft)
 
 
 @contextmanager

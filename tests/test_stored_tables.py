@@ -6,7 +6,7 @@ import pytest
 
 from edgewise.jobs.derived import write_follow_periods, write_renumbered_graph, write_simple_graph
 from edgewise.jobs.loading import EdgeTable
-from edgewise.jobs.merging import CurrentFollowerCounts, MergeReport
+from edgewise.jobs.merging import CurrentEdges, CurrentFollowerCounts, MergeReport
 from edgewise.operators.history import edges_as_of
 from edgewise.sources import versioned
 from edgewise.sources.versioned import Table, VersionedTables
@@ -78,6 +78,24 @@ def test_merging_survives_stops_replays_and_late_events(spark, tmp_path):
     assert rows(target.counts()) == [(9, 1, 0, 1)]
 
 
+def test_a_small_batch_reads_a_small_part_of_a_large_table(spark, tmp_path):
+    def bytes_read() -> int:
+        statistics = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem").getAllStatistics()
+        return sum(entry.getBytesRead() for entry in statistics)
+
+    # Vectored reads bypass the file system's counters.
+    session = spark.newSession()
+    session.conf.set("parquet.hadoop.vectored.io.enabled", "false")
+    target = CurrentEdges(session, str(tmp_path))
+    target.load_snapshot(session.range(2_000_000).selectExpr("id * 7919 % 500000 AS src", "xxhash64(id) AS dst"))
+    batch = table_frame(session, "follow_events", [event(number, 50_000 * number, 1) for number in range(10)])
+    start = bytes_read()
+    assert target.merge(batch) == MergeReport(inserted=10)
+    merged = bytes_read()
+    assert target.edges().count() == 2_000_010
+    assert merged - start < 0.25 * (bytes_read() - merged)
+
+
 def test_the_simple_graph_accounts_for_every_row(spark, tmp_path):
     write_simple_graph(edge_frame(spark, [(1, 2), (1, 2), (2, 1), (3, 3), (3, 3), (None, 1)]), f"{tmp_path}/clean")
     assert rows(spark.read.parquet(f"{tmp_path}/clean")) == [(1, 2, 2), (2, 1, 1)]

@@ -84,9 +84,9 @@ def test_event_streams(spark, tmp_path, inbox, odd_dir, name):
     assert_matches_sql(job.result(), odd_dir, sql_of(name))
 
 
-def test_a_running_job_forgets_old_ids_but_keeps_late_events(spark, tmp_path, inbox):
+def test_a_running_job_recognises_old_copies_and_keeps_late_events(spark, tmp_path, inbox):
     day, deliver = timedelta(days=1), event_delivery(inbox)
-    job = events.HourlyFollows(spark, str(tmp_path / "job"), disorder=timedelta(hours=1))
+    job = events.HourlyFollows(spark, str(tmp_path / "job"))
     early = [event(number, number, 9) for number in range(20)]
     deliveries = [early, [event(20, 1, 8, at=3 * day)], [*early, event(21, 1, 7, delay=3 * day)]]
     query = job.start(stream_events(spark, str(inbox)), interval="50 milliseconds")
@@ -95,10 +95,28 @@ def test_a_running_job_forgets_old_ids_but_keeps_late_events(spark, tmp_path, in
             deliver("_arriving", delivered)
             (inbox / "_arriving").rename(inbox / str(number))
             query.processAllAvailable()
-        remembered = [batch.stateOperators[0].numRowsTotal for batch in query.recentProgress if batch.numInputRows]
+        assert not any(batch.stateOperators for batch in query.recentProgress)
     finally:
         query.stop()
-    assert remembered == [20, 21, 2]
     assert rows(job.result().select("user_id", "follow_count")) == [(8, 1), (9, 20)]
     assert rows(job.late_changes().select("event_id")) == [(21,)]
     assert all(spark.conf.get(name, None) is None for name in STREAM_DEFAULTS)
+
+
+def test_an_event_received_before_earlier_batches_is_kept(spark, tmp_path, inbox):
+    job = events.FollowState(spark, str(tmp_path / "job"))
+    for minute in (10, 11, 9):
+        event_delivery(inbox)(str(minute), [event(minute, minute, 1, at=timedelta(minutes=minute))])
+        job.catch_up(stream_events(spark, str(inbox)))
+    assert rows(job.result().select("src", "changes")) == [(9, 1), (10, 1), (11, 1)]
+
+
+def test_a_batch_of_edges_writes_only_what_lies_around_its_users(spark, tmp_path, inbox, scratch_sizes):
+    job = files.TriangleCount(spark, str(tmp_path / "job"))
+    for name, lines in (("chain", [f"{user},{user + 1}" for user in range(5000)]), ("closing", ["12,10"])):
+        scratch_sizes.clear()
+        job.catch_up(stream_lines(spark, write_files(inbox, {name: lines})))
+    newest_degrees = job.tables.latest().parts["degrees"][-1]
+    assert spark.read.parquet(f"{tmp_path}/job/tables/parts/{newest_degrees}").count() == 2
+    assert max(scratch_sizes) < 10
+    assert rows(job.result()) == [(5001, 3, 1)]
