@@ -68,10 +68,10 @@ class LinkGraph:
     ``links`` are the pairs of different users and ``self_links`` the rest. No id is larger than ``id_bytes``.
     """
 
-    def __init__(self, pairs: DataFrame):
+    def __init__(self, pairs: DataFrame, **metrics: Column):
         is_text = dict(pairs.dtypes)["user_a"] == "string"
         longest = "max(greatest(octet_length(user_a), octet_length(user_b)))" if is_text else "max(0)"
-        self.table = store(pairs, text_bytes=F.expr(longest), self_links=F.expr("count_if(user_a = user_b)"))
+        self.table = store(pairs, text_bytes=F.expr(longest), self_links=F.expr("count_if(user_a = user_b)"), **metrics)
         self.id_bytes = 8 + (self.table.metrics["text_bytes"] or 0)
         self.links = self.table.rows.where("user_a < user_b")
         self.self_links = self.table.rows.where("user_a = user_b")

@@ -4,12 +4,16 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from edgewise.functions.numbers import stable_random, total
-from edgewise.operators.edges import complete_edges, edge_copies
-from edgewise.operators.graphs import DirectedGraph
-from edgewise.operators.paths import return_paths
-from edgewise.plans.scratch import store
+from edgewise.operators.edges import by_link, complete_edges
+from edgewise.operators.graphs import ROW_OVERHEAD_BYTES, LinkGraph
+from edgewise.operators.walks import walk_classes
+from edgewise.plans.scratch import Stored, store
+from edgewise.plans.skew import HotKeys
+from edgewise.plans.strategies import AUTOMATIC_REPLICATION_LIMIT, build_side
 
 MIN_HITS = 400
+SIGNS = 8
+USUAL_COPIES = 4
 
 
 def _is_drawn(user: str, chance: float, seed: int) -> Column:
@@ -35,51 +39,76 @@ def sample_users(edges: DataFrame, chance: float = 0.1, seed: int = 0) -> DataFr
 def approx_triangle_count(edges: DataFrame, error: float = 0.025, probes: int = 20_000, seed: int = 0) -> DataFrame:
     """The exact number of ``edges`` and an unbiased estimate of a third of the closed three-step walks.
 
-    Only about ``probes`` sampled pairs have their triangles looked up, whatever the size of the graph.
-    The sample grows until the estimate's own relative standard error is at most ``error``; a graph with
-    very few triangles thus ends up counted exactly.
+    Pairs are drawn by hash as they are scanned, so only the drawn ones are ever shuffled, stored or searched
+    (Tsourakakis, Kang, Miller and Faloutsos, 2009). The chance is such that ``probes`` triangles would survive if
+    there were one per edge. It doubles until the estimate's own relative standard error is at most ``error``; a
+    graph with very few triangles thus ends up counted exactly.
     """
-    graph = DirectedGraph(edge_copies(edges), edges=total("copies"))
-    rate = probes / max(graph.table.count, 1)
+    users = _profile_users(edges)
+    size = users.metrics["ends"] // 2
+    chance = (probes / max(size, 1)) ** (1 / 3)
     while True:
-        tally = _probe_triangles(graph, rate, seed)
-        if rate >= 1 or (tally.hits >= MIN_HITS and tally.variance <= (error * tally.estimate) ** 2):
+        chance = min(chance, 1.0)
+        least_visible = MIN_HITS / chance**3
+        tally = _tally_triangles(_thinned(edges, users, chance, error * least_visible, seed), chance)
+        if chance == 1 or (tally.estimate >= least_visible and tally.variance <= (error * tally.estimate) ** 2):
             break
-        rate *= 6
+        chance *= 2
     return edges.sparkSession.range(1).select(
-        F.lit(graph.table.metrics["edges"]).cast("long").alias("edges"),
-        F.lit(tally.estimate).alias("triangles_estimate"),
+        F.lit(size).cast("long").alias("edges"), F.lit(float(f"{tally.estimate:.10g}")).alias("triangles_estimate")
     )
 
 
-def _probe_triangles(graph: DirectedGraph, rate: float, seed: int) -> Row:
-    """The Horvitz-Thompson ``estimate``, its ``variance`` and the sampled pairs that were ``hits``.
+def _profile_users(edges: DataFrame) -> Stored:
+    """Each user's edge ``ends``, and whether they have a much ``repeated`` pair.
 
-    Two things would make single pairs dominate: many copies, and a link between two hubs. So a triangle
-    is credited only to its most repeated edge, which is sampled more eagerly, and among equals to the
-    edge opposite its best-connected user.
+    Copies of a pair share their random signs, so sums of signs reveal them without grouping by pair (Alon, Matias
+    and Szegedy, 1996).
     """
-    chance = F.least(F.lit(1.0), rate * F.pow("copies", 3))
-    sample = store(graph.edges.withColumn("chance", chance).where(stable_random(seed, "src", "dst") < chance))
-    walks = return_paths(sample, graph.edges, graph.users.rows)
-    hot = graph.hot["src"] | graph.hot["dst"]
-    for corner in ("src", "dst", "via"):
-        sizes = graph.users.rows.selectExpr(f"user_id AS {corner}", f"followers + followees AS {corner}_degree")
-        walks = hot.join(walks, sizes, corner)
-    ranked = walks.selectExpr(
-        "*",
-        "array(copies, via_degree, via) AS own",
-        "array(second_copies, src_degree, src) AS second",
-        "array(third_copies, dst_degree, dst) AS third",
-    )
-    credit = "double(copies) * second_copies * third_copies / (1 + int(own = second) + int(own = third))"
-    per_pair = ranked.where("own >= second AND own >= third").groupBy("src", "dst", "chance")
-    return (
-        per_pair.agg(F.expr(f"sum({credit}) / chance AS term"))
-        .agg(
-            total("term").alias("estimate"),
-            total(F.expr("term * term * (1 - chance)")).alias("variance"),
-            F.expr("count_if(chance < 1) AS hits"),
+    ends = complete_edges(edges).selectExpr("explode(array(src, dst)) AS user_id", "hash(src, dst) AS signs")
+    squares = " + ".join(f"power(2 * sum(getbit(signs, {bit})) - count(*), 2)" for bit in range(SIGNS))
+    repeated = F.expr(f"({squares}) / {SIGNS} > {USUAL_COPIES} * count(*) AS repeated")
+    return store(ends.groupBy("user_id").agg(F.count("*").alias("ends"), repeated), ends=total("ends"))
+
+
+def _thinned(edges: DataFrame, users: Stored, chance: float, hub_ends: float, seed: int) -> LinkGraph:
+    """The drawn pairs with their copies, which are counted negatively for a pair that was not left to chance.
+
+    Those are the pairs that might hold a large share of all triangles, and whose absence no sample would reveal:
+    between two hubs, next to a much repeated pair, and self-follows.
+    """
+    notable = users.rows.where(F.col("repeated") | (F.col("ends") >= hub_ends))
+    size = users.count * ROW_OVERHEAD_BYTES
+    rows, hot = complete_edges(edges), HotKeys({})
+    if size > AUTOMATIC_REPLICATION_LIMIT:
+        size, hot = notable.count() * ROW_OVERHEAD_BYTES, HotKeys.from_counts(notable, "user_id", F.col("ends"))
+    for end in ("src", "dst"):
+        flags = notable.selectExpr(f"user_id AS {end}", f"repeated AS {end}_repeats")
+        rows = hot.join(rows, build_side(flags, "broadcast", size), end, "left")
+    certain = F.expr("src = dst OR src_repeats OR dst_repeats OR (src_repeats IS NOT NULL AND dst_repeats IS NOT NULL)")
+    sign = F.when(certain, -1).when(stable_random(seed, "src", "dst") < chance, 1)
+    drawn = by_link(rows.withColumn("sign", sign).where("sign IS NOT NULL"))
+    return LinkGraph(
+        drawn.agg(
+            F.expr("sum(sign) FILTER (WHERE src <= dst) AS forward"),
+            F.expr("sum(sign) FILTER (WHERE src >= dst) AS backward"),
         )
-        .first()
     )
+
+
+def _tally_triangles(graph: LinkGraph, chance: float) -> Row:
+    """The Horvitz-Thompson ``estimate`` and its ``variance``, in which triangles that share a drawn pair covary."""
+    survival = F.pow(F.lit(chance), F.expr("int(ab > 0) + int(bc > 0) + int(ca > 0)"))
+    term = F.abs("copies") * F.col("rotations") / 3 / survival
+    sides = walk_classes(graph).select(
+        F.expr("stack(3, a, b, ab > 0, b, c, bc > 0, c, a, ca > 0) AS (src, dst, drawn)"),
+        term.alias("term"),
+        (term * term * (1 - survival)).alias("variance"),
+    )
+    per_pair = sides.groupBy("src", "dst", "drawn").agg(
+        F.expr("sum(term) / 3 AS estimate"),
+        F.expr("sum(variance) / 3 AS alone"),
+        F.expr("IF(drawn, power(sum(term), 2) - sum(term * term), 0) AS shared"),
+    )
+    variance = F.col("alone") + (1 - chance) * F.col("shared")
+    return per_pair.agg(total("estimate").alias("estimate"), total(variance).alias("variance")).first()

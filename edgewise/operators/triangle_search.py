@@ -3,7 +3,8 @@
 Joining edges into two-step paths produces followers x followees rows for each user, which explodes at
 hubs. Here each link is instead kept by its end with fewer neighbours. Of m links nobody then keeps more
 than sqrt(2m), and a celebrity keeps almost none. A triangle shows up exactly once, as a user on the lists
-of both ends of a link, so open paths are never emitted (Chiba and Nishizeki, 1985).
+of both ends of a link, so open paths are never emitted (Chiba and Nishizeki, 1985). Lists are sorted by the
+same order, so an entry takes along only the rest of its list.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,7 @@ from edgewise.plans.strategies import build_side
 
 
 def triangles(graph: LinkGraph, strategy: str = "auto") -> DataFrame:
-    """Each set of three mutually linked users once, as ``a``, ``b`` and ``c`` in no particular order.
+    """Each set of three mutually linked users once, as ``a``, ``b`` and ``c`` from the least connected up.
 
     If the links carry ``forward`` and ``backward`` values, these come along as ``ab``, ``ba``, ``bc``,
     ``cb``, ``ac`` and ``ca``, named for the direction they describe.
@@ -24,12 +25,13 @@ def triangles(graph: LinkGraph, strategy: str = "auto") -> DataFrame:
     fields = {"ids": "IF(a_keeps, user_b, user_a)"}
     if directed:
         fields |= {"there": "IF(a_keeps, forward, backward)", "back": "IF(a_keeps, backward, forward)"}
-    entry = F.struct(*(F.expr(value).alias(name) for name, value in fields.items()))
+    rank = F.greatest("neighbours_a", "neighbours_b")
+    entry = F.struct(rank, *(F.expr(value).alias(name) for name, value in fields.items()))
     lists = store(
         graph.with_degrees(strategy)
         .withColumn("a_keeps", F.expr("neighbours_a <= neighbours_b"))
         .groupBy(F.expr("IF(a_keeps, user_a, user_b) AS keeper"))
-        .agg(F.collect_list(entry).alias("kept"))
+        .agg(F.sort_array(F.collect_list(entry)).alias("kept"))
         .select("keeper", *(f"kept.{name}" for name in fields)),
         values=F.sum(_value_count(graph)),
     )
@@ -42,7 +44,13 @@ def triangles(graph: LinkGraph, strategy: str = "auto") -> DataFrame:
     def named_for(corner: str) -> DataFrame:
         return lists.rows.toDF(corner, *(f"{corner}_{name}" for name in fields))
 
-    sides = named_for("a").where("size(a_ids) > 1").selectExpr("*", "posexplode(a_ids) AS (b_in_a, b)")
+    sides = named_for("a").selectExpr("*", "posexplode(slice(a_ids, 1, size(a_ids) - 1)) AS (b_in_a, b)")
+    sides = sides.selectExpr(
+        "a",
+        "b",
+        *(["a_there[b_in_a] AS ab", "a_back[b_in_a] AS ba"] if directed else []),
+        *(f"slice(a_{name}, b_in_a + 2, size(a_ids)) AS a_{name}" for name in fields),
+    )
     found = graph.hot.join(sides, build_side(named_for("b"), strategy, size), "b").selectExpr(
         "*", "explode(array_intersect(a_ids, b_ids)) AS c"
     )
@@ -54,8 +62,8 @@ def triangles(graph: LinkGraph, strategy: str = "auto") -> DataFrame:
         "a",
         "b",
         "c",
-        "a_there[b_in_a] AS ab",
-        "a_back[b_in_a] AS ba",
+        "ab",
+        "ba",
         "b_there[c_in_b] AS bc",
         "b_back[c_in_b] AS cb",
         "a_there[c_in_a] AS ac",

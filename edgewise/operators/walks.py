@@ -7,54 +7,58 @@ the physical join (see ``edgewise.plans.strategies``) and never changes a result
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgewise.functions.numbers import total
-from edgewise.operators.edges import cap_edges, directed_links, from_both_ends
+from edgewise.operators.edges import cap_edges, directed_links, from_both_ends, unbundled
 from edgewise.operators.graphs import ROW_OVERHEAD_BYTES, LinkGraph
 from edgewise.operators.triangle_search import directed_cycles
 from edgewise.plans.expansion import repeat_rows
+from edgewise.plans.skew import shard_rows
 from edgewise.plans.strategies import build_side
 from edgewise.plans.totals import sum_by
 
 CAP_LADDER = tuple(10**power for power in range(3, 11))
+SIDES = ("incoming", "outgoing")
 
 
-def _walk_classes(graph: LinkGraph, strategy: str = "auto") -> DataFrame:
+def walk_classes(graph: LinkGraph, strategy: str = "auto") -> DataFrame:
     """Closed walks up to rotation: ``a``, ``b``, ``c`` stands for ``copies`` walks in each of its ``rotations``.
 
-    Copies are multiplied rather than joined. Walks that visit a user twice need a self-follow, so they
-    are either a self-follow with a returned follow, or a self-follow taken three times.
+    The copies of its edges, ``ab``, ``bc`` and ``ca``, are multiplied rather than joined. Walks that visit a user
+    twice need a self-follow, so they are either a self-follow with a returned follow, or one taken three times.
     """
-    proper = directed_cycles(graph, strategy).selectExpr("a", "b", "c", "ab * bc * ca AS copies", "3 AS rotations")
+    proper = directed_cycles(graph, strategy).selectExpr("a", "b", "c", "ab", "bc", "ca", "3 AS rotations")
     loops = graph.self_links.selectExpr("user_a AS a", "forward AS aa")
-    returned = from_both_ends(graph.links.where("forward > 0 AND backward > 0")).selectExpr(
-        "user_id AS a", "other AS b", "outgoing * incoming AS there_and_back"
-    )
+    returned = from_both_ends(graph.links.dropna()).toDF("a", "b", "ab", "ba")
     loop_bytes = graph.table.metrics["self_links"] * (graph.id_bytes + ROW_OVERHEAD_BYTES)
     detours = graph.hot.join(returned, build_side(loops, strategy, loop_bytes), "a")
-    return proper.union(detours.selectExpr("a", "a", "b", "aa * there_and_back", "3")).union(
-        loops.selectExpr("a", "a", "a", "aa * aa * aa", "1")
+    classes = proper.union(detours.selectExpr("a", "a", "b", "aa", "ab", "ba", "3")).union(
+        loops.selectExpr("a", "a", "a", "aa", "aa", "aa", "1")
     )
+    return classes.withColumn("copies", F.expr("ab * bc * ca"))
 
 
-def _distinct_walks(edges: DataFrame, strategy: str) -> DataFrame:
-    classes = _walk_classes(LinkGraph(directed_links(edges)), strategy)
-    turned = classes.selectExpr(
+def _distinct_walks(graph: LinkGraph, strategy: str) -> DataFrame:
+    turned = walk_classes(graph, strategy).selectExpr(
         "stack(3, 1, a, b, c, 2, b, c, a, 3, c, a, b) AS (turn, a, b, c)", "copies", "rotations"
     )
     return turned.where("turn <= rotations").select("a", "b", "c", "copies")
 
 
 def closed_walks(edges: DataFrame, strategy: str = "auto") -> DataFrame:
-    """One row ``a``, ``b``, ``c`` per closed walk."""
-    return repeat_rows(_distinct_walks(edges, strategy), F.col("copies"), "copy").select("a", "b", "c")
+    """One row ``a``, ``b``, ``c`` per closed walk. They are shuffled again only if one may have very many copies."""
+    graph = LinkGraph(directed_links(edges), copies=F.max(F.greatest("forward", "backward")))
+    walks = _distinct_walks(graph, strategy)
+    if (graph.table.metrics["copies"] or 0) ** 3 <= shard_rows(edges):
+        return unbundled(walks)
+    return repeat_rows(walks, F.col("copies"), "copy").select("a", "b", "c")
 
 
 def edge_closing_counts(edges: DataFrame, strategy: str = "auto") -> DataFrame:
     """For each pair that starts a closed walk, the number of ``walks`` that it starts."""
-    walks = _distinct_walks(edges, strategy)
+    walks = _distinct_walks(LinkGraph(directed_links(edges)), strategy)
     return walks.groupBy(F.col("a").alias("src"), F.col("b").alias("dst")).agg(F.sum("copies").alias("walks"))
 
 
@@ -63,7 +67,7 @@ def triangle_count(edges: DataFrame, cap: int | None = None, strategy: str = "au
 
     A graph without a closed walk gives no row.
     """
-    classes = _walk_classes(LinkGraph(directed_links(cap_edges(edges, cap))), strategy)
+    classes = walk_classes(LinkGraph(directed_links(cap_edges(edges, cap))), strategy)
     counted = classes.agg(F.expr("sum(copies * rotations) AS closed_walks")).where("closed_walks > 0")
     return counted.selectExpr("closed_walks", "closed_walks div 3 AS triangles")
 
@@ -77,15 +81,21 @@ def cap_sweep(edges: DataFrame, caps: Sequence[int] = CAP_LADDER) -> DataFrame:
     ladder = F.explode(F.lit(sorted(set(caps))).cast("array<bigint>")).alias("cap")
 
     ends = from_both_ends(graph.links).union(graph.self_links)
+
+    def below(cap: int) -> Column:
+        followers, followees = (total(F.when(F.greatest("user_id", "other") < cap, ends[side])) for side in SIDES)
+        paths = followers * followees
+        return F.struct(F.lit(cap).cast("long").alias("cap"), followers.alias("edges"), paths.alias("two_paths"))
+
     sizes = (
-        ends.select("*", ladder)
-        .where("greatest(user_id, other) < cap")
-        .groupBy("cap", "user_id")
-        .agg(total("incoming").alias("edges"), total("outgoing").alias("followees"))
-        .selectExpr("cap", "edges", "1 AS users", "edges * followees AS two_paths")
+        ends.groupBy("user_id")
+        .agg(F.array(*map(below, sorted(set(caps)))).alias("per_cap"), F.expr("min(greatest(user_id, other)) AS least"))
+        .selectExpr("inline(per_cap)", "1 AS users", "least")
+        .where("least < cap")
+        .drop("least")
     )
     walks = (
-        _walk_classes(graph)
+        walk_classes(graph)
         .select("*", ladder)
         .where("greatest(a, b, c) < cap")
         .selectExpr("cap", "copies * rotations AS closed_walks")
