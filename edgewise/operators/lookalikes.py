@@ -1,5 +1,7 @@
 """Users who follow almost the same accounts, as the members of follow farms do."""
 
+from math import ceil, floor, log
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,17 +10,24 @@ from edgewise.operators.edges import edges_from
 from edgewise.operators.graphs import DirectedGraph
 from edgewise.plans.ordering import number_rows
 from edgewise.plans.scratch import Stored, store
-from edgewise.plans.skew import balanced_join
+from edgewise.plans.skew import HotKeys, balanced_join, lookup, shard_rows
 
 ROUNDING_SLACK = 1e-9
+CROWD = 200
+BANDS = 48
+MISS_CHANCE = 0.005
 
 
-def lookalike_followers(edges: DataFrame, min_followees: int = 15, min_similarity: float = 0.8) -> DataFrame:
-    """All pairs ``user_a < user_b`` whose followees have a Jaccard similarity of at least the minimum.
+def lookalike_followers(
+    edges: DataFrame, min_followees: int = 15, min_similarity: float = 0.8, crowd: int = CROWD
+) -> DataFrame:
+    """The pairs ``user_a < user_b`` whose followees have a Jaccard similarity of at least the minimum.
 
-    This is an exact prefix-filtering join (Xiao, Wang, Lin and Yu, 2008). With everybody's followees ordered
-    from the least followed up, two similar users must share an account near the front of both lists. Popular
-    accounts sit at the back, so they count towards the similarity without pairing up their followers.
+    With everybody's followees ordered from the least followed up, two similar users must share an account near
+    the front of both lists (Xiao, Wang, Lin and Yu, 2008). Popular accounts sit at the back, so they count towards
+    the similarity without pairing up their followers. Only users who follow hardly anything else have one in
+    front; where more than ``crowd`` do, they are paired by MinHash bands instead, which miss one pair in 200 at
+    the threshold and fewer above it. All reported values are exact.
     """
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must lie in (0, 1]")
@@ -27,39 +36,64 @@ def lookalike_followers(edges: DataFrame, min_followees: int = 15, min_similarit
     busy = users.where(F.col("followees") >= min_followees).select("user_id", "followees")
     follows = graph.attach(graph.edges, "src", busy)
     follows = store(graph.attach(follows, "dst", users.select("user_id", "followers")))
-
-    candidates = store(_candidates(follows, min_similarity - ROUNDING_SLACK)).rows
-    pairs = follows.rows.select("src", "dst")
-    return (
-        balanced_join(candidates, pairs.toDF("user_a", "dst"), "user_a")
-        .join(pairs.toDF("user_b", "dst"), ["user_b", "dst"])
-        .groupBy("user_a", "user_b")
-        .agg(
-            F.count("*").alias("shared_followees"),
-            F.expr("count(*) / (max(sizes) - count(*)) AS similarity"),
-        )
-        .where(F.col("similarity") >= min_similarity)
-    )
+    candidates = store(_candidates(follows, min_similarity - ROUNDING_SLACK, crowd), sizes=F.max("sizes"))
+    similarity = F.expr("shared_followees / (sizes - shared_followees)")
+    compared = _compared(candidates, follows.rows).withColumn("similarity", similarity)
+    return compared.where(F.col("similarity") >= min_similarity).drop("sizes")
 
 
-def _candidates(follows: Stored, threshold: float) -> DataFrame:
-    """The pairs that share an account so early that enough of both lists is ``left`` to reach the threshold."""
+def _candidates(follows: Stored, threshold: float, crowd: int) -> DataFrame:
+    """The pairs that share an account so early that enough of both lists is ``left``, or that share a band."""
     ordered = number_rows(follows, ["src"], ["followers", "dst"], "position").where("followers > 1")
     entries = ordered.selectExpr("dst", "src", "followees AS size", "followees - position + 1 AS `left`")
-    overlap_per_size = threshold / (1 + threshold)
+    longer = store(entries.where(F.col("left") >= threshold * F.col("size")))
+    crowded = store(longer.rows.groupBy("dst").count().where(F.col("count") > crowd).select("dst"))
+    fronts = store(lookup(longer, crowded.rows, "dst", "anti")).rows if crowded.count else longer.rows
+
     # The shorter list of a pair can afford fewer misses, so less of it counts as its front.
-    longer = store(entries.where(F.col("left") >= threshold * F.col("size"))).rows
-    shorter = longer.where(F.col("left") >= 2 * overlap_per_size * F.col("size"))
+    overlap_per_size = threshold / (1 + threshold)
+    shorter = fronts.where(F.col("left") >= 2 * overlap_per_size * F.col("size"))
+    pairs = balanced_join(shorter, fronts.toDF("dst", "other", "other_size", "other_left"), "dst")
+    pairs = pairs.where(F.least("left", "other_left") >= overlap_per_size * (F.col("size") + F.col("other_size")))
+    if crowded.count:
+        members = lookup(longer, crowded.rows, "dst", "semi").select("src").distinct()
+        bands = store(_bands(lookup(follows, members, "src", "semi"), threshold)).rows
+        collisions = balanced_join(bands, bands.toDF("band", "other", "other_size"), "band")
+        pairs = pairs.unionByName(collisions, allowMissingColumns=True)
     return (
-        balanced_join(shorter, longer.toDF("dst", "other", "other_size", "other_left"), "dst")
-        .where("size < other_size OR (size = other_size AND src < other)")
-        .withColumn("sizes", F.col("size") + F.col("other_size"))
-        .where(F.least("left", "other_left") >= overlap_per_size * F.col("sizes"))
-        .selectExpr("least(src, other) AS user_a", "greatest(src, other) AS user_b", "sizes")
+        pairs.where("size < other_size OR (size = other_size AND src < other)")
+        .where(F.col("size") >= threshold * F.col("other_size"))
+        .selectExpr("least(src, other) AS user_a", "greatest(src, other) AS user_b", "size + other_size AS sizes")
         .distinct()
     )
 
 
+def _bands(follows: DataFrame, threshold: float) -> DataFrame:
+    """``band``, ``src`` and ``size``. Bands are as strict as they can be while keeping to the chance of a miss."""
+    width = max(1, min(16, floor(log(1 - MISS_CHANCE ** (1 / BANDS), threshold))))
+    bands = ceil(log(MISS_CHANCE, 1 - threshold**width))
+    numbered = follows.withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+    minima = (F.min(F.xxhash64("number", F.lit(place), "dst")) for place in range(width))
+    hashed = numbered.groupBy("src", "followees", "number").agg(F.xxhash64(*minima).alias("band"))
+    return hashed.selectExpr("band", "src", "followees AS size")
+
+
+def _compared(candidates: Stored, follows: DataFrame) -> DataFrame:
+    """Add ``shared_followees``: from two arrays in one row, or row by row for lists too long for that."""
+    is_long = F.col("sizes") > shard_rows(follows)
+    lists = follows.where(F.col("followees") <= shard_rows(follows)).groupBy("src").agg(F.collect_list("dst"))
+    hot, pairs = HotKeys.of(candidates, "user_a") | HotKeys.of(candidates, "user_b"), candidates.rows.where(~is_long)
+    for end in "ab":
+        pairs = hot.join(pairs, lists.toDF(f"user_{end}", f"list_{end}"), f"user_{end}")
+    columns = candidates.rows.columns
+    compared = pairs.selectExpr(*columns, "bigint(size(array_intersect(list_a, list_b))) AS shared_followees")
+    if (candidates.metrics["sizes"] or 0) <= shard_rows(follows):
+        return compared
+    steps = follows.select("src", "dst")
+    listed = balanced_join(candidates.rows.where(is_long), steps.toDF("user_a", "dst"), "user_a")
+    return compared.union(listed.join(steps.toDF("user_b", "dst"), ["user_b", "dst"]).groupBy(*columns).count())
+
+
 def follow_farms(edges: DataFrame, min_members: int = 3) -> DataFrame:
     """Groups of users chained together as lookalikes: ``user_id``, ``farm_id`` (its lowest id) and ``farm_size``."""
     groups = weak_components(edges_from(lookalike_followers(edges), "user_a", "user_b"))

@@ -1,9 +1,11 @@
 """The two-step analyses stay exact, and stay cheap, when hubs are handled without listing their paths."""
 
+import numpy as np
 import pytest
 
 from edgewise.operators import lookalikes, neighbourhoods
 from edgewise.sources.tables import read_edges
+from tests.made_up import write_tables
 from tests.support import assert_matches_sql, edge_frame, rows, sql_of
 
 ANALYSES = ("follow_recommendations", "two_step_audience", "similar_accounts")
@@ -21,6 +23,23 @@ def test_with_many_hubs_and_split_keys(spark, odd_dir, as_if_large, name, fanout
     assert_matches_sql(getattr(neighbourhoods, name)(read_edges(spark, odd_dir), fanout=fanout), odd_dir, sql_of(name))
 
 
+@pytest.mark.parametrize("name", ANALYSES)
+def test_users_with_different_hubs_are_not_stored_in_pairs(spark, tmp_path, scratch_sizes, name):
+    users, chance = 700, np.random.default_rng(0)
+    there, back = (np.argwhere(chance.random((users, 24)) < 0.4).tolist() for _ in range(2))
+    edges = [(user, -1 - hub) for user, hub in there] + [(-1 - hub, user) for user, hub in back]
+    data_dir = write_tables(tmp_path, {"follow_edges": edges})
+    assert_matches_sql(getattr(neighbourhoods, name)(read_edges(spark, data_dir), fanout=50), data_dir, sql_of(name))
+    assert max(scratch_sizes) < users**2 / 10
+
+
+@pytest.mark.parametrize("name", ANALYSES)
+def test_any_number_of_hubs(spark, tmp_path, name):
+    edges = [(user, (user * step + 1) % 1500) for user in range(1500) for step in (1, 2, 3, 5, 301, 601, 901)]
+    data_dir = write_tables(tmp_path, {"follow_edges": edges})
+    assert_matches_sql(getattr(neighbourhoods, name)(read_edges(spark, data_dir), fanout=0), data_dir, sql_of(name))
+
+
 @pytest.fixture
 def three_stars(spark):
     """Users -1, -2 and -3 follow and are followed by all others, which makes billions of two-step paths."""
@@ -49,6 +68,20 @@ def test_popular_accounts_do_not_pair_up_their_followers(spark):
     assert rows(found.groupBy("apart", "similarity").count()) == [(1, 1.0, FANS // 2)]
 
 
+def test_a_crowd_that_follows_only_popular_accounts_is_not_paired_up(spark, scratch_sizes):
+    chance = np.random.default_rng(0)
+    follows = chance.random((2000, 40)) < 0.5
+    follows[:300] = follows[300:600] ^ (chance.random((300, 40)) < 0.08)
+    shared, sizes = follows.astype(float) @ follows.T, follows.sum(axis=1)
+    similarity = shared / (sizes[:, None] + sizes - shared)
+    qualifying = np.argwhere(np.triu((similarity >= 0.8) & (np.minimum.outer(sizes, sizes) >= 15), 1))
+    expected = {(a, b, shared[a, b], similarity[a, b]) for a, b in qualifying}
+    edges = edge_frame(spark, [(user, -1 - account) for user, account in np.argwhere(follows).tolist()])
+    found = rows(lookalikes.lookalike_followers(edges))
+    assert expected.issuperset(found) and len(found) == len(set(found)) >= 0.97 * len(expected) > 200
+    assert scratch_sizes[-1] < 0.02 * 2000 * 1999 / 2
+
+
 def test_lookalikes_exactly_at_the_threshold(spark):
     followees = {-1: range(20), -2: range(4, 20), -3: range(5, 20), -4: range(100, 118), -5: range(102, 120)}
     edges = edge_frame(spark, [(user, other) for user, others in followees.items() for other in others])
