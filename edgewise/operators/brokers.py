@@ -2,7 +2,8 @@
 
 Thousands of breadth-first searches advance together as rows of one table. A row says that a ``search``
 has reached a user, ``forward`` from its source or backward from its target, by so many shortest
-``paths``, and carries one of them, drawn uniformly, as its ``trail``. No pass back is needed.
+``paths``, and carries one of them, drawn uniformly, as its ``trail``. No pass back is needed. Once the rows
+behind the frontiers outweigh those on them, they move to a ledger that later steps consult but do not rewrite.
 """
 
 from functools import reduce
@@ -13,14 +14,18 @@ from pyspark.sql import functions as F
 
 from edgewise.functions.numbers import stable_random, total
 from edgewise.operators.graphs import DirectedGraph
+from edgewise.plans.frontier import Ledger, matching
 from edgewise.plans.ordering import number_rows
 from edgewise.plans.routes import Routes
 from edgewise.plans.scratch import Stored, store
+from edgewise.plans.skew import shard_rows
 
 STANDARD_ERRORS = 3.5
 SUM_TOLERANCE = 0.1
 MIN_CONNECTED_SHARE = 0.05
 CHEAP_STEP_EDGES = 150
+SETTLED_PER_FRESH = 4
+VISIT = ["user_id", "search", "forward"]
 
 
 def approx_broker_scores(edges: DataFrame, tolerance: float = 0.03, samples: int = 2000, seed: int = 0) -> DataFrame:
@@ -80,9 +85,11 @@ class _PathSampler:
             chance = min(chance, 1.0)
             sources = store(self._users.where(stable_random(self._seed, "user_id") < chance))
             reached = self._start(sources.rows.selectExpr("user_id AS search", "true AS forward", "*"))
+            settled = Ledger()
             while reached.metrics["fresh"]:
-                reached = self._advance(reached, reached.rows.withColumn("expands", F.col("fresh")))
-            trails = reached.rows.where("depth > 1").selectExpr("search", "trail AS brokers")
+                reached = self._advance(reached, reached.rows.withColumn("expands", F.col("fresh")), settled)
+            settled.append(reached)
+            trails = settled.rows.where("depth > 1").selectExpr("search", "trail AS brokers")
             drawn = max(sources.count, 1)
             scores, shortfall, hits = self._assess(trails, drawn, drawn / chance / self._all_pairs)
             if chance == 1 or (shortfall <= 1 and hits >= MIN_CONNECTED_SHARE * samples):
@@ -106,8 +113,15 @@ class _PathSampler:
         )
         return store(rows, fresh=F.count_if("fresh"))
 
-    def _advance(self, reached: Stored, planned: DataFrame) -> Stored:
-        """Take one step from the rows of ``planned`` that are marked ``expands``."""
+    def _advance(self, reached: Stored, planned: DataFrame, settled: Ledger) -> Stored:
+        """Take one step from the rows of ``planned`` that are marked ``expands``.
+
+        Two searches can only meet on their last two frontiers, so older rows are needed just to avoid going back.
+        """
+        fresh = reached.metrics["fresh"]
+        if reached.count - fresh > max(SETTLED_PER_FRESH * fresh, shard_rows(planned)):
+            settled.append(store(planned.where("NOT fresh").select(*reached.rows.columns).sortWithinPartitions(*VISIT)))
+            planned = planned.where("fresh")
         leaving = planned.where("expands").selectExpr(
             "search",
             "forward",
@@ -116,7 +130,7 @@ class _PathSampler:
             "paths",
             "IF(depth = 0, trail, array_append(trail, user_id)) AS trail",
         )
-        arriving = self._routes.send(leaving).withColumns({"fresh": F.lit(True), "lot": self._lot("src")})
+        arriving = self._routes.send(leaving, fresh).withColumns({"fresh": F.lit(True), "lot": self._lot("src")})
         known = planned.withColumns({"fresh": F.expr("fresh AND NOT expands"), "lot": F.lit(-1.0)})
         columns = [*reached.rows.columns, "lot"]
         merged = (
@@ -130,7 +144,11 @@ class _PathSampler:
                 F.min_by("fresh", "lot").alias("fresh"),
             )
         )
-        return reached.replace(merged, fresh=F.count_if("fresh"))
+        reached = reached.replace(merged, fresh=F.count_if("fresh"))
+        if not settled.parts:
+            return reached
+        unvisited = reached.rows.join(matching(settled.rows, reached, VISIT), VISIT, "anti")
+        return reached.replace(unvisited, fresh=F.count_if("fresh"))
 
     def _lot(self, *identity: str) -> Column:
         """Among competing rows, the lowest lot falls to each with a chance proportional to its ``paths``."""
@@ -138,7 +156,7 @@ class _PathSampler:
 
     def _meet(self, starts: DataFrame) -> DataFrame:
         """Search from both ends until they meet or one runs out; return each connected search's ``brokers``."""
-        reached = self._start(starts)
+        reached, settled = self._start(starts), Ledger()
         found = []
         while reached.count:
             status = store(self._status(reached), open=F.expr("count_if(is_open)"))
@@ -150,8 +168,9 @@ class _PathSampler:
             planned = reached.rows.join(status.rows.where("is_open").drop("brokers"), "search").withColumn(
                 "expands", F.expr(f"fresh AND IF(forward, ahead, behind) <= {affordable}")
             )
-            reached = self._advance(reached, planned)
+            reached = self._advance(reached, planned, settled)
         reached.release()
+        settled.release()
         return store(reduce(DataFrame.union, found)).rows
 
     def _status(self, reached: Stored) -> DataFrame:
