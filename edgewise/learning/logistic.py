@@ -1,5 +1,6 @@
 """Logistic regression whose fitted model is an ordinary column expression."""
 
+import logging
 from collections.abc import Sequence
 
 import numpy as np
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 from edgewise.functions.numbers import total
 from edgewise.plans.scratch import store
 
-MIN_EXAMPLES_PER_CLASS = 2
 COEFFICIENT_DECIMALS = 4
 
+log = logging.getLogger(__name__)
+
 
 def fit_chance(
     examples: DataFrame, features: Sequence[Column], label: Column, fallback: Column | None = None, prior: float = 1.0
@@ -21,15 +23,16 @@ def fit_chance(
     """Fit on ``examples`` and return the chance of ``label`` as an expression over the same columns.
 
     Equal examples are merged into one weighted row first. ``prior`` is the strength of a Gaussian prior on
-    the standardized weights, so its pull fades as examples grow. With too few examples of either class the
-    result is ``fallback``, or else the observed share of positives.
+    the standardized weights, so its pull fades as examples grow. If a class has no example at all there
+    is nothing to fit: a warning says so, and the result is ``fallback``, or else the observed share of positives.
     """
     rows = examples.groupBy(
         label.cast("double").alias("label"), *(value.alias(f"x{index}") for index, value in enumerate(features))
     ).agg(F.count("*").cast("double").alias("weight"))
     table = store(rows, weight=total("weight"), positives=total(F.expr("weight * label")))
     weight, positives = table.metrics["weight"], table.metrics["positives"]
-    if min(positives, weight - positives) < MIN_EXAMPLES_PER_CLASS:
+    if not 0 < positives < weight:
+        log.warning("no model was fitted, as %d of %d examples are positive", positives, weight)
         table.release()
         return F.lit(positives / weight if weight else 0.0) if fallback is None else fallback
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from edgewise.learning import embeddings, follow_back, roles, spam, suggestions
+from edgewise.learning import embeddings, follow_back, logistic, roles, spam, suggestions
 from edgewise.queries import models
 from edgewise.sources.tables import read_edges, read_events, read_table
 from tests.brute_force import Graph
@@ -64,6 +64,15 @@ def test_spam_scores_without_a_spam_example(spark, odd_dir):
     assert rows(scores.select("spam_score").distinct()) == [(0.0,)]
 
 
+def test_one_example_of_a_class_is_fitted_and_none_is_reported(spark, caplog):
+    examples = spark.range(10)
+    chance = logistic.fit_chance(examples, [F.col("id")], F.col("id") == 9)
+    chances = [value for _, value in rows(examples.select("id", chance))]
+    assert chances == sorted(set(chances)) and not caplog.records
+    logistic.fit_chance(examples, [F.col("id")], F.lit(False))
+    assert "no model was fitted" in caplog.text
+
+
 def scored_follows(data_dir):
     """Per event id to be scored, the followed user and whether they followed back in time."""
     made = {row[:3] + row[4:5] for row in stored_rows(data_dir, "follow_events") if row[3] == "follow"}
@@ -156,14 +165,24 @@ def assert_unit_vectors(found, graph):
     assert vectors.shape[1] == 16 and np.linalg.norm(vectors, axis=1) == pytest.approx(1)
 
 
-def test_neighbours_have_close_embeddings(spark, medium_dir, graph):
-    found = rows(models.user_embeddings(spark, medium_dir))
+def embedding_quality(found, graph):
     assert_unit_vectors(found, graph)
     vectors = {user: np.array(vector) for user, _, vector in found}
     users, chance = sorted(graph.users), random.Random(0)
     pairs = [*{tuple(sorted(edge)) for edge in graph.edges}, *(chance.sample(users, 2) for _ in range(20_000))]
     closeness = [vectors[a] @ vectors[b] for a, b in pairs]
-    assert ranking_quality(closeness, [b in graph.neighbours[a] for a, b in pairs]) >= 0.8
+    return ranking_quality(closeness, [b in graph.neighbours[a] for a, b in pairs])
+
+
+def test_neighbours_have_close_embeddings(spark, medium_dir, graph):
+    assert embedding_quality(rows(models.user_embeddings(spark, medium_dir)), graph) >= 0.8
+
+
+@pytest.mark.parametrize(("users", "density", "sides"), [(1000, 0.04, 1000), (2000, 0.02, 2000), (1000, 0.08, 2)])
+def test_embeddings_of_random_and_bipartite_graphs(spark, users, density, sides):
+    drawn = np.argwhere(np.triu(np.random.default_rng(0).random((users, users)) < density, 1)).tolist()
+    edges = [(a, b) for a, b in drawn if a % sides != b % sides]
+    assert embedding_quality(rows(embeddings.user_embeddings(edge_frame(spark, edges))), Graph(edges)) >= 0.77
 
 
 def test_embeddings_of_odd_and_tiny_graphs(spark, odd_dir):
