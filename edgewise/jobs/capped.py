@@ -10,7 +10,7 @@ from edgewise.jobs.output import JobOutput
 from edgewise.operators.edges import DEFAULT_CAP, below_cap
 from edgewise.operators.parsing import accepted, parse_edge_lines, rejected
 from edgewise.operators.walks import triangle_count
-from edgewise.plans.scratch import scratch_scope, store
+from edgewise.plans.scratch import store
 from edgewise.sources.text import read_lines
 
 # By (replicated, type): the label of the result line, and the join strategy that produces it.
@@ -43,7 +43,7 @@ def count_triangles(
         raise ValueError(f"unknown type {job_type!r}; choose RDD or DF")
     label, strategy = TRIANGLE_VARIANTS[replicated, job_type]
     output = JobOutput(spark, output_folder, strict, replace, rejects_folder)
-    with scratch_scope():
+    with output.running():
         kept, invalid = _kept_lines(spark, input_folder, cap, output)
         counted = triangle_count(kept, strategy=strategy)
         output.result.write_tuples(counted.select(F.lit(label).alias("label"), "triangles"), single_file=True)
@@ -63,7 +63,7 @@ def export_capped_edges(
 ) -> int:
     """Write the lines whose two ids are below ``cap`` exactly as they are, as a smaller input for other jobs."""
     output = JobOutput(spark, output_folder, strict, replace, rejects_folder)
-    with scratch_scope():
+    with output.running():
         kept, invalid = _kept_lines(spark, input_folder, cap, output)
         output.result.write_lines(kept.select("line"), single_file)
     return invalid

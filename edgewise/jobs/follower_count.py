@@ -9,7 +9,7 @@ from edgewise.functions.numbers import total
 from edgewise.jobs.output import JobOutput
 from edgewise.operators.followers import PREVIEW_ROWS, folded_counts, preview
 from edgewise.operators.parsing import accepted, parse_follower_lines, rejected
-from edgewise.plans.scratch import scratch_scope, store
+from edgewise.plans.scratch import store
 from edgewise.sources.text import read_lines
 
 
@@ -60,7 +60,7 @@ def count_followers(
         F.when(invalid, F.col("token")).alias("token"),
         "reason",
     )
-    with scratch_scope():
+    with output.running():
         tallies = store(tokens.agg(F.count("*").alias("copies")), invalid=total(F.when(invalid, F.col("copies"))))
         output.set_aside(rejected(tallies.rows), tallies.metrics["invalid"])
         if chosen.folds:

@@ -1,8 +1,12 @@
 """The two outputs of a validating job: its result, and the input that it could not use."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
-from edgewise.sources.sinks import OutputFolder
+from edgewise.plans.scratch import job_scope
+from edgewise.sources.sinks import OutputFolder, published_together
 
 EXAMPLES_IN_ERROR = 3
 
@@ -28,7 +32,13 @@ class JobOutput:
     ):
         self.result = OutputFolder(spark, folder, replace)
         self._rejects = OutputFolder(spark, rejects_folder or default_rejects_folder(folder), replace)
-        self._strict = strict
+        self._spark, self._folder, self._strict = spark, folder, strict
+
+    @contextmanager
+    def running(self) -> Iterator[None]:
+        """The span of the job's work: it provides scratch space, and publishes both outputs at its end."""
+        with job_scope(self._spark, self._folder), published_together(self._rejects, self.result):
+            yield
 
     def set_aside(self, rejects: DataFrame, count: int) -> None:
         """Store the ``count`` rejected records or, in a strict run, fail before anything is written."""

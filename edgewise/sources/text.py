@@ -6,6 +6,7 @@ layout is what ``partitionBy("file_name")`` writes, and lets many tasks write on
 
 import re
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +19,33 @@ ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
 def read_lines(spark: SparkSession, folder: str, entries: Sequence[str] | None = None) -> DataFrame:
-    """Read a folder's lines, or only those of the named files or subfolders in it."""
+    """Read a folder's lines, or only those of the named files or subfolders in it.
+
+    Without ``entries``, ``folder`` may also be a file, a pattern, or a comma-separated list of any of these. The
+    names of files from a list start with their location's number in it, so that equal names stay apart.
+    """
+    if entries is None and len(listed_locations(spark, folder)) > 1:
+        listed = read_listed_lines(spark, folder)
+        return listed.select(F.concat_ws("/", "location_no", "file_name").alias("file_name"), "line")
     paths = folder if entries is None else [f"{folder}/{_without_wildcards(name)}" for name in entries]
     if _holds_parts(spark, folder):
         return _named_by_folder(spark.read.schema(PARTS_SCHEMA).option("basePath", folder).text(paths))
     return _named_by_file(spark.read.text(paths))
 
 
+def read_listed_lines(spark: SparkSession, locations: str) -> DataFrame:
+    """The lines of a comma-separated list of locations, each with its ``location_no`` from 1."""
+    numbered = enumerate(listed_locations(spark, locations), 1)
+    return reduce(DataFrame.union, (read_lines(spark, at).withColumn("location_no", F.lit(no)) for no, at in numbered))
+
+
+def listed_locations(spark: SparkSession, locations: str) -> list[str]:
+    """Split at commas, except inside the braces of a pattern or in the name of something that exists."""
+    listed = [location for location in re.split(r",(?![^{]*\})", locations) if location]
+    whole = len(listed) < 2 or (":" not in "".join(listed[1:]) and StoragePath(spark, locations).exists())
+    return [locations] if whole else listed
+
+
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a folder's lines as its files arrive, in the layout that the folder has now."""
     reader = spark.readStream.options(**ANY_FILE_AGE)
