@@ -3,12 +3,13 @@
 import argparse
 import sys
 from collections.abc import Callable, Sequence
-from datetime import timedelta
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from edgewise.jobs.capped import count_triangles, export_capped_edges
+from edgewise.jobs.crawls import merge_crawls
+from edgewise.jobs.derived import write_shards
 from edgewise.jobs.follower_count import FOLD_START_VALUE, VARIANTS, count_followers
 from edgewise.jobs.loading import EdgeTable
 from edgewise.jobs.merging import CurrentFollowerCounts
@@ -34,10 +35,6 @@ EVENT_STREAMS = {
 }
 
 
-def hours(text: str) -> timedelta:
-    return timedelta(hours=float(text))
-
-
 def cap(text: str) -> int | None:
     return None if text == "none" else int(text)
 
@@ -49,7 +46,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     def text_job(name: str, summary: str, **defaults) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=summary)
-        command.add_argument("input_folder")
+        command.add_argument("input_folder", help="a folder, file or pattern, or several separated by commas")
         command.add_argument("output_folder")
         command.add_argument("--strict", action="store_true", help="fail on any invalid record")
         command.add_argument("--replace", action="store_true", help="replace an existing output folder")
@@ -76,6 +73,15 @@ def build_parser() -> argparse.ArgumentParser:
     export = capped_job("export", "copy the edge lines below a cap", job=export_capped_edges)
     export.add_argument("--single-file", action="store_true", help="write one file instead of many")
 
+    text_job("merge-crawls", "merge crawls into one edge list without repeats", job=merge_crawls)
+
+    shard = commands.add_parser("shard", help="store a Parquet edge table as shards with few links between them")
+    shard.add_argument("edges_folder")
+    shard.add_argument("output_folder")
+    shard.add_argument("shards", type=int)
+    shard.add_argument("--replace", action="store_true", help="replace existing shards")
+    shard.set_defaults(run=_run_shard)
+
     load = commands.add_parser("load", help="load new edge files into a stored table")
     load.add_argument("input_folder")
     load.add_argument("table_folder")
@@ -92,7 +98,6 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("input_folder")
     stream.add_argument("job_folder")
     stream.add_argument("--interval", help="keep running with a batch this often, such as '1 minute'")
-    stream.add_argument("--disorder", type=hours, metavar="HOURS", help="how far events can be out of receipt order")
     stream.add_argument("--snapshot", help="Parquet edges for triangle-closures; needed on the first run")
     stream.set_defaults(run=_run_stream)
 
@@ -111,6 +116,10 @@ def _run_text_job(spark: SparkSession, job: Callable[..., int], **arguments) ->
     print(f"{job(spark, **arguments)} invalid record(s) set aside")
 
 
+def _run_shard(spark: SparkSession, edges_folder: str, output_folder: str, shards: int, replace: bool) -> None:
+    write_shards(spark.read.parquet(edges_folder), output_folder, shards, replace=replace)
+
+
 def _run_load(spark: SparkSession, input_folder: str, table_folder: str) -> None:
     print(f"{len(EdgeTable(spark, table_folder).load(input_folder))} new file(s) loaded")
 
@@ -124,18 +133,12 @@ def _run_merge(spark: SparkSession, events_folder: str, table_folder: str, snaps
 
 
 def _run_stream(
-    spark: SparkSession,
-    name: str,
-    input_folder: str,
-    job_folder: str,
-    interval: str | None,
-    disorder: timedelta | None,
-    snapshot: str | None,
+    spark: SparkSession, name: str, input_folder: str, job_folder: str, interval: str | None, snapshot: str | None
 ) -> None:
     if name in FILE_STREAMS:
         job, source = FILE_STREAMS[name](spark, job_folder), stream_lines(spark, input_folder)
     else:
-        job, source = EVENT_STREAMS[name](spark, job_folder, disorder), stream_events(spark, input_folder)
+        job, source = EVENT_STREAMS[name](spark, job_folder), stream_events(spark, input_folder)
     if snapshot:
         if not isinstance(job, events.TriangleClosures):
             raise ValueError(f"{name} takes no snapshot")

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from edgewise.jobs.derived import write_follow_periods
 from edgewise.jobs.merging import CurrentEdges, CurrentFollowerCounts
+from edgewise.jobs.purging import UserRecords
 from edgewise.operators import history
 from edgewise.plans.scratch import scratch_folder
 from edgewise.queries.sql_views import CHANGES, EDGES, NEW_FOLLOWS
 from edgewise.sources.replay import receipt_batches
-from edgewise.sources.tables import read_edges, read_events
+from edgewise.sources.tables import read_edges, read_events, read_table
 
 
 def _merge_archive(target: CurrentEdges, spark: SparkSession, data_dir: str) -> None:
@@ -128,3 +129,25 @@ FROM made x
 JOIN made y ON y.src = x.dst AND y.event_time > x.event_time
 JOIN made z ON z.src = y.dst AND z.dst = x.src AND z.event_time > y.event_time
 WHERE z.event_time <= x.event_time + INTERVAL 24 HOURS"""
+
+
+def account_purge_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete the accounts judged spam from the stored accounts, edges and events, and report who lost what."""
+    records = UserRecords(spark, str(scratch_folder(spark, "job")))
+    records.load(read_table(spark, data_dir, "accounts"), read_edges(spark, data_dir), read_events(spark, data_dir))
+    records.purge(read_table(spark, data_dir, "spam_labels").where("is_spam"))
+    return records.report()
+
+
+ACCOUNT_PURGE_JOB_SQL = """WITH spam AS (SELECT DISTINCT user_id FROM spam_labels WHERE is_spam),
+mentions AS (
+    SELECT unnest(list_distinct([src, dst])) AS user_id, is_edge,
+        coalesce(src IN (FROM spam) OR dst IN (FROM spam), false) AS removed
+    FROM (SELECT src, dst, true AS is_edge FROM follow_edges UNION ALL SELECT src, dst, false FROM follow_events)
+    UNION ALL SELECT user_id, NULL, true FROM spam)
+SELECT user_id, user_id IN (FROM spam) AS purged,
+    count(*) FILTER (removed AND is_edge) AS edges_removed, count(*) FILTER (removed AND NOT is_edge) AS events_removed,
+    count(*) FILTER (NOT removed AND is_edge) AS edges_left,
+    count(*) FILTER (NOT removed AND NOT is_edge) AS events_left,
+    user_id IN (SELECT user_id FROM accounts) AS account_left
+FROM mentions GROUP BY user_id HAVING bool_or(removed)"""

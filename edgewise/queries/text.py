@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from edgewise.jobs.capped import count_triangles, export_capped_edges
+from edgewise.jobs.crawls import MERGED_SCHEMA, merge_crawls
 from edgewise.jobs.follower_count import count_followers
 from edgewise.jobs.loading import EdgeTable
 from edgewise.operators import parsing, profiles
@@ -183,3 +184,19 @@ SELECT src, dst, coalesce(f.n, 0) AS in_files, coalesce(s.n, 0) AS in_snapshot,
 FROM (SELECT src, dst, count(*) AS n FROM valid GROUP BY ALL) f
 FULL JOIN (SELECT src, dst, count(*) AS n FROM edges GROUP BY ALL) s USING (src, dst)
 WHERE f.n IS DISTINCT FROM s.n"""
+
+
+def crawl_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge both crawls into one edge list that tells how often, and in how many of them, each pair occurs."""
+    first, output = _job_folders(spark, data_dir, "edge_lines")
+    merge_crawls(spark, f"{first},{restore_files(read_table(spark, data_dir, 'follower_lines'))}", output)
+    return read_csv(spark, output, MERGED_SCHEMA)
+
+
+CRAWL_MERGE_JOB_SQL = """WITH tokens AS (
+    SELECT crawl, unnest(string_split(line, ' ')) AS token
+    FROM (SELECT 1 AS crawl, line FROM edge_lines UNION ALL SELECT 2, line FROM follower_lines))
+SELECT try_cast(split_part(token, ',', 1) AS BIGINT) AS src, try_cast(split_part(token, ',', 2) AS BIGINT) AS dst,
+    count(*) AS copies, count(DISTINCT crawl)::INTEGER AS crawls
+FROM tokens WHERE regexp_matches(token, '^[+-]?[0-9]+,[+-]?[0-9]+(,|$)') AND src IS NOT NULL AND dst IS NOT NULL
+GROUP BY ALL"""
