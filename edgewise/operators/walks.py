@@ -92,7 +92,7 @@ def cap_sweep(edges: DataFrame, caps: Sequence[int] = CAP_LADDER) -> DataFrame:
         .agg(F.array(*map(below, sorted(set(caps)))).alias("per_cap"), F.expr("min(greatest(user_id, other)) AS least"))
         .selectExpr("inline(per_cap)", "1 AS users", "least")
         .where("least < cap")
-        .drop("least")
+        .select("cap", "edges", "users", "two_paths")
     )
     walks = (
         walk_classes(graph)

@@ -7,10 +7,12 @@ import pytest
 from edgewise.cli import main
 from edgewise.jobs.capped import count_triangles
 from edgewise.jobs.follower_count import count_followers
+from edgewise.plans import scratch
 from edgewise.queries import named_queries
 from edgewise.sources.sinks import read_csv
+from edgewise.sources.text import read_lines
 from edgewise.streaming.files import TriangleCount
-from tests.support import part_files, rows, write_files, written_lines
+from tests.support import Interrupted, interrupted_commit, part_files, rows, write_files, written_lines
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -111,6 +113,29 @@ def test_an_existing_output_is_refused(edges, tmp_path, capsys, job):
     assert written_lines(existing) == ["earlier"]
 
 
+@pytest.mark.parametrize("failing_move", [1, 2])
+def test_a_failed_run_leaves_nothing_in_the_way_of_its_rerun(spark, tokens, output, tmp_path, failing_move):
+    with interrupted_commit(failing_move), pytest.raises(Interrupted):
+        count_followers(spark, tokens, output)
+    assert [path.name for path in tmp_path.iterdir()] == ["tokens"]
+    assert count_followers(spark, tokens, output) == 2
+
+
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job[0])
+def test_a_job_needs_no_shared_folder_but_its_output(edges, output, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(scratch, "_checkpoint_folder", lambda spark: None)
+    monkeypatch.delattr(scratch, "shared_folder")
+    assert main([job[0], edges, output, *job[1:]]) == 0
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["edges", "output", "output-rejected"]
+
+
+def test_inputs_can_be_listed_with_commas(spark, tokens, output, tmp_path):
+    again = write_files(tmp_path / "again", {"a.txt": ["9,2"], "b.txt": ["9,9"], "c.txt": ["9,8"]})
+    assert main(["followers", f"{tokens},{again}/{{a,b}}.txt", output, "RDDF"]) == 0
+    assert written_lines(output) == ["(2,34)", "(3,11)", "(4,11)", "(9,11)"]
+    assert rows(read_lines(spark, write_files(tmp_path / "one,name", {"a": ["1,2"]}))) == [("a", "1,2")]
+
+
 def test_replacing_keeps_the_earlier_output(tokens, tmp_path):
     existing = write_files(tmp_path / "output", {"part-0": ["earlier"]})
     assert main(["followers", tokens, existing, "RDDR", "--replace"]) == 0
