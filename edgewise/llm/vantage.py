@@ -4,26 +4,30 @@ A node splits its fingerprints at their median Hamming distance from one of them
 two fingerprints within ``radius`` of each other differ by at most ``radius`` in that distance, so a search
 crosses a split only from close by. Spark grows the upper levels until the nodes are shards of a bounded size,
 and sends fingerprints near a boundary to the shard across it as guests. Tasks grow the lower levels.
+
+Hamming distances crowd around 32, so every level adds guests, and the work in one tree grows much faster than
+its size. Trees are therefore of a fixed size, and a larger corpus gets more of them, which keeps the work linear.
 """
 
 from collections.abc import Iterator
 from functools import reduce
 from itertools import combinations, count
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from edgewise.llm.tasks import ship_library
 from edgewise.plans.scratch import Stored, store
+from edgewise.plans.shipping import ship_library
 from edgewise.plans.skew import HotKeys, partitions_for
 from edgewise.plans.strategies import build_side
 
 BITS = 64
 LEAF_SIZE = 32
-SHARD_SIZE = 1 << 15
-TREE_SIZE = 1 << 20
+SHARD_SIZE = 1 << 13
+TREE_SIZE = 3 * SHARD_SIZE
 SPLIT_BYTES = 64
 
 
@@ -37,8 +41,7 @@ def spanning_links(
     """
     if not 0 <= radius < BITS:
         raise ValueError(f"the radius must be from 0 to {BITS - 1} bits, not {radius}")
-    masks = _tree_masks(fingerprints.count, radius, tree_size)
-    roots = F.array(*(F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks))
+    roots = _roots(max(1, ceil(fingerprints.count / tree_size)), radius)
     rows = fingerprints.rows.select(F.explode(roots).alias("node"), "fingerprint", F.lit(True).alias("member"))
     shards = _grow_shards(rows, radius, shard_size) if fingerprints.count > shard_size else store(rows)
 
@@ -53,17 +56,19 @@ def spanning_links(
     return members.groupBy(*key).cogroup(probes.groupBy(*key)).applyInArrow(link, "src bigint, dst bigint")
 
 
-def _tree_masks(size: int, radius: int, tree_size: int) -> list[int]:
-    """Fingerprints that agree under a mask share a tree. Up to ``tree_size`` of them, there is just one tree.
+def _roots(trees: int, radius: int) -> Column:
+    """The trees that a fingerprint belongs to, if fingerprints are to be dealt out among this many.
 
-    The work in a tree grows faster than its size, so more fingerprints get a forest. Of ``radius + k`` blocks of
-    bits, a close pair agrees on some ``k``, and so meets in at least one tree.
+    Of ``radius + k`` blocks of bits, a close pair agrees on some ``k``. Dealing once by each choice of ``k`` blocks
+    therefore puts it in one tree at least once. ``k`` is the least that tells so many trees apart: 0 for one tree.
     """
     agreeing = 0
-    while size > tree_size << (BITS * agreeing // max(radius + agreeing, 1)) and radius + agreeing < BITS:
+    while trees > 1 << (BITS * agreeing // max(radius + agreeing, 1)) and radius + agreeing < BITS:
         agreeing += 1
     blocks = [sum(1 << bit for bit in range(first, BITS, radius + agreeing)) for first in range(radius + agreeing)]
-    return np.array([sum(chosen) for chosen in combinations(blocks, agreeing)], np.uint64).view(np.int64).tolist()
+    masks = np.array([sum(chosen) for chosen in combinations(blocks, agreeing)], np.uint64).view(np.int64).tolist()
+    deals = (F.pmod(F.xxhash64(F.col("fingerprint").bitwiseAND(mask)), F.lit(trees)) for mask in masks)
+    return F.array(*(number * trees + tree for number, tree in enumerate(deals)))
 
 
 def _grow_shards(rows: DataFrame, radius: int, shard_size: int) -> Stored:
