@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 GAP = 0
+SCRAMBLE_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -70,10 +71,18 @@ def words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """Hash unsigned 64-bit integers with the SplitMix64 finalizer."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
+    for shift, factor in SCRAMBLE_STEPS:
+        values = (values ^ (values >> shift)) * np.uint64(factor)
     return values ^ (values >> 31)
 
 
+def scramble_one(value: int) -> int:
+    """The same for a single number, without the overhead of an array."""
+    value %= 1 << 64
+    for shift, factor in SCRAMBLE_STEPS:
+        value = (value ^ (value >> shift)) * factor % (1 << 64)
+    return value ^ (value >> 31)
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * logits)

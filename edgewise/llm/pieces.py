@@ -9,6 +9,7 @@ place and from seed to seed, while a retried task repeats its result exactly.
 import heapq
 import os
 import sys
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -19,7 +20,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgewise.llm.arrays import as_lists, as_structs, code_points, offsets_of, scramble
+from edgewise.llm.arrays import as_lists, as_structs, code_points, offsets_of, scramble, scramble_one
 from edgewise.llm.tasks import array_function, text_function
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -68,9 +69,10 @@ class Vocabulary:
         """The piece that each pair of pieces forms, or ``NOTHING``."""
         return self._merged.take(self._pairs.get_indexer(left * self.size + right))
 
-    def merged_pair(self, left: int, right: int) -> int:
-        pair = left * self.size + right
-        return int(self._merged[self._pairs.get_loc(pair)]) if pair in self._pairs else NOTHING
+    @cached_property
+    def merges(self) -> dict[int, tuple[int, int]]:
+        """The same for single pairs: ``left * size + right`` gives the rank and the piece."""
+        return dict(zip(self._pairs.tolist(), zip(self.ranks[self._merged].tolist(), self._merged.tolist())))
 
     def encode(self, texts: pa.Array, keys: np.ndarray, dropout: float) -> pa.ListArray:
         """Texts are cut into runs between characters that no piece holds side by side, and each run is merged."""
@@ -149,9 +151,6 @@ class _Agenda:
         for run in np.flatnonzero(sizes > LONGEST_LOCKSTEP_RUN):
             self._merge_from_heap(cuts[run], cuts[run + 1])
 
-    def _is_skipped(self, places: np.ndarray | slice, pieces: np.ndarray | int) -> np.ndarray:
-        return scramble((self._salts[places] + pieces).view(np.uint64)) >> 32 < self._skip_below
-
     def _merge_in_lockstep(self, places: np.ndarray, sizes: np.ndarray) -> None:
         """All runs take the top of their agendas at once, until none has a candidate left.
 
@@ -164,7 +163,7 @@ class _Agenda:
         def propose(slots: np.ndarray) -> None:
             left = places.take(slots)
             pieces = self._vocabulary.merged(symbols.take(left), symbols.take(places.take(slots + 1)))
-            pieces[self._is_skipped(left, pieces)] = NOTHING
+            pieces[scramble((self._salts.take(left) + pieces).view(np.uint64)) >> 32 < self._skip_below] = NOTHING
             candidates[left] = pieces
 
         bounds = offsets_of(sizes)
@@ -186,24 +185,26 @@ class _Agenda:
 
     def _merge_from_heap(self, start: int, end: int) -> None:
         """The same for one long run, where looking for the top anew in each step would take quadratic time."""
-        symbols = [*self._symbols[start:end].tolist(), NOTHING]
+        symbols, salts = [*self._symbols[start:end].tolist(), NOTHING], self._salts[start:end].tolist()
         before, after = list(range(-1, len(symbols) - 1)), list(range(1, len(symbols) + 1))
+        merges, size = self._vocabulary.merges, self._vocabulary.size
         agenda: list[tuple[int, int, int, int, int]] = []
 
         def propose(left: int) -> None:
-            if left >= 0 and symbols[after[left]] != NOTHING:
-                halves = symbols[left], symbols[after[left]]
-                if (piece := self._vocabulary.merged_pair(*halves)) != NOTHING:
-                    heapq.heappush(agenda, (int(self._vocabulary.ranks[piece]), left, piece, *halves))
+            first, second = symbols[left], symbols[after[left]]
+            if second != NOTHING and (merge := merges.get(first * size + second)):
+                heapq.heappush(agenda, (merge[0], left, merge[1], first, second))
 
         for left in range(end - start):
             propose(left)
         while agenda:
-            _, left, piece, *halves = heapq.heappop(agenda)
-            right, place = after[left], slice(start + left, start + left + 1)
-            if halves == [symbols[left], symbols[right]] and not self._is_skipped(place, piece)[0]:
+            _, left, piece, first, second = heapq.heappop(agenda)
+            right = after[left]
+            is_current = symbols[left] == first and symbols[right] == second
+            if is_current and scramble_one(salts[left] + piece) >> 32 >= self._skip_below:
                 symbols[left], symbols[right] = piece, NOTHING
                 after[left], before[after[right]] = after[right], left
-                propose(before[left])
                 propose(left)
+                if left:
+                    propose(before[left])
         self._symbols[start:end] = symbols[:-1]
