@@ -6,19 +6,21 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgewise.functions.numbers import stable_random
 from edgewise.plans.strategies import build_side
 
 ID_BYTES = 32
+OVERDRAW = 4
 
 
 def sample_texts(docs: DataFrame, ids: DataFrame, size: int, seed: int) -> DataFrame:
-    """The columns of ``ids`` and the ``text``, for the first ``size`` distinct rows of ``ids`` in a hashed order.
+    """The columns of ``ids`` and the ``text``, for at most ``size`` distinct rows of ``ids``, drawn by hash.
 
     Ids are drawn before texts are fetched, so only the drawn texts are shuffled. An id that is null or has no
     text gives no row, and one with several texts gives the first of them.
     """
-    distinct = ids.where("doc_id IS NOT NULL").distinct()
-    drawn = distinct.orderBy(F.xxhash64(F.lit(seed), *ids.columns)).limit(size)
+    named, lot = ids.where("doc_id IS NOT NULL"), stable_random(seed, *ids.columns)
+    drawn = named.where(lot * named.count() < OVERDRAW * size).distinct().orderBy(lot, "doc_id").limit(size)
     texts = docs.select("doc_id", "text").where("text IS NOT NULL")
     fetched = texts.join(build_side(drawn, "broadcast", size * ID_BYTES), "doc_id")
     spread = fetched.repartition(docs.sparkSession.sparkContext.defaultParallelism, "doc_id")

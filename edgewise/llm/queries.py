@@ -18,7 +18,9 @@ from edgewise.llm.top_k import quantize, top_inner_products
 from edgewise.llm.toxicity import ToxicityModel, fit_toxicity
 from edgewise.llm.unigrams import unigram_scores
 from edgewise.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
+from edgewise.sources.paths import StoragePath
 
+TASK_BYTES = 1 << 20
 TOXIC_FROM = 0.3
 SHINGLE_WORDS = 4
 MAX_BIT_DISTANCE = 4
@@ -33,7 +35,11 @@ URL_RULES = (
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """A table of modest size that lies in fewer files than there are cores is dealt out to all of them."""
+    location, cores = f"{data_dir}/{name}.parquet", spark.sparkContext.defaultParallelism
+    rows = spark.read.parquet(location)
+    tasks = StoragePath(spark, location).size() // TASK_BYTES
+    return rows.repartition(min(tasks, cores)) if 1 < tasks < 16 * cores and len(rows.inputFiles()) < cores else rows
 
 
 def in_fold(folds: int, fold: int) -> Column:
@@ -128,6 +134,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# DuckDB has no CRC-32, so this needs a view ``folds`` of doc_id and held_out.
 UNIGRAM_SCORES_SQL = r"""
 WITH tokens AS (
     SELECT doc_id, held_out, unnest(list_append(regexp_extract_all(
