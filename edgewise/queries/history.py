@@ -149,5 +149,5 @@ SELECT user_id, user_id IN (FROM spam) AS purged,
     count(*) FILTER (removed AND is_edge) AS edges_removed, count(*) FILTER (removed AND NOT is_edge) AS events_removed,
     count(*) FILTER (NOT removed AND is_edge) AS edges_left,
     count(*) FILTER (NOT removed AND NOT is_edge) AS events_left,
-    NOT purged AND user_id IN (SELECT user_id FROM accounts) AS account_left
+    user_id IN (SELECT user_id FROM accounts EXCEPT FROM spam) AS account_left
 FROM mentions GROUP BY user_id HAVING bool_or(removed)"""

@@ -202,7 +202,8 @@ class FollowSprees(EventJob):
         )
         # A session's last hour never falls, so a lower bound on it cannot hide a session's newest version.
         recent = F.col("hour") >= batch.metrics["first_hour"] + -self.longest_pause // HOUR
-        stored = draft.find(self.SESSIONS, batch.viewed("src AS user_id"), ["user_id"], recent).where("follow_count > 0")
+        actors = batch.viewed("src AS user_id")
+        stored = draft.find(self.SESSIONS, actors, ["user_id"], recent).where("follow_count > 0")
         columns = ["user_id", "started_at", "ended_at", "follow_count"]
         pieces = bursts.selectExpr(*columns, "true AS is_new").union(stored.selectExpr(*columns, "false"))
         in_order = Window.partitionBy("user_id").orderBy("started_at", "is_new")
