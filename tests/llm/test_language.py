@@ -12,7 +12,7 @@ from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, frame, prose, sto
 from tests.support import rows
 
 # The first two have the same letters, so only their order tells them apart.
-SYLLABLES = {"abc": "abc def ghi", "cba": "cba fed ihg", "el": "κα το μι ρεν", "hi": "कि मा रे सो", "zz": "ka to mi ren"}
+SYLLABLES = {"abc": "abc def ghi", "cba": "cba fed ihg", "el": "κα το μι ρεν", "hi": "कि मा रे सो", "zz": "ka to mi"}
 TRAINING = [(seed, prose(seed, 60, syllables), name) for name, syllables in SYLLABLES.items() for seed in range(8)]
 
 

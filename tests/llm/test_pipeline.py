@@ -14,7 +14,8 @@ from tests.support import rows
 
 CLEAN = {number: prose(number, 150) for number in range(120)} | {120: LONG_TEXT, None: prose(121, 150)}
 TOXIC = {number: prose(number, 150).replace(".", " grolfer.", 5) for number in range(200, 230)}
-JUNK = {number: prose(number, 150).replace(" ", "$$$ ") for number in range(300, 320)} | {320: None, 321: "", 322: "Hi."}
+JUNK = {number: prose(number, 150).replace(" ", "$$$ ") for number in range(300, 320)}
+JUNK |= {320: None, 321: "", 322: "Hi."}
 COPIES = {400: CLEAN[0], 401: CLEAN[0].replace(" ", "  "), 402: LONG_TEXT + " The end."}
 
 

@@ -38,7 +38,8 @@ def test_counts_of_odd_and_repetitive_texts(spark):
     chance = random.Random(0)
     texts = ["".join(chance.choices(["a ", "é ", "A ", "\n", "<"], [30, 9, 1, 4, 1], k=size)) for size in range(150)]
     texts += [*ODD_TEXTS, "x " * 8, "x " * 8, "x " * 9]
-    assessed = with_clashing_columns(documents(spark, texts)).select("doc_id", LineModel().assess("text").alias("found"))
+    docs = with_clashing_columns(documents(spark, texts))
+    assessed = docs.select("doc_id", LineModel().assess("text").alias("found"))
     found = [row.found for row in sorted(assessed.collect())]
     assert [row[:6] for row in found] == [plain_counts(text) for text in texts]
     assert [len(row.content_lines) for row in found] == [(text or "").count("\n") + 1 for text in texts]
