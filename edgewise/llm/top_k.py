@@ -20,7 +20,11 @@ from edgewise.plans.shipping import ship_library
 from edgewise.plans.skew import shuffle_partitions
 
 BLOCK_COMPONENTS = 1 << 21
+EXACT_COMPONENTS = 1 << 15
 DIMENSION_BLOCKS = 8
+TILE_QUERIES = 64
+RUN_CANDIDATES = 2_048
+COMPACT_BELOW = 0.05
 ROUNDING_MARGIN = 1e-9
 
 
@@ -58,7 +62,8 @@ def top_inner_products(
         placed = rows.withColumn(own, F.pmod(F.xxhash64("id", "vector"), F.lit(own_blocks)))
         placed = placed.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(other_blocks - 1))))
         cell = F.col("query_block") * candidate_blocks + F.col("candidate_block")
-        return placed.select(cell.alias("cell"), "id", "vector", "copies").repartition(partitions, "cell")
+        task = (cell % partitions).cast("int").alias("task")
+        return placed.select(task, cell.alias("cell"), "id", "vector", "copies").repartitionById(partitions, "task")
 
     def search(asking: pa.Table, offering: pa.Table) -> pa.Table:
         return _search_cell(asking, offering, width, k)
@@ -66,7 +71,7 @@ def top_inner_products(
     ship_library(queries.sparkSession)
     left = in_cells(asked.rows, "query_block", query_blocks, "candidate_block", candidate_blocks)
     right = in_cells(offered.rows, "candidate_block", candidate_blocks, "query_block", query_blocks)
-    cells = left.groupBy("cell").cogroup(right.groupBy("cell"))
+    cells = left.groupBy("task", "cell").cogroup(right.groupBy("task", "cell"))
     leaders = cells.applyInArrow(search, f"query_id bigint, vec_id bigint, score {kind}")
     best = top_per_group(leaders, ["query_id"], [F.desc("score"), "vec_id"], k)
     return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
@@ -93,59 +98,97 @@ def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
 def _search_cell(asking: pa.Table, offering: pa.Table, width: int, k: int) -> pa.Table:
     offering = offering.sort_by("id")
     ids, copies = offering["id"].to_numpy(), np.minimum(offering["copies"].to_numpy(), k)
-    columns = ColumnStore(_matrix(offering["vector"], width))
+    columns = ColumnStore(ids, _matrix(offering["vector"], width))
     query_ids, queries = asking["id"].to_numpy(), _matrix(asking["vector"], width)
-    found, scores = np.full((len(queries), k), -1), np.zeros((len(queries), k), queries.dtype)
-    own_rows = map(slice, np.searchsorted(ids, query_ids), np.searchsorted(ids, query_ids, "right"))
-    for number, (query, own) in enumerate(zip(queries, own_rows)):
-        rows, products = columns.contenders(query, k, own)
-        order = np.argsort(-products, kind="stable")[:k]
-        order = np.repeat(order, copies[rows[order]])[:k]
-        found[number, : len(order)], scores[number, : len(order)] = rows[order], products[order]
-    filled = found >= 0
-    return pa.table(
-        {"query_id": np.repeat(query_ids, filled.sum(axis=1)), "vec_id": ids[found[filled]], "score": scores[filled]}
-    )
+    tables = []
+    for tile in np.array_split(np.arange(len(queries)), 1 + len(queries) // TILE_QUERIES):
+        asked, rows, scores = columns.best(query_ids[tile], queries[tile], k)
+        kept = np.repeat(np.arange(len(rows)), copies[rows])
+        kept = kept[_places(asked[kept]) < k]
+        found = {"query_id": query_ids[tile][asked[kept]], "vec_id": ids[rows[kept]], "score": scores[kept]}
+        tables.append(pa.table(found))
+    return pa.concat_tables(tables)
 
 
 class ColumnStore:
-    """Vectors in blocks of dimensions, the weightiest first, with the length that remains after each block."""
+    """Vectors in the order of their ``ids``, as blocks of dimensions with the length that remains after each.
 
-    def __init__(self, vectors: np.ndarray):
-        self._vectors = vectors
+    The weightiest dimensions come first, since they tighten the bounds most.
+    """
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
+        self._ids, self._vectors = ids, vectors
         columns = vectors.T.astype(np.float64)
         order = np.argsort(-np.square(columns).sum(axis=1), kind="stable")
         self._dimensions = np.array_split(order, min(DIMENSION_BLOCKS, len(order)))
-        self._blocks = [np.ascontiguousarray(columns[dimensions]) for dimensions in self._dimensions]
-        lengths, *self._remaining = _remaining_lengths(self._blocks)
-        self._longest = lengths.max(initial=0)
-
-    def contenders(self, query: np.ndarray, k: int, excluded: slice) -> tuple[np.ndarray, np.ndarray]:
-        """In order, the rows that no bound could rule out of the best ``k``, and their exact products."""
-        parts = [query[dimensions].astype(np.float64) for dimensions in self._dimensions]
-        length, *ahead = _remaining_lengths(parts)
-        margin = ROUNDING_MARGIN * length * self._longest
-        everyone = rows = np.arange(len(self._vectors))
-        partial, bar = np.zeros(len(rows)), np.finfo(np.float64).min
-        partial[excluded] = -np.inf
-        for step, (part, block, remaining) in enumerate(zip(parts, self._blocks, self._remaining)):
-            if rows is not everyone:
-                block, remaining = block.take(rows, axis=1), remaining.take(rows)
-            partial += part @ block
-            if step % 2 and len(rows) > k:
-                leaders = np.argpartition(partial, -k)[-k:]
-                if partial[leaders].min() > -np.inf:
-                    bar = max(bar, (self._vectors[rows[leaders]] @ query.astype(np.float64)).min() - margin)
-            hopeful = partial + ahead[step] * remaining >= bar
-            # Gathering columns costs more than scanning them until most candidates are out.
-            if 4 * np.count_nonzero(hopeful) <= len(rows) or step == len(parts) - 1:
-                rows, partial = rows.compress(hopeful), partial.compress(hopeful)
-        if query.dtype.kind == "i" and np.abs(partial).max(initial=0) >= 2.0**63:
-            raise OverflowError("an inner product does not fit in 64 bits")
-        return rows, np.einsum("ij,j->i", self._vectors[rows], query)
-
-
-def _remaining_lengths(blocks: list[np.ndarray]) -> np.ndarray:
-    """The Euclidean length over all blocks, then over all but the first, and so on down to none."""
-    masses = np.array([np.square(block).sum(axis=0) for block in blocks])
-    return np.sqrt(np.concatenate([np.cumsum(masses[::-1], axis=0)[::-1], np.zeros_like(masses[:1])]))
+        self._lengths, self._steps = _bound_steps(columns, self._dimensions)
+        for step in self._steps:
+            step[-1] *= -1
+
+    def best(self, ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query numbers, rows and exact scores, best first for each query.
+
+        Candidates come in growing runs, each of which has to beat the k-th best of those before it.
+        """
+        lengths, steps = _bound_steps(queries.T.astype(np.float64), self._dimensions)
+        # Later rows lose ties, so with whole numbers they must be clearly better.
+        lead = 0.5 * (queries.dtype.kind == "i") - ROUNDING_MARGIN * lengths * self._lengths.max(initial=0)
+        bars = np.full(len(queries), -np.inf)
+        leaders = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, queries.dtype)
+        run = slice(0, k)
+        while run.start < len(self._ids):
+            asked, rows = self._contenders(steps, np.outer(lengths, self._lengths[run]) - bars[:, None], run)
+            is_other = self._ids[rows] != ids[asked]
+            asked, rows = asked[is_other], rows[is_other]
+            asked, rows, scores = map(np.concatenate, zip(leaders, (asked, rows, self._exact(queries, asked, rows))))
+            order = np.lexsort((rows, -scores, asked))
+            places = _places(asked[order])
+            kept, last = order[places < k], order[places == k - 1]
+            leaders = asked[kept], rows[kept], scores[kept]
+            bars[asked[last]] = scores[last] + lead[asked[last]]
+            run = slice(run.stop, run.stop + min(run.stop, RUN_CANDIDATES))
+        return leaders
+
+    def _contenders(self, steps: list[np.ndarray], slack: np.ndarray, run: slice) -> tuple[np.ndarray, np.ndarray]:
+        """The queries and rows of ``run`` whose ``slack``, the upper bound less the query's bar, never turns negative.
+
+        Whole columns are multiplied while many pairs are left. After that the survivors are compacted into a list.
+        """
+        blocks = zip(steps, self._steps)
+        for own, block in blocks:
+            slack += own.T @ block[:, run]
+            if np.count_nonzero(slack >= 0) <= COMPACT_BELOW * slack.size:
+                break
+        survivors = np.flatnonzero(slack >= 0)
+        asked, rows = np.divmod(survivors, slack.shape[1])
+        rows, slack = rows + run.start, slack.take(survivors)
+        for own, block in blocks:
+            slack += np.einsum("ij,ij->j", own.take(asked, axis=1), block.take(rows, axis=1))
+            asked, rows, slack = (values.compress(slack >= 0) for values in (asked, rows, slack))
+        return asked, rows
+
+    def _exact(self, queries: np.ndarray, asked: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        scores = []
+        for piece in np.array_split(np.arange(len(rows)), 1 + len(rows) * queries.shape[1] // EXACT_COMPONENTS):
+            left, right = queries[asked[piece]], self._vectors[rows[piece]]
+            if left.dtype.kind == "i" and (np.abs(np.einsum("ij,ij->i", left, right, dtype=float)) >= 2.0**63).any():
+                raise OverflowError("an inner product does not fit in 64 bits")
+            scores.append((left * right).sum(axis=1))
+        return np.concatenate(scores)
+
+
+def _bound_steps(columns: np.ndarray, dimensions: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The vectors' lengths, and their blocks with two more rows: the length that remains after and before each.
+
+    With the last row negated on one side, the product of two such blocks is the change of the upper bound: the
+    block's own share of the score comes in, and the allowance for the remaining mass shrinks.
+    """
+    masses = np.array([np.square(columns[block]).sum(axis=0) for block in dimensions])
+    rests = np.sqrt([*np.cumsum(masses[::-1], axis=0)[::-1], np.zeros(columns.shape[1])])
+    steps = (np.vstack([columns[block], rests[at + 1], rests[at]]) for at, block in enumerate(dimensions))
+    return rests[0], [np.ascontiguousarray(step) for step in steps]
+
+
+def _places(groups: np.ndarray) -> np.ndarray:
+    """Each element's position, from 0, among its equals in a sorted array."""
+    return np.arange(len(groups)) - np.searchsorted(groups, groups)

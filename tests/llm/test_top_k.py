@@ -14,15 +14,16 @@ WHOLE_NUMBERS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.int64(
 
 
 @pytest.mark.parametrize("spread", [2, 50, 10**8])
-def test_bounds_drop_most_candidates_but_none_of_the_best(spread):
-    vectors = np.random.default_rng(0).integers(-spread, spread, (2000, 21))
-    columns = ColumnStore(vectors)
-    for own in range(20):
-        found, products = columns.contenders(vectors[own], 5, slice(own, own + 1))
-        scores = vectors @ vectors[own]
-        fifth = np.sort(np.delete(scores, own))[-5]
-        assert set(np.flatnonzero(scores >= fifth)) - {own} == set(found)
-        assert np.array_equal(products, scores[found])
+def test_bounds_drop_most_candidates_but_none_of_the_best(monkeypatch, spread):
+    vectors, ids = np.random.default_rng(0).integers(-spread, spread, (4000, 21)), np.arange(4000)
+    columns, completed = ColumnStore(ids, vectors), []
+    exact = columns._exact
+    monkeypatch.setattr(columns, "_exact", lambda *given: completed.append(len(given[-1])) or exact(*given))
+    asked, found, products = columns.best(ids[:20], vectors[:20], 5)
+    for own, scores in enumerate(vectors[:20] @ vectors.T):
+        best = [row for row in np.argsort(-scores, kind="stable") if row != own][:5]
+        assert (found[asked == own].tolist(), products[asked == own].tolist()) == (best, scores[best].tolist())
+    assert sum(completed) < 0.02 * 20 * 4000
 
 
 def test_typical_and_odd_vectors(spark, small_dir, tmp_path):
