@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import permutations
+from itertools import islice, permutations
 from math import ceil
 
 import pytest
@@ -12,6 +12,9 @@ from edgewise.cli import main
 from edgewise.jobs.purging import EDGES, UserRecords
 from edgewise.learning.countries import infer_countries
 from edgewise.operators import cliques, cover
+from edgewise.operators.edges import links
+from edgewise.operators.graphs import LinkGraph
+from edgewise.operators.sharding import assign_shards
 from edgewise.queries import named_queries
 from edgewise.sources.tables import read_edges, read_table
 from tests.brute_force import Graph
@@ -65,27 +68,51 @@ def test_friend_cliques(spark, odd_dir, as_if_large):
     assert rows(found) == sorted((group, len(group)) for group in maximal)
 
 
-def test_shards_are_balanced_beat_greedy_placement_and_can_be_read_alone(spark, small_dir, tmp_path):
-    assert main(["shard", f"{small_dir}/follow_edges.parquet", str(tmp_path), "4"]) == 0
-    graph, found = Graph(stored_rows(small_dir, "follow_edges")), rows(spark.read.parquet(f"{tmp_path}/users"))
-    shard_of, greedy, sizes = {user: shard for user, _, shard, _ in found}, {}, Counter()
+def greedy_shards(graph: Graph, shards: int) -> dict[int, int]:
+    """Users, by id, each join most of their neighbours so far among the shards that have room."""
+    placed, sizes = {}, Counter()
     for user in sorted(graph.users):
-        pull = Counter(greedy[other] for other in graph.neighbours[user] if other in greedy)
-        open_shards = (shard for shard in range(4) if sizes[shard] < len(graph.users) / 4)
-        greedy[user] = min(open_shards, key=lambda shard: (-pull[shard], sizes[shard]))
-        sizes[greedy[user]] += 1
+        pull = Counter(placed[other] for other in graph.neighbours[user] if other in placed)
+        open_shards = (shard for shard in range(shards) if sizes[shard] < len(graph.users) / shards)
+        placed[user] = min(open_shards, key=lambda shard: (-pull[shard], sizes[shard]))
+        sizes[placed[user]] += 1
+    return placed
+
+
+def assert_balanced_and_better_than_greedy(found: list[tuple], graph: Graph, shards: int) -> None:
+    shard_of, greedy = {user: shard for user, _, shard, _ in found}, greedy_shards(graph, shards)
 
     def remote(placed, user):
         return sum(placed[other] != placed[user] for other in graph.neighbours[user])
 
     assert found == [(user, len(graph.neighbours[user]), shard_of[user], remote(shard_of, user)) for user in greedy]
-    assert max(Counter(shard_of.values()).values()) <= ceil(1.1 * len(graph.users) / 4)
+    assert set(shard_of.values()) == set(range(shards))
+    assert max(Counter(shard_of.values()).values()) <= ceil(1.1 * len(graph.users) / shards)
     assert sum(row[3] for row in found) < sum(remote(greedy, user) for user in greedy)
-    members = [user for user in greedy if shard_of[user] == 2]
-    expected = sorted((user, other) for user in members for other in graph.neighbours[user])
+
+
+def test_shards_are_balanced_beat_greedy_placement_and_can_be_read_alone(spark, small_dir, tmp_path):
+    assert main(["shard", f"{small_dir}/follow_edges.parquet", str(tmp_path), "4"]) == 0
+    graph, found = Graph(stored_rows(small_dir, "follow_edges")), rows(spark.read.parquet(f"{tmp_path}/users"))
+    assert_balanced_and_better_than_greedy(found, graph, 4)
+    expected = sorted((user, other) for user, _, shard, _ in found if shard == 2 for other in graph.neighbours[user])
     assert rows(spark.read.parquet(f"{tmp_path}/neighbours/shard=2")) == expected
 
 
+@pytest.mark.parametrize("sizes", [(100, 100, 100, 100, 100, 100), (250, 90, 90, 90, 30, 20, 20, 10)])
+def test_shards_keep_circles_with_scattered_ids_together_where_they_fit(spark, sizes):
+    chance = random.Random(0)
+    ids = iter(chance.sample(range(10**6), sum(sizes)))
+    circles = [list(islice(ids, size)) for size in sizes]
+    edges = [tuple(chance.sample(circle, 2)) for circle in circles for _ in range(10 * len(circle))]
+    found = rows(assign_shards(LinkGraph(links(edge_frame(spark, edges)))))
+    assert_balanced_and_better_than_greedy(found, Graph(edges), 6)
+
+
+def test_users_without_neighbours_get_no_shard(spark):
+    assert rows(assign_shards(LinkGraph(links(edge_frame(spark, [(1, 1), (None, 2)]))))) == []
+
+
 def test_countries_match_the_neighbours_majority_and_ignore_held_out_ones(spark, medium_dir):
     graph = Graph(stored_rows(medium_dir, "follow_edges"))
     country = {user: country for user, _, country, _ in stored_rows(medium_dir, "accounts")}
