@@ -4,16 +4,17 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from edgewise.functions.numbers import stable_random, total
-from edgewise.operators.edges import by_link, complete_edges
-from edgewise.operators.graphs import ROW_OVERHEAD_BYTES, LinkGraph
-from edgewise.operators.walks import walk_classes
+from edgewise.operators.edges import complete_edges
+from edgewise.operators.graphs import ROW_OVERHEAD_BYTES
+from edgewise.operators.walks import triangle_count
 from edgewise.plans.scratch import Stored, store
-from edgewise.plans.skew import HotKeys
-from edgewise.plans.strategies import AUTOMATIC_REPLICATION_LIMIT, build_side
+from edgewise.plans.strategies import build_side
 
 MIN_HITS = 400
+MAX_CHANCE = 0.25
 SIGNS = 8
 USUAL_COPIES = 4
+PATH_BYTES = 160
 
 
 def _is_drawn(user: str, chance: float, seed: int) -> Column:
@@ -37,78 +38,88 @@ def sample_users(edges: DataFrame, chance: float = 0.1, seed: int = 0) -> DataFr
 
 
 def approx_triangle_count(edges: DataFrame, error: float = 0.025, probes: int = 20_000, seed: int = 0) -> DataFrame:
-    """The exact number of ``edges`` and an unbiased estimate of a third of the closed three-step walks.
+    """The exact number of ``edges`` and an estimate of a third of the closed three-step walks.
 
-    Pairs are drawn by hash as they are scanned, so only the drawn ones are ever shuffled, stored or searched
-    (Tsourakakis, Kang, Miller and Faloutsos, 2009). The chance is such that ``probes`` triangles would survive if
-    there were one per edge. It doubles until the estimate's own relative standard error is at most ``error``; a
-    graph with very few triangles thus ends up counted exactly.
+    About ``probes`` pairs are drawn by hash as they are scanned, and further scans pick out only the edges that
+    continue and close them, so the graph is never shuffled or stored. The sample grows fourfold until the estimate's
+    own relative standard error is at most ``error``. A graph that would need over a quarter of its pairs for that,
+    being small or nearly free of triangles, is counted exactly.
     """
+    edges = complete_edges(edges).select("src", "dst")
     users = _profile_users(edges)
-    size = users.metrics["ends"] // 2
-    chance = (probes / max(size, 1)) ** (1 / 3)
-    while True:
-        chance = min(chance, 1.0)
-        least_visible = MIN_HITS / chance**3
-        tally = _tally_triangles(_thinned(edges, users, chance, error * least_visible, seed), chance)
-        if chance == 1 or (tally.estimate >= least_visible and tally.variance <= (error * tally.estimate) ** 2):
+    size = users.metrics["edges"]
+    chance = probes / max(size, 1)
+    while chance <= MAX_CHANCE:
+        estimate, variance = _tally_triangles(edges, _draw_pairs(edges, users, chance, seed), users)
+        if 3 * chance * estimate >= MIN_HITS and variance <= (error * estimate) ** 2:
             break
-        chance *= 2
+        chance *= 4
+    else:
+        estimate = sum(row.closed_walks for row in triangle_count(edges).collect()) / 3
     return edges.sparkSession.range(1).select(
-        F.lit(size).cast("long").alias("edges"), F.lit(float(f"{tally.estimate:.10g}")).alias("triangles_estimate")
+        F.lit(size).cast("long").alias("edges"), F.lit(float(f"{estimate:.10g}")).alias("triangles_estimate")
     )
 
 
 def _profile_users(edges: DataFrame) -> Stored:
-    """Each user's edge ``ends``, and whether they have a much ``repeated`` pair.
+    """Each user's edge ``ends``, how many of them are ``followers``, and whether they have a much ``repeated`` pair.
 
     Copies of a pair share their random signs, so sums of signs reveal them without grouping by pair (Alon, Matias
     and Szegedy, 1996).
     """
-    ends = complete_edges(edges).selectExpr("explode(array(src, dst)) AS user_id", "hash(src, dst) AS signs")
+    ends = edges.selectExpr("posexplode(array(src, dst)) AS (is_followed, user_id)", "hash(src, dst) AS signs")
     squares = " + ".join(f"power(2 * sum(getbit(signs, {bit})) - count(*), 2)" for bit in range(SIGNS))
     repeated = F.expr(f"({squares}) / {SIGNS} > {USUAL_COPIES} * count(*) AS repeated")
-    return store(ends.groupBy("user_id").agg(F.count("*").alias("ends"), repeated), ends=total("ends"))
+    users = ends.groupBy("user_id").agg(F.count("*").alias("ends"), F.sum("is_followed").alias("followers"), repeated)
+    return store(users, edges=total("followers"), repeated=F.count_if("repeated"))
 
 
-def _thinned(edges: DataFrame, users: Stored, chance: float, hub_ends: float, seed: int) -> LinkGraph:
-    """The drawn pairs with their copies, which are counted negatively for a pair that was not left to chance.
+def _profiles_at(corner: str, users: DataFrame) -> DataFrame:
+    return users.toDF(corner, *(f"{corner}_{name}" for name in users.columns[1:]))
 
-    Those are the pairs that might hold a large share of all triangles, and whose absence no sample would reveal:
-    between two hubs, next to a much repeated pair, and self-follows.
+
+def _draw_pairs(edges: DataFrame, users: Stored, chance: float, seed: int) -> Stored:
+    """The drawn pairs, each to be continued at its cheaper end: ``onwards`` from ``dst``, or else back from ``src``.
+
+    Pairs next to a much repeated one are not left to chance. They might hold most triangles, and no sample would
+    reveal their absence.
     """
-    notable = users.rows.where(F.col("repeated") | (F.col("ends") >= hub_ends))
-    size = users.count * ROW_OVERHEAD_BYTES
-    rows, hot = complete_edges(edges), HotKeys({})
-    if size > AUTOMATIC_REPLICATION_LIMIT:
-        size, hot = notable.count() * ROW_OVERHEAD_BYTES, HotKeys.from_counts(notable, "user_id", F.col("ends"))
+    repeaters = users.rows.where("repeated").select("user_id", "repeated")
+    repeaters = build_side(repeaters, "broadcast", users.metrics["repeated"] * ROW_OVERHEAD_BYTES)
     for end in ("src", "dst"):
-        flags = notable.selectExpr(f"user_id AS {end}", f"repeated AS {end}_repeats")
-        rows = hot.join(rows, build_side(flags, "broadcast", size), end, "left")
-    certain = F.expr("src = dst OR src_repeats OR dst_repeats OR (src_repeats IS NOT NULL AND dst_repeats IS NOT NULL)")
-    sign = F.when(certain, -1).when(stable_random(seed, "src", "dst") < chance, 1)
-    drawn = by_link(rows.withColumn("sign", sign).where("sign IS NOT NULL"))
-    return LinkGraph(
-        drawn.agg(
-            F.expr("sum(sign) FILTER (WHERE src <= dst) AS forward"),
-            F.expr("sum(sign) FILTER (WHERE src >= dst) AS backward"),
-        )
-    )
+        edges = edges.join(_profiles_at(end, repeaters), end, "left")
+    drawn = edges.withColumn("chance", F.when(F.expr("src_repeated OR dst_repeated"), 1.0).otherwise(chance))
+    drawn = drawn.where(stable_random(seed, "src", "dst") < F.col("chance"))
+    pairs = drawn.groupBy("src", "dst", "chance").agg(F.count("*").cast("double").alias("copies"))
+    pairs = pairs.join(_profiles_at("src", users.rows), "src").join(_profiles_at("dst", users.rows), "dst")
+    return store(pairs.selectExpr("*", "dst_ends - dst_followers < src_followers AS onwards"))
 
 
-def _tally_triangles(graph: LinkGraph, chance: float) -> Row:
-    """The Horvitz-Thompson ``estimate`` and its ``variance``, in which triangles that share a drawn pair covary."""
-    survival = F.pow(F.lit(chance), F.expr("int(ab > 0) + int(bc > 0) + int(ca > 0)"))
-    term = F.abs("copies") * F.col("rotations") / 3 / survival
-    sides = walk_classes(graph).select(
-        F.expr("stack(3, a, b, ab > 0, b, c, bc > 0, c, a, ca > 0) AS (src, dst, drawn)"),
-        term.alias("term"),
-        (term * term * (1 - survival)).alias("variance"),
-    )
-    per_pair = sides.groupBy("src", "dst", "drawn").agg(
-        F.expr("sum(term) / 3 AS estimate"),
-        F.expr("sum(variance) / 3 AS alone"),
-        F.expr("IF(drawn, power(sum(term), 2) - sum(term * term), 0) AS shared"),
-    )
-    variance = F.col("alone") + (1 - chance) * F.col("shared")
-    return per_pair.agg(total("estimate").alias("estimate"), total(variance).alias("variance")).first()
+def _extend(paths: DataFrame, steps: DataFrame, keys: list[str], size: int) -> DataFrame:
+    """Join at most ``size`` paths to the ``steps`` that fit them. Copies of a step are multiplied, not joined."""
+    paths = build_side(paths, "broadcast", size * PATH_BYTES)
+    fitting = steps.join(paths, keys, "semi").groupBy(*steps.columns).count()
+    return fitting.join(paths, keys).withColumn("copies", F.expr("copies * count")).drop("count")
+
+
+def _tally_triangles(edges: DataFrame, pairs: Stored, users: Stored) -> Row:
+    """The Horvitz-Thompson estimate and its variance.
+
+    The three pairs of a triangle share the credit for it. The better connected both ends of a pair are, the less it
+    gets, so a pair of hubs never holds much. If some of the three are sure to be drawn, the others get nothing.
+    """
+    steps = edges.selectExpr("stack(2, src, true, dst, dst, false, src) AS (corner, onwards, third)")
+    sides = pairs.rows.selectExpr("*", "IF(onwards, dst, src) AS corner")
+    paths = _extend(sides, steps, ["corner", "onwards"], pairs.count)
+    paths = store(paths.selectExpr("*", "IF(onwards, third, dst) AS gap_src", "IF(onwards, src, third) AS gap_dst"))
+    walks = _extend(paths.rows, edges.toDF("gap_src", "gap_dst"), ["gap_src", "gap_dst"], paths.count)
+    walks = walks.join(_profiles_at("third", users.rows), "third")
+
+    def claim(one: str, other: str, opposite: str) -> Column:
+        entitled = f"{one}_repeated OR {other}_repeated OR NOT {opposite}_repeated"
+        return F.expr(f"int({entitled}) / least({one}_ends, {other}_ends)")
+
+    own = claim("src", "dst", "third")
+    credit = F.col("copies") * own / (own + claim("dst", "third", "src") + claim("third", "src", "dst"))
+    per_pair = walks.groupBy("src", "dst", "chance").agg(F.sum(credit / F.col("chance")).alias("term"))
+    return per_pair.agg(total("term"), total(F.expr("(1 - chance) * term * term"))).first()

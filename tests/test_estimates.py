@@ -85,6 +85,14 @@ def test_triangle_estimate(spark, run, edges, data_dir):
     assert run("approx_triangle_count") == [(len(edges), pytest.approx(exact, rel=0.1))]
 
 
+def test_triangle_estimate_draws_a_sample_instead_of_counting(spark, medium_dir, monkeypatch):
+    edges = read_edges(spark, medium_dir)
+    exact = walks.triangle_count(edges).first().closed_walks / 3
+    monkeypatch.delattr(sampling, "triangle_count")
+    estimate = sampling.approx_triangle_count(edges, error=0.05, probes=10_000).first().triangles_estimate
+    assert estimate == pytest.approx(exact, rel=0.1)
+
+
 def test_triangle_estimate_when_single_pairs_hold_most_triangles(spark):
     book = spark.range(20_000).selectExpr("stack(2, -2L, id, id, -1L) AS (src, dst)")
     edges = book.union(edge_frame(spark, [(-1, -2), (-5, -6), (-6, -7), *[(-7, -5)] * 10_000]))
@@ -93,6 +101,19 @@ def test_triangle_estimate_when_single_pairs_hold_most_triangles(spark):
     assert rows(sampling.approx_triangle_count(edges.repartition(3), probes=1000)) == found
 
 
+def test_the_credits_of_all_pairs_add_up_to_the_exact_triangle_count(spark, odd_dir, monkeypatch, as_if_large):
+    monkeypatch.setattr(sampling, "MAX_CHANCE", 1)
+    monkeypatch.setattr(sampling, "MIN_HITS", 0)
+    edges = read_edges(spark, odd_dir).union(edge_frame(spark, [(-5, -6), (-6, -7), (-6, -6), *[(-7, -5)] * 100]))
+    size, exact = edges.dropna().count(), walks.triangle_count(edges).first().closed_walks / 3
+    assert rows(sampling.approx_triangle_count(edges, probes=size)) == [(size, pytest.approx(exact))]
+
+
+def test_a_lone_triangle_is_not_lost_to_sampling(spark):
+    edges = spark.range(5_000).selectExpr("id AS src", "id + 1 AS dst").union(edge_frame(spark, [(2, 0)]))
+    assert rows(sampling.approx_triangle_count(edges, probes=500)) == [(5_001, 1.0)]
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_distance_distribution(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
