@@ -83,6 +83,21 @@ def locate_damage(trees: DataFrame, replicas: Sequence[str]) -> DataFrame:
     return _findings(_disputed(nodes, replicas, "digest", "length", "record_id", "url"), replicas)
 
 
+def net_damage(findings: DataFrame) -> DataFrame:
+    """What is left of the findings of ``locate_damage`` without the records that only moved within their file.
+
+    An insertion or a cut shifts all later records, each of which is then missed at one place and found at another.
+    These cancel out here. A row has ``replica``, ``file_name``, a ``digest``, the first ``offset`` at which it is
+    disputed, and the ``surplus`` of copies that the replica holds: negative for lost bytes, positive for foreign
+    ones. Repeated findings count once, other columns are ignored, and no findings give no rows.
+    """
+    sides = findings.selectExpr(
+        "replica", "file_name", "offset", "stack(2, expected_digest, -1, found_digest, 1) AS (digest, sign)"
+    )
+    by_digest = sides.where("digest IS NOT NULL").distinct().groupBy("replica", "file_name", "digest")
+    return by_digest.agg(F.min("offset").alias("offset"), F.sum("sign").alias("surplus")).where("surplus <> 0")
+
+
 def _parent(level: int) -> Column:
     file_name, position = PARENTS[level]
     return F.expr(f"named_struct('file_name', {file_name}, 'position', {position})").alias("parent")

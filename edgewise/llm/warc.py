@@ -27,6 +27,8 @@ GZIP_FORMAT = 16 + zlib.MAX_WBITS
 READ_BYTES = 1 << 13
 BUFFER_BYTES = 1 << 22
 MAX_HEADER_BYTES = 1 << 22
+# Hadoop's names for the stores that Arrow knows under another.
+ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 INDEX = pa.schema(
     {
@@ -41,9 +43,15 @@ INDEX = pa.schema(
 RECORDS = INDEX.append(pa.field("record_type", pa.string())).append(pa.field("content", pa.binary()))
 
 
+def arrow_uri(location: str) -> str:
+    """A location as Hadoop prints it, in the form that Arrow reads."""
+    scheme, colon, rest = location.partition(":")
+    return quote(ARROW_SCHEMES.get(scheme, scheme) + colon + rest, safe=":/@")
+
+
 def open_location(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """The file system and path of a location as Hadoop prints it, for use inside tasks."""
-    return pyarrow.fs.FileSystem.from_uri(quote(location, safe=":/@"))
+    return pyarrow.fs.FileSystem.from_uri(arrow_uri(location))
 
 
 def write_warc(pages: DataFrame, folder: str, captured_at: datetime) -> DataFrame:

@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from edgewise.llm import fixity
-from edgewise.llm.fixity import locate_damage, merkle_trees, replica_roots
-from edgewise.llm.warc import INDEX, read_warc, write_warc
+from edgewise.llm.fixity import locate_damage, merkle_trees, net_damage, replica_roots
+from edgewise.llm.warc import INDEX, arrow_uri, read_warc, write_warc
 from tests.llm.support import ODD_TEXTS, PAGES, frame, with_clashing_columns
 from tests.support import rows
 
@@ -66,6 +66,26 @@ def test_damage_on_disk_is_traced_to_its_records(spark, archive, tmp_path):
     assert rows(found) == [("mirror", entry.offset, finding, entry.record_id) for entry, finding in wanted]
 
 
+def test_records_that_a_cut_or_an_insertion_only_shifted_cancel_out(spark, archive, tmp_path):
+    folder, index = archive
+    entries = sorted(index.collect())
+    name, starts = entries[0].file_name, [entry.offset for entry in entries]
+    intact = (folder / name).read_bytes()
+    (tmp_path / name).write_bytes(intact[: starts[1]] + intact[starts[2] : starts[4]] + b"noise" + intact[starts[4] :])
+    mirror = read_warc(spark, str(tmp_path)).select(index.columns).withColumn("replica", F.lit("mirror"))
+    found = locate_damage(merkle_trees(index.withColumn("replica", F.lit("index")).union(mirror)), ["index", "mirror"])
+    assert set(rows(net_damage(with_clashing_columns(found.union(found))))) == {
+        ("mirror", name, entries[1].digest, starts[1], -1),
+        ("mirror", name, hashlib.sha256(b"noise").hexdigest(), starts[4] - entries[1].length, 1),
+    }
+    assert rows(net_damage(found.limit(0))) == []
+
+
+def test_hadoop_locations_are_spelled_for_arrow():
+    assert arrow_uri("s3a://bucket/50% of it") == "s3://bucket/50%25%20of%20it"
+    assert arrow_uri("hdfs://node:8020/s3a:/x") == "hdfs://node:8020/s3a:/x"
+
+
 @pytest.fixture(scope="module")
 def trees(spark):
     """Four replicas of 2,000 records, of which a and d are intact."""
