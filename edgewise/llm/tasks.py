@@ -1,5 +1,6 @@
 """Run NumPy code inside Spark tasks, on slices of Arrow batches that bound its memory."""
 
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -12,6 +13,7 @@ from edgewise.plans.shipping import ship_library
 
 SLICE_BYTES = 1 << 19
 ROW_BYTES = 16
+WHITE_SPACE = re.compile(rb"\s")
 
 
 def whole_text(text: Column | str) -> Column:
@@ -29,6 +31,18 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
         start = stop
 
 
+def portions(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """A slice of several texts as it is, and a single text in parts that end at the first white space past ``size``."""
+    if len(texts) != 1:
+        yield texts
+        return
+    content, start = texts[0].as_buffer().to_pybytes(), 0
+    while cut := WHITE_SPACE.search(content, start + size):
+        yield pa.array([content[start : cut.start()]], pa.string())
+        start = cut.start()
+    yield pa.array([content[start:]], pa.string())
+
+
 def array_function(function: Callable[..., pa.Array], returns: str, *columns: Column | str) -> Column:
     """The column that ``function`` computes from one Arrow array for each of ``columns``."""
 

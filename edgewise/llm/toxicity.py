@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from edgewise.llm.arrays import GAP, as_lists, as_structs, letters, offsets_of, owners_of, scramble, sigmoid
 from edgewise.llm.fitting import descend, sample_texts
-from edgewise.llm.tasks import map_batches, slices, text_function, whole_text
+from edgewise.llm.tasks import map_batches, portions, slices, text_function, whole_text
 from edgewise.plans.scratch import Stored, store
 
 STEM_LENGTHS = (4, 5, 6, 7)
@@ -45,12 +45,11 @@ class ToxicityModel:
         """
 
         def scores(texts: pa.Array) -> pa.Array:
-            hashes, word_numbers, offsets = _hashed_words(texts)
-            sizes, owners = np.diff(offsets), owners_of(offsets)
+            owners, places, columns, sizes = _hits(texts, self.features)
             parts = 1 + sizes // PASSAGE_WORDS
             firsts = offsets_of(parts)
-            passages = firsts[owners] + (np.arange(len(owners)) - offsets[owners]) * parts[owners] // sizes[owners]
-            rows, columns, values = _occurrences(hashes, word_numbers, passages, self.features)
+            passages = firsts[owners] + places * parts[owners] // sizes[owners]
+            rows, columns, values = _occurrences(passages, columns, np.repeat(sizes / parts, parts))
             logits = self.bias + np.bincount(rows, values * self.weights[columns], firsts[-1])
             return pa.array(sigmoid(np.maximum.reduceat(logits, firsts[:-1])))
 
@@ -106,14 +105,22 @@ def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate(hashes).view(np.int64), np.concatenate(numbers), np.searchsorted(starts, offsets)
 
 
-def _occurrences(
-    hashes: np.ndarray, word_numbers: np.ndarray, row_of_word: np.ndarray, features: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A sparse matrix of rows by ``features``: counts over the root of the length, 1 for one hit in a short text."""
-    found = pd.Index(features).get_indexer(hashes)
-    cells, counts = np.unique((row_of_word[word_numbers[found >= 0]] << 32) | found[found >= 0], return_counts=True)
-    rows = cells >> 32
-    return rows, cells & 0xFFFFFFFF, counts / np.sqrt(1 + np.bincount(row_of_word)[rows] / SHORT_TEXT_WORDS)
+def _hits(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For each use of a feature its text, its word's place there and the feature's number; then each text's words."""
+    known, sizes, hits = pd.Index(features), np.zeros(len(texts), np.int64), []
+    for hashes, word_numbers, offsets in map(_hashed_words, portions(texts)):
+        columns = known.get_indexer(hashes)
+        numbers = word_numbers[columns >= 0]
+        owners = owners_of(offsets)[numbers]
+        hits.append((owners, sizes[owners] + numbers - offsets[owners], columns[columns >= 0]))
+        sizes += np.diff(offsets)
+    return *map(np.concatenate, zip(*hits)), sizes
+
+
+def _occurrences(rows: np.ndarray, columns: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+    """A sparse matrix of the hits: counts over the root of the row's length, 1 for one hit in a short text."""
+    cells, counts = np.unique((rows << 32) | columns, return_counts=True)
+    return cells >> 32, cells & 0xFFFFFFFF, counts / np.sqrt(1 + lengths[cells >> 32] / SHORT_TEXT_WORDS)
 
 
 def _telling_features(sample: Stored, prior: float, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -121,9 +128,10 @@ def _telling_features(sample: Stored, prior: float, size: int) -> tuple[np.ndarr
 
     def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for run in slices(batch["text"]):
-            hashes, word_numbers, offsets = _hashed_words(batch["text"][run])
-            numbers, distinct = pd.factorize(hashes)
-            cells = pd.unique((owners_of(offsets)[word_numbers] << 32) | numbers)
+            hashed = map(_hashed_words, portions(batch["text"][run]))
+            hashes, owners = zip(*((found, owners_of(offsets)[words]) for found, words, offsets in hashed))
+            numbers, distinct = pd.factorize(np.concatenate(hashes))
+            cells = pd.unique((np.concatenate(owners) << 32) | numbers)
             toxic = batch["toxic"][run].to_numpy(zero_copy_only=False)[cells >> 32]
             counts = np.bincount(2 * (cells & 0xFFFFFFFF) + toxic, minlength=2 * len(distinct))
             yield pa.record_batch({"feature": distinct, "unlabelled": counts[::2], "toxic": counts[1::2]})
@@ -143,8 +151,8 @@ def _examples(sample: DataFrame, features: np.ndarray) -> pa.Table:
     """For each text of the sample whether it is confirmed ``toxic``, and its ``columns`` and ``values``."""
 
     def sparse_rows(texts: pa.Array) -> pa.Array:
-        hashes, word_numbers, word_offsets = _hashed_words(texts)
-        rows, columns, values = _occurrences(hashes, word_numbers, owners_of(word_offsets), features)
+        owners, _, columns, sizes = _hits(texts, features)
+        rows, columns, values = _occurrences(owners, columns, sizes)
         offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
         return as_structs(columns=as_lists(columns.astype(np.int32), offsets), values=as_lists(values, offsets))
 

@@ -3,8 +3,11 @@
 import random
 import zlib
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from edgewise.llm import toxicity
 from edgewise.llm.queries import toxicity_scores
 from edgewise.llm.toxicity import fit_toxicity
 from tests.llm.support import (
@@ -54,6 +57,13 @@ def test_stems_carry_over_to_new_words_and_to_the_end_of_a_long_text(spark, mode
     assert [score >= 0.3 for score in scores(spark, model, [fresh, late, LONG_TEXT])] == [True, True, False]
 
 
+def test_every_hit_in_a_long_text_is_found_at_its_place():
+    whole_word = toxicity._hashed_words(pa.array(["ka"]))[0]
+    _, places, _, sizes = toxicity._hits(pa.array([LONG_TEXT]), whole_word)
+    words = np.array(LONG_TEXT.lower().replace(".", "").split())
+    assert (places.tolist(), sizes.tolist()) == (np.flatnonzero(words == "ka").tolist(), [len(words)])
+
+
 def test_odd_texts_score_low_and_null_like_empty(spark, model):
     found = scores(spark, model, ODD_TEXTS)
     assert all(0 <= score < 0.3 for score in found)
