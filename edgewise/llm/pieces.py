@@ -27,6 +27,7 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
 SLICE_BYTES = 1 << 16
 LONGEST_LOCKSTEP_RUN = 64
+RUNS_AT_ONCE = 1 << 15
 NOTHING = -1
 
 
@@ -82,7 +83,11 @@ class Vocabulary:
         is_cut[1:-1] = self._inner_pairs.get_indexer(symbols[:-1] * self.size + symbols[1:]) < 0
         is_cut[offsets] = True
         salts = np.repeat(keys - offsets[:-1] * self.size, np.diff(offsets)) + np.arange(len(codes)) * self.size
-        _Agenda(self, symbols, salts, dropout).merge_runs(np.flatnonzero(is_cut))
+        all_cuts = np.flatnonzero(is_cut)
+        for first in range(0, len(all_cuts) - 1, RUNS_AT_ONCE):
+            cuts = all_cuts[first : first + RUNS_AT_ONCE + 1]
+            span = slice(cuts[0], cuts[-1])
+            _Agenda(self, symbols[span], salts[span], dropout).merge_runs(cuts - span.start)
 
         places = np.flatnonzero(symbols != NOTHING)
         pieces, widths = symbols.take(places), np.ones(len(places), np.int64)

@@ -55,6 +55,12 @@ def test_the_heap_and_the_lockstep_agenda_agree(vocabulary, small_dir, monkeypat
     assert encode(vocabulary, texts, dropout, key=-7) == in_lockstep
 
 
+def test_ids_do_not_depend_on_how_many_runs_are_merged_at_once(vocabulary, monkeypatch):
+    together = encode(vocabulary, SHORT_TEXTS, 0.3)
+    monkeypatch.setattr(pieces, "RUNS_AT_ONCE", 3)
+    assert encode(vocabulary, SHORT_TEXTS, 0.3) == together
+
+
 def test_merges_are_dropped_at_the_given_rate(vocabulary):
     words = 20_000
     for dropout in (0, 0.1, 0.5, 1):
