@@ -1,6 +1,7 @@
 """Rules and their reach through aliases. The pages are made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from edgewise.llm.queries import URL_RULE_MATCHES_SQL, url_verdicts
 from edgewise.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
@@ -78,6 +79,18 @@ def test_blocks_reach_aliases_unless_a_rule_allows_them(spark, as_if_large):
     assert (found[7].rule, found[7].blocked_by) == ("good.test", None)
 
 
+def test_blocks_cross_a_hub_of_a_third_of_all_pages_and_a_long_chain(spark, as_if_large):
+    """Pages below 10,000 point at one blocked page, the next 1,000 lead there one by one, and the rest pair up."""
+    target = """CASE WHEN id <= 10000 THEN 'http://bad.test/' WHEN id < 11000 THEN string(id - 1)
+        ELSE string(id ^ 1) END"""
+    pages = spark.range(30_000).selectExpr(
+        "id AS page_id", "'http://a.test/' || id AS url", f"'<link rel=canonical href=\"' || {target} || '\">' AS html"
+    )
+    verdicts = judge_urls(pages, RULES).groupBy("verdict")
+    groups = verdicts.agg(F.max("page_id"), F.count("*"), F.count_distinct("alias_group"))
+    assert rows(groups) == [(ALLOW, 29_999, 19_000, 9_500), (BLOCK, 10_999, 11_000, 1)]
+
+
 def test_a_malformed_rule_is_refused():
     with pytest.raises(ValueError, match="verdict"):
         Rule("deny", "a.test")
