@@ -69,12 +69,13 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
 
     It is the row with the smallest ``doc_id``, null last. Among rows with that id a hash of the text decides,
     and any one of those that share the text too stays. Texts are shuffled only if the list of rows to drop is
-    too large to broadcast.
+    too large to broadcast. That list is joined by row, not by fingerprint, so a group of copies is no heavy key.
     """
     identity = F.expr("named_struct('unnamed', doc_id IS NULL, 'id', doc_id, 'text', xxhash64(text))").alias("identity")
     prints = store(docs.select(identity, fingerprint("text", shingle_words).alias("fingerprint")))
-    crowds = lookup(prints, _components(prints, "identity", max_distance).where("size > 1"), "fingerprint")
-    counted = crowds.groupBy("identity", F.expr("identity = first AS stays")).count()
+    firsts = _components(prints, "identity", max_distance).selectExpr("first AS identity").distinct()
+    counted = prints.rows.groupBy("identity").count().join(firsts.withColumn("stays", F.lit(True)), "identity", "left")
+    counted = counted.fillna(False, "stays")
     surplus = store(counted.where("NOT stays OR count > 1").drop("count"), repeated=F.count_if("stays"))
 
     def matching(listed: DataFrame, how: str) -> DataFrame:
