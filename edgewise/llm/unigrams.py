@@ -1,6 +1,7 @@
 """A smoothed word-frequency model: the baseline that a language model's scores are read against."""
 
 from collections.abc import Iterator
+from dataclasses import replace
 from math import log10
 
 import numpy as np
@@ -13,6 +14,7 @@ from edgewise.functions.numbers import total
 from edgewise.llm.arrays import as_lists, as_structs, words
 from edgewise.llm.tasks import map_batches, slices, text_function, whole_text
 from edgewise.plans.scratch import Stored, store
+from edgewise.plans.skew import lookup
 
 SLICE_BYTES = 1 << 22
 ENTRY_BYTES = 12
@@ -29,7 +31,7 @@ def unigram_scores(
     scored, each time. Without training rows every score is 0. Columns with the four names are replaced.
 
     The vocabulary is exact and has no limit. Its most frequent words, up to ``common_bytes``, are broadcast, which
-    keeps the heavy keys out of the join that serves all other words.
+    keeps them out of the join that serves all other words. That join is salted for words that abound only in ``docs``.
     """
     texts = training.select(whole_text("text").alias("text"))
     partial = map_batches(texts, _count_words, "word string, count bigint")
@@ -54,12 +56,14 @@ def unigram_scores(
     others = ("`{}`".format(name.replace("`", "``")) for name in docs.columns if name != "text")
     carried = F.struct(F.lit(0).alias("text"), *others)
     rows = docs.select(carried.alias("row"), looked_up.alias("words")).select("row", "words.*")
-    rows = store(rows.withColumn("number", F.monotonically_increasing_id())).rows
-    rare = rows.select("number", F.explode("others").alias("word")).join(vocabulary.rows.where(~is_common), "word")
+    numbered = rows.withColumns({"number": F.monotonically_increasing_id(), "n_others": F.size("others")})
+    stored = store(numbered, others=total("n_others"))
+    rows, sought = stored.rows.drop("others"), stored.viewed("number", "explode(others) AS word")
+    rare = lookup(replace(sought, count=stored.metrics["others"]), vocabulary.rows.where(~is_common), "word")
     rare = rare.groupBy("number").agg(
         F.count("*").alias("rare"), F.sum(F.log10(F.col("count") + smoothing)).alias("rare_logs")
     )
-    n_tokens = F.col("common") + F.size("others") + 1
+    n_tokens = F.col("common") + F.col("n_others") + 1
     logs = F.col("logs") + F.coalesce("rare_logs", F.lit(0.0)) + log10(ends + smoothing)
     scores = {
         "n_tokens": n_tokens,
@@ -67,7 +71,7 @@ def unigram_scores(
         "train_tokens": F.lit(tokens).cast("long"),
         "base_score": logs - n_tokens * log10(tokens + smoothing * (kinds + 1)),
     }
-    scores["base_score"] += (F.size("others") - F.coalesce("rare", F.lit(0))) * log10(smoothing)
+    scores["base_score"] += (F.col("n_others") - F.coalesce("rare", F.lit(0))) * log10(smoothing)
     scored = F.col("row")
     for name, value in scores.items():
         scored = scored.withField(name, value)

@@ -12,6 +12,7 @@ from edgewise.llm import context_mixing
 from edgewise.llm.context_mixing import ContextMixer, fit_context_mixer
 from edgewise.llm.queries import UNIGRAM_SCORES_SQL, language_model_scores
 from edgewise.llm.unigrams import unigram_scores
+from edgewise.plans.skew import SHARD
 from tests.llm.support import (
     DOCUMENTS,
     ODD_TEXTS,
@@ -23,7 +24,7 @@ from tests.llm.support import (
     with_clashing_columns,
     write_corpus,
 )
-from tests.support import rows
+from tests.support import physical_plan, rows
 
 
 @pytest.fixture(scope="module")
@@ -102,3 +103,11 @@ def test_word_scores_by_hand_whatever_is_broadcast(spark, common_bytes):
     twice = (1, 4, 3, 6, pytest.approx(math.log10(3.1 * 1.1 * 0.1 * 2.1 / 6.4**4)))
     expected = [twice, twice, (None, 1, 1, 6, pytest.approx(math.log10(2.1 / 6.4)))]
     assert rows(scored.select("doc_id", "n_tokens", "n_known", "train_tokens", "base_score")) == expected
+
+
+def test_a_word_that_abounds_only_in_the_scored_texts_is_salted(spark, as_if_large):
+    docs = documents(spark, [f"b b unseen only{number}" for number in range(60)])
+    scored = unigram_scores(docs, documents(spark, ["a a A b", None]), common_bytes=15)
+    assert SHARD in physical_plan(scored)
+    score = pytest.approx(math.log10(1.1**2 * 0.1**2 * 2.1 / 6.4**5))
+    assert rows(scored.select("doc_id", "n_tokens", "n_known", "base_score")) == [(n, 5, 3, score) for n in range(60)]
