@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from edgewise.operators import reach, sketches
+from edgewise.operators import communities, reach, sketches
 from edgewise.plans.routes import Routes
 from edgewise.plans.scratch import store
 from edgewise.plans.skew import SHARD_ROWS_SETTING
@@ -44,3 +44,13 @@ def test_distances_are_the_same_with_few_registers_at_a_time(spark, configure, m
     configure(SHARD_ROWS_SETTING, 8)
     monkeypatch.setattr(reach, "BLOCK_BYTES", 1)
     assert rows(sketches.approx_distance_distribution(edges, max_hops=3, precision=8)) == found
+
+
+def test_communities_are_the_same_when_the_hub_is_split(spark, configure):
+    edges = edge_frame(spark, WITH_HUB)
+    whole = rows(communities.modularity_communities(edges, min_gain=0.9))
+    configure(SHARD_ROWS_SETTING, 8)
+    split = rows(communities.modularity_communities(edges, min_gain=0.9))
+    assert [row[:4] for row in split] == [row[:4] for row in whole]
+    assert split[0][4] == pytest.approx(Graph(WITH_HUB).modularity({row[0]: row[2] for row in split}))
+    assert split[0][4] > 0.25
