@@ -7,12 +7,14 @@ from pathlib import Path
 
 import pytest
 
+from edgewise.learning.embeddings import user_embeddings
 from edgewise.operators import communities, reach, sketches
 from edgewise.plans.routes import Routes
 from edgewise.plans.scratch import store
 from edgewise.plans.skew import SHARD_ROWS_SETTING
 from tests.brute_force import Graph
 from tests.support import edge_frame, rows
+from tests.test_learning import embedding_quality
 
 CIRCLES = [pair for first in range(0, 240, 20) for pair in combinations(range(first, first + 20), 2)]
 WITH_HUB = [*CIRCLES, *((-1, user) for user in range(240)), *((user, -1) for user in range(19, 240, 40))]
@@ -54,3 +56,7 @@ def test_communities_are_the_same_when_the_hub_is_split(spark, configure):
     assert [row[:4] for row in split] == [row[:4] for row in whole]
     assert split[0][4] == pytest.approx(Graph(WITH_HUB).modularity({row[0]: row[2] for row in split}))
     assert split[0][4] > 0.25
+
+
+def test_embeddings_tell_circles_apart_around_a_split_hub(spark, as_if_large):
+    assert embedding_quality(rows(user_embeddings(edge_frame(spark, WITH_HUB))), Graph(WITH_HUB)) >= 0.9
