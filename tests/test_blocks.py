@@ -9,6 +9,9 @@ import pytest
 
 from edgewise.learning.embeddings import user_embeddings
 from edgewise.operators import communities, reach, sketches
+from edgewise.operators.edges import links
+from edgewise.operators.graphs import LinkGraph
+from edgewise.operators.sharding import assign_shards
 from edgewise.plans.routes import Routes
 from edgewise.plans.scratch import store
 from edgewise.plans.skew import SHARD_ROWS_SETTING
@@ -60,3 +63,13 @@ def test_communities_are_the_same_when_the_hub_is_split(spark, configure):
 
 def test_embeddings_tell_circles_apart_around_a_split_hub(spark, as_if_large):
     assert embedding_quality(rows(user_embeddings(edge_frame(spark, WITH_HUB))), Graph(WITH_HUB)) >= 0.9
+
+
+def test_shards_count_the_remote_neighbours_of_a_split_hub(spark, as_if_large):
+    found = rows(assign_shards(LinkGraph(links(edge_frame(spark, WITH_HUB)))))
+    shard, neighbours = {row[0]: row[2] for row in found}, Graph(WITH_HUB).neighbours
+    assert found == [
+        (user, len(neighbours[user]), shard[user], sum(shard[other] != shard[user] for other in neighbours[user]))
+        for user in range(-1, 240)
+    ]
+    assert max(Counter(shard.values()).values()) <= 45
