@@ -4,18 +4,21 @@ Neither algorithm walks a long chain of users edge by edge: the passes it takes
 its length.
 """
 
+from collections import Counter
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgewise.operators.distances import PLAIN_STEPS, with_chain_shortcuts
 from edgewise.operators.edges import from_both_ends, links, simple_edges, unordered_pairs, users
 from edgewise.operators.graphs import DirectedGraph
+from edgewise.plans.frontier import Ledger
 from edgewise.plans.scratch import Stored, store
 from edgewise.plans.skew import HotKeys, lookup
 
 WORTHWHILE_TRIM = 0.1
+WORTHWHILE_FRONTIER = 0.01
 
 
 def weak_components(edges: DataFrame) -> DataFrame:
@@ -65,13 +68,57 @@ def connected_groups(pairs: DataFrame) -> DataFrame:
 def strong_components(edges: DataFrame, plain_steps: int = PLAIN_STEPS) -> DataFrame:
     """``user_id``, ``component_id`` and ``component_size`` of the users who all reach one another.
 
+    Most users of a social graph share one component. A search from a well-connected user finds nearly all of it
+    while crossing each edge once per direction. These users are merged into one, which leaves a small graph to label.
+    """
+    graph = DirectedGraph.simple(edges)
+    best = graph.users.rows.orderBy(F.least("followers", "followees").desc(), "user_id").first()
+    if best is None:
+        found = _strong_labels(graph, plain_steps)
+    else:
+        id_type = graph.users.rows.schema["user_id"].dataType
+        pivot = F.lit(best.user_id).cast(id_type)
+        circle, merged = _circle_of(graph, pivot, plain_steps), graph.edges
+        for end in ("src", "dst"):
+            merged = graph.attach(merged, end, circle.withColumn(f"new_{end}", pivot), "left")
+        merged = merged.selectExpr("coalesce(new_src, src) AS src", "coalesce(new_dst, dst) AS dst")
+        found = _strong_labels(graph.replace(simple_edges(merged)), plain_steps)
+        own = found.where(F.col("user_id") == pivot).first()
+        label = F.lit(own.label).cast(id_type) if own else pivot
+        found = found.where(F.col("user_id") != pivot).union(circle.select("user_id", label))
+    labelled = users(edges).join(found, "user_id", "left")
+    return _named_components(labelled.select("user_id", F.coalesce("label", "user_id").alias("label")))
+
+
+def _circle_of(graph: DirectedGraph, pivot: Column, steps: int) -> DataFrame:
+    """Users who both reach ``pivot`` and are reached from it. The search ends early once it finds few new ones."""
+    start = graph.users.rows.where(F.col("user_id") == pivot)
+    frontier = store(start.selectExpr("user_id", "explode(array(true, false)) AS forward"))
+    reached, seen = Ledger(frontier), Counter()
+    with graph.both_ways() as routes:
+        for _ in range(steps):
+            heard = routes.send(frontier.rows).selectExpr("user_id", "forward", "true AS fresh")
+            visits = heard.union(reached.rows.selectExpr("*", "false")).groupBy("user_id", "forward")
+            fresh = visits.agg(F.min("fresh").alias("fresh")).where("fresh").drop("fresh")
+            frontier = store(fresh, ahead=F.count_if("forward"), behind=F.expr("count_if(NOT forward)"))
+            reached.append(frontier)
+            seen.update(frontier.metrics)
+            if all(new <= WORTHWHILE_FRONTIER * seen[side] for side, new in frontier.metrics.items()):
+                break
+    circle = store(reached.rows.groupBy("user_id").count().where("count = 2").select("user_id"))
+    reached.release()
+    return circle.rows
+
+
+def _strong_labels(graph: DirectedGraph, plain_steps: int) -> DataFrame:
+    """``user_id`` and a ``label`` shared by their component; a user who is alone in theirs may have no row.
+
     Each user learns their first ancestor and first descendant in a random order. Where these are the same
     user, that user's component is found. Members of a component always agree on both, so edges between
     users who disagree are dropped, and the much smaller rest is treated again. If the news is still
     spreading after ``plain_steps``, chains get shortcuts, which leave the components as they are.
     """
-    graph = DirectedGraph.simple(edges)
-    found = edges.select("src", "dst").limit(0).toDF("user_id", "label")
+    found = graph.edges.select("src", "dst").limit(0).toDF("user_id", "label")
     while graph.table.count:
         firsts = _first_relatives(graph, plain_steps)
         if firsts is None:
@@ -83,8 +130,7 @@ def strong_components(edges: DataFrame, plain_steps: int = PLAIN_STEPS) -> DataF
         for end in ("src", "dst"):
             inside = graph.attach(inside, end, undecided.selectExpr("user_id", f"(ancestor, descendant) AS of_{end}"))
         graph = _trimmed(graph.replace(inside.where("of_src = of_dst").select("src", "dst")))
-    labelled = users(edges).join(found, "user_id", "left")
-    return _named_components(labelled.select("user_id", F.coalesce("label", "user_id").alias("label")))
+    return found
 
 
 def _trimmed(graph: DirectedGraph) -> DirectedGraph:

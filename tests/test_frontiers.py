@@ -2,10 +2,10 @@
 
 from itertools import combinations
 
-from edgewise.operators import brokers, cohesion
+from edgewise.operators import brokers, cohesion, components
 from edgewise.plans.skew import SHARD_ROWS_SETTING
 from tests.brute_force import Graph
-from tests.made_up import chain
+from tests.made_up import chain, random_edges
 from tests.support import edge_frame, rows
 from tests.test_estimates import assert_close_to_betweenness
 
@@ -27,3 +27,11 @@ def test_searches_along_a_chain_leave_what_they_have_settled_alone(spark, config
     found = rows(brokers.approx_broker_scores(edge_frame(spark, edges)))
     assert_close_to_betweenness(found, edges)
     assert max(scratch_sizes) > 2000 and max(scratch_sizes[-12:]) < 200
+
+
+def test_the_largest_strong_component_is_found_without_relabelling_its_users(spark, scratch_sizes):
+    edges = [*random_edges(1, 300, 3000), (0, -1), (-1, -2), (-2, -1), (-3, 0)]
+    graph = Graph(edges)
+    assert rows(components.strong_components(edge_frame(spark, edges))) == graph.strong_components()
+    _edges, *steps = scratch_sizes
+    assert sum(steps) < 6 * len(graph.users)
