@@ -33,3 +33,7 @@ def most_tasks(spark, monkeypatch, tmp_path):
 
 def test_similar_accounts_take_tasks_by_their_paths(most_tasks):
     assert most_tasks("similar_accounts", follow_edges=RING) >= PATHS / 100
+
+
+def test_audiences_take_tasks_by_their_paths(most_tasks):
+    assert most_tasks("two_step_audience", follow_edges=RING) >= PATHS / 100
