@@ -7,9 +7,10 @@ counts are summed on the map side first, so a celebrity costs one shuffled row p
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from edgewise.operators.edges import degrees, edge_copies
+from edgewise.operators.edges import complete_edges, degrees
 from edgewise.plans.ordering import number_rows
 from edgewise.plans.scratch import store
+from edgewise.plans.totals import dealt_copies
 
 PREVIEW_ROWS = 20
 
@@ -39,7 +40,8 @@ def preview(counts: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
 def user_degrees(edges: DataFrame, accounts: DataFrame) -> DataFrame:
     """Raw and distinct follower and followee counts of everybody with an edge or an account."""
     counts = ["followers", "followees", "distinct_followers", "distinct_followees"]
-    pairs = edge_copies(edges).withColumn("other", F.expr("IF(src <> dst, 1, 0)"))
+    pairs = dealt_copies(complete_edges(edges), ["src", "dst"]).groupBy("src", "dst")
+    pairs = pairs.agg(F.sum("copies").alias("copies"), F.expr("IF(src <> dst, 1, 0) AS other"))
     ends = pairs.selectExpr("stack(2, dst, copies, 0L, other, 0, src, 0L, copies, 0, other)", "false")
     listed = accounts.selectExpr("user_id", "0L", "0L", "0", "0", "true")
     return (

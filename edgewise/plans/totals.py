@@ -1,10 +1,14 @@
-"""Counts from several tables side by side, without joining the tables."""
+"""Counts from several tables side by side without joining the tables, and counts of mostly distinct keys."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from edgewise.functions.numbers import total
+from edgewise.plans.scratch import store
+from edgewise.plans.skew import HotKeys, partitions_for, tasks_for
 
 
 def sum_by(key: str, *tables: DataFrame) -> DataFrame:
@@ -14,3 +18,17 @@ def sum_by(key: str, *tables: DataFrame) -> DataFrame:
     """
     rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
     return rows.groupBy(key).agg(*(total(name).alias(name) for name in rows.columns if name != key))
+
+
+def dealt_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows with ``copies`` that add up to their number, partitioned by ``keys`` into tasks of bounded size.
+
+    Where nearly all keys differ, summing before the shuffle saves nothing and holds a whole input split in memory.
+    Only the heavy keys are summed first.
+    """
+    table = store(rows)
+    hot = HotKeys.of(table, keys)
+    copies = table.rows.where(~hot.contains(keys)).selectExpr("*", "1L AS copies")
+    if hot.shards:
+        copies = copies.union(table.rows.where(hot.contains(keys)).groupBy(*rows.columns).count())
+    return copies.repartition(max(partitions_for(rows, table.count), tasks_for(table.count)), *keys)

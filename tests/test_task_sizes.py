@@ -9,6 +9,7 @@ from tests.support import assert_matches_sql, sql_of
 
 RING = [(user, (user + step) % 40) for user in range(40) for step in range(1, 8)]
 PATHS = 40 * 7 * 7
+PAIRS = [*((user, user // 3) for user in range(1000)), *[(5, 6)] * 500]
 
 
 @pytest.fixture
@@ -37,3 +38,7 @@ def test_similar_accounts_take_tasks_by_their_paths(most_tasks):
 
 def test_audiences_take_tasks_by_their_paths(most_tasks):
     assert most_tasks("two_step_audience", follow_edges=RING) >= PATHS / 100
+
+
+def test_degrees_take_tasks_by_their_edges(most_tasks, as_if_large):
+    assert most_tasks("user_degrees", follow_edges=[*PAIRS, (None, 1)]) >= len(PAIRS) / 100
