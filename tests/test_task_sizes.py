@@ -42,3 +42,7 @@ def test_audiences_take_tasks_by_their_paths(most_tasks):
 
 def test_degrees_take_tasks_by_their_edges(most_tasks, as_if_large):
     assert most_tasks("user_degrees", follow_edges=[*PAIRS, (None, 1)]) >= len(PAIRS) / 100
+
+
+def test_recommendations_take_tasks_by_their_paths(most_tasks):
+    assert most_tasks("follow_recommendations", follow_edges=RING) >= PATHS / 100
