@@ -7,6 +7,7 @@ from edgewise.functions.numbers import total
 from edgewise.jobs.output import JobOutput
 from edgewise.operators.parsing import accepted, parse_edge_lines, rejected, tokenize_lines
 from edgewise.plans.scratch import store
+from edgewise.plans.totals import dealt_copies
 from edgewise.sources.text import read_listed_lines
 
 MERGED_SCHEMA = "src bigint, dst bigint, copies bigint, crawls int"
@@ -30,11 +31,13 @@ def merge_crawls(
     tokens = tokenize_lines(read_listed_lines(spark, input_folder)).withColumnRenamed("token", "line")
     invalid = F.col("reason").isNotNull()
     reject = {"crawl": "location_no", "file_name": "file_name", "token": "line", "reason": "reason"}
-    grouped = parse_edge_lines(tokens).groupBy(
-        "src", "dst", *(F.when(invalid, F.col(column)).alias(name) for name, column in reject.items())
+    keyed = parse_edge_lines(tokens).select(
+        "src", "dst", *(F.when(invalid, F.col(column)).alias(name) for name, column in reject.items()), "location_no"
     )
-    counted = grouped.agg(F.count("*").alias("copies"), F.count_distinct("location_no").alias("crawls"))
+    keys = ["src", "dst", *reject]
     with output.running():
+        per_crawl = dealt_copies(keyed, keys).groupBy(*keyed.columns).agg(total("copies").alias("copies"))
+        counted = per_crawl.groupBy(*keys).agg(total("copies").alias("copies"), F.count("location_no").alias("crawls"))
         tallies = store(counted, invalid=total(F.when(invalid, F.col("copies"))))
         output.set_aside(rejected(tallies.rows).drop("crawls"), tallies.metrics["invalid"])
         output.result.write_lines(accepted(tallies.rows).select(F.concat_ws(",", "src", "dst", "copies", "crawls")))

@@ -10,6 +10,7 @@ from tests.support import assert_matches_sql, sql_of
 RING = [(user, (user + step) % 40) for user in range(40) for step in range(1, 8)]
 PATHS = 40 * 7 * 7
 PAIRS = [*((user, user // 3) for user in range(1000)), *[(5, 6)] * 500]
+LINES = [(number, "a.txt", f"{src},{dst}") for number, (src, dst) in enumerate(PAIRS)]
 
 
 @pytest.fixture
@@ -46,3 +47,8 @@ def test_degrees_take_tasks_by_their_edges(most_tasks, as_if_large):
 
 def test_recommendations_take_tasks_by_their_paths(most_tasks):
     assert most_tasks("follow_recommendations", follow_edges=RING) >= PATHS / 100
+
+
+def test_merged_crawls_take_tasks_by_their_tokens(most_tasks, as_if_large):
+    tasks = most_tasks("crawl_merge_job", edge_lines=LINES, follower_lines=[(0, "a.txt", "5,6 05,6 7,7 3,1")])
+    assert tasks >= len(LINES) / 100
