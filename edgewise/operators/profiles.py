@@ -10,7 +10,7 @@ from edgewise.functions.numbers import total
 from edgewise.operators.edges import complete_edges, directed_links, from_both_ends, links, simple_edges
 from edgewise.operators.followers import follower_counts
 from edgewise.operators.graphs import DirectedGraph, LinkGraph
-from edgewise.plans.totals import sum_by
+from edgewise.plans.totals import dealt_copies, sum_by
 
 UNKNOWN_COUNTRY = "unknown"
 TAIL_STARTS = (2, 5, 10, 20, 50)
@@ -52,8 +52,9 @@ def reconcile(in_files: DataFrame, in_snapshot: DataFrame) -> DataFrame:
     """The pairs of which two edge lists hold different numbers of copies, with a ``status``."""
     filed = complete_edges(in_files).withColumn("filed", F.lit(True))
     both = filed.union(complete_edges(in_snapshot).withColumn("filed", F.lit(False)))
-    counts = both.groupBy("src", "dst").agg(
-        F.count_if("filed").alias("in_files"), F.count_if(~F.col("filed")).alias("in_snapshot")
+    counts = dealt_copies(both, ["src", "dst"]).groupBy("src", "dst").agg(
+        total(F.expr("IF(filed, copies, 0)")).alias("in_files"),
+        total(F.expr("IF(filed, 0, copies)")).alias("in_snapshot"),
     )
     status = (
         F.when(F.col("in_snapshot") == 0, "files_only")

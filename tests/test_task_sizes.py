@@ -52,3 +52,8 @@ def test_recommendations_take_tasks_by_their_paths(most_tasks):
 def test_merged_crawls_take_tasks_by_their_tokens(most_tasks, as_if_large):
     tasks = most_tasks("crawl_merge_job", edge_lines=LINES, follower_lines=[(0, "a.txt", "5,6 05,6 7,7 3,1")])
     assert tasks >= len(LINES) / 100
+
+
+def test_reconciliation_takes_tasks_by_the_edges_of_both_sides(most_tasks, as_if_large):
+    tasks = most_tasks("crawl_reconciliation", edge_lines=LINES, follow_edges=[*PAIRS[200:1300], *RING])
+    assert tasks >= (len(LINES) + 1100) / 100
