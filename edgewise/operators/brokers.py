@@ -4,28 +4,34 @@ Thousands of breadth-first searches advance together as rows of one table. A row
 has reached a user, ``forward`` from its source or backward from its target, by so many shortest
 ``paths``, and carries one of them, drawn uniformly, as its ``trail``. No pass back is needed. Once the rows
 behind the frontiers outweigh those on them, they move to a ledger that later steps consult but do not rewrite.
+A step shuffles its rows once, and of the edges only those that leave its frontiers.
 """
 
 from functools import reduce
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgewise.functions.numbers import stable_random, total
+from edgewise.operators.components import connected_groups
+from edgewise.operators.edges import links, reverse_edges
 from edgewise.operators.graphs import DirectedGraph
-from edgewise.plans.frontier import Ledger, matching
+from edgewise.plans.frontier import KEY_BYTES, Ledger, matching
 from edgewise.plans.ordering import number_rows
 from edgewise.plans.routes import Routes
 from edgewise.plans.scratch import Stored, store
-from edgewise.plans.skew import shard_rows
+from edgewise.plans.skew import in_bounded_tasks, shard_rows
+from edgewise.plans.strategies import build_side, is_replicated
 
 STANDARD_ERRORS = 3.5
 SUM_TOLERANCE = 0.1
 MIN_CONNECTED_SHARE = 0.05
 CHEAP_STEP_EDGES = 150
 SETTLED_PER_FRESH = 4
+COSTLY_STEP_EDGES = 8_000_000
 VISIT = ["user_id", "search", "forward"]
+STATE = ["search", "forward", "user_id", "depth", "paths", "trail", "fresh"]
 
 
 def approx_broker_scores(edges: DataFrame, tolerance: float = 0.03, samples: int = 2000, seed: int = 0) -> DataFrame:
@@ -37,20 +43,19 @@ def approx_broker_scores(edges: DataFrame, tolerance: float = 0.03, samples: int
     graph = DirectedGraph.simple(edges)
     scores = graph.users.rows.select("user_id", F.lit(0.0).alias("score"))
     if graph.table.count:
-        with graph.both_ways() as routes:
-            sampler = _PathSampler(graph, routes, tolerance, seed)
-            sampled = sampler.from_pairs(samples)
-            scores = scores.union(sampler.from_sources(samples) if sampled is None else sampled)
+        sampler = _PathSampler(graph, tolerance, seed)
+        sampled = sampler.from_pairs(samples)
+        scores = scores.union(sampler.from_sources(samples) if sampled is None else sampled)
     return scores.groupBy("user_id").agg(F.least(F.sum("score"), F.lit(1.0)).alias("score_estimate"))
 
 
 class _PathSampler:
     """The two ways of drawing shortest paths. Each returns ``user_id`` and ``score`` of the users on them."""
 
-    def __init__(self, graph: DirectedGraph, routes: Routes, tolerance: float, seed: int):
+    def __init__(self, graph: DirectedGraph, tolerance: float, seed: int):
         self._graph = graph
         self._users = graph.users.rows
-        self._routes = routes
+        self._islands: DataFrame | None = None
         self._tolerance = tolerance
         self._seed = seed
         self._all_pairs = graph.users.count * (graph.users.count - 1)
@@ -65,14 +70,16 @@ class _PathSampler:
             for forward, degree in ((True, "followees"), (False, "followers"))
         }
         covered = ends[True].count * ends[False].count / self._all_pairs
-        found, drawn = [], 0
+        found, drawn, searched = [], 0, 0
         while drawn < samples:
             searches = self._users.sparkSession.range(drawn, samples).toDF("search")
             starts = [self._draw(searches, users, forward) for forward, users in ends.items()]
-            found.append(self._meet(starts[0].union(starts[1])))
+            starts = store(starts[0].union(starts[1]))
+            found.append(self._meet(starts.rows))
+            searched += samples - drawn if self._islands is None else self._on_one_island(starts.rows).count()
             drawn = samples
             scores, shortfall, hits = self._assess(reduce(DataFrame.union, found), drawn, covered)
-            if hits < MIN_CONNECTED_SHARE * drawn:
+            if not hits or hits < MIN_CONNECTED_SHARE * searched:
                 return None
             if shortfall > 1:
                 samples = ceil(1.2 * shortfall * drawn)
@@ -87,8 +94,9 @@ class _PathSampler:
             reached = self._start(sources.rows.selectExpr("user_id AS search", "true AS forward", "*"))
             settled = Ledger()
             while reached.metrics["fresh"]:
-                reached = self._advance(reached, reached.rows.withColumn("expands", F.col("fresh")), settled)
-            settled.append(reached)
+                planned = reached.rows.withColumn("expands", F.col("fresh"))
+                reached = self._advance(reached, planned, settled, reached.metrics["fresh"])
+            settled.append(reached.viewed(*STATE))
             trails = settled.rows.where("depth > 1").selectExpr("search", "trail AS brokers")
             drawn = max(sources.count, 1)
             scores, shortfall, hits = self._assess(trails, drawn, drawn / chance / self._all_pairs)
@@ -101,6 +109,13 @@ class _PathSampler:
         picks = searches.withColumn("forward", F.lit(forward)).withColumn("position", position)
         return picks.join(users.rows, "position")
 
+    def _on_one_island(self, starts: DataFrame) -> DataFrame:
+        """Each ``search`` whose ends are linked at all. Any other would visit a whole island and find nothing."""
+        if self._islands is None:
+            self._islands = store(connected_groups(links(self._graph.edges))).rows
+        ends = starts.join(self._islands, "user_id").groupBy("search", "label").count()
+        return ends.where("count = 2").select("search")
+
     def _start(self, starts: DataFrame) -> Stored:
         rows = starts.select(
             "search",
@@ -111,16 +126,18 @@ class _PathSampler:
             F.array().cast("array<bigint>").alias("trail"),
             F.lit(True).alias("fresh"),
         )
-        return store(rows, fresh=F.count_if("fresh"))
+        return store(self._with_meetings(rows), fresh=F.count_if("fresh"))
 
-    def _advance(self, reached: Stored, planned: DataFrame, settled: Ledger) -> Stored:
-        """Take one step from the rows of ``planned`` that are marked ``expands``.
+    def _advance(
+        self, reached: Stored, planned: DataFrame, settled: Ledger, senders: int, crossings: int | None = None
+    ) -> Stored:
+        """Take one step, over ``crossings`` edges if known, from the ``senders`` rows that are marked ``expands``.
 
         Two searches can only meet on their last two frontiers, so older rows are needed just to avoid going back.
         """
         fresh = reached.metrics["fresh"]
         if reached.count - fresh > max(SETTLED_PER_FRESH * fresh, shard_rows(planned)):
-            settled.append(store(planned.where("NOT fresh").select(*reached.rows.columns).sortWithinPartitions(*VISIT)))
+            settled.append(store(planned.where("NOT fresh").select(*STATE).sortWithinPartitions(*VISIT)))
             planned = planned.where("fresh")
         leaving = planned.where("expands").selectExpr(
             "search",
@@ -130,68 +147,97 @@ class _PathSampler:
             "paths",
             "IF(depth = 0, trail, array_append(trail, user_id)) AS trail",
         )
-        arriving = self._routes.send(leaving, fresh).withColumns({"fresh": F.lit(True), "lot": self._lot("src")})
+        arriving = self._routes(leaving, senders, crossings or self._graph.table.count).send(leaving, senders)
+        arriving = arriving.withColumns({"fresh": F.lit(True), "lot": self._lot("src")})
         known = planned.withColumns({"fresh": F.expr("fresh AND NOT expands"), "lot": F.lit(-1.0)})
-        columns = [*reached.rows.columns, "lot"]
-        merged = (
-            known.select(*columns)
-            .union(arriving.select(*columns))
-            .groupBy("search", "forward", "user_id")
-            .agg(
-                F.min("depth").alias("depth"),
-                F.expr("coalesce(max(paths) FILTER (WHERE lot < 0), sum(paths)) AS paths"),
-                F.min_by("trail", "lot").alias("trail"),
-                F.min_by("fresh", "lot").alias("fresh"),
-            )
+        rows = known.select(*STATE, "lot").union(arriving.select(*STATE, "lot"))
+        if crossings:
+            rows = in_bounded_tasks(rows, reached.count + crossings, "search", "user_id")
+        merged = rows.groupBy("search", "user_id", "forward").agg(
+            F.min("depth").alias("depth"),
+            F.expr("coalesce(max(paths) FILTER (WHERE lot < 0), sum(paths)) AS paths"),
+            F.min_by("trail", "lot").alias("trail"),
+            F.min_by("fresh", "lot").alias("fresh"),
         )
-        reached = reached.replace(merged, fresh=F.count_if("fresh"))
+        reached = reached.replace(self._with_meetings(merged) if crossings else merged, fresh=F.count_if("fresh"))
         if not settled.parts:
             return reached
         unvisited = reached.rows.join(matching(settled.rows, reached, VISIT), VISIT, "anti")
         return reached.replace(unvisited, fresh=F.count_if("fresh"))
 
-    def _lot(self, *identity: str) -> Column:
+    def _routes(self, leaving: DataFrame, senders: int, crossings: int) -> Routes:
+        """Routes for one step. Unless the senders are too many to replicate, the scan drops all other edges."""
+        graph, sides = self._graph, []
+        are_few = is_replicated(leaving, "broadcast", senders * KEY_BYTES)
+        for forward, edges in ((True, graph.edges), (False, reverse_edges(graph.edges))):
+            if are_few and graph.table.count > shard_rows(edges):
+                users = leaving.where(F.col("forward") == forward).selectExpr("user_id AS src")
+                edges = edges.join(F.broadcast(users), "src", "semi")
+            sides.append(edges.withColumn("forward", F.lit(forward)))
+        return Routes(sides[0].union(sides[1]), crossings, graph.hot["src"] | graph.hot["dst"], channels=["forward"])
+
+    def _lot(self, *identity: str, paths: str = "paths") -> Column:
         """Among competing rows, the lowest lot falls to each with a chance proportional to its ``paths``."""
-        return -F.log(stable_random(self._seed, "search", "user_id", *identity)) / F.col("paths")
+        return -F.log(stable_random(self._seed, "search", "user_id", *identity)) / F.expr(paths)
+
+    def _with_meetings(self, rows: DataFrame) -> DataFrame:
+        """Where both sides of a search have reached a user, one of the two rows describes that ``meeting``."""
+        sides = Window.partitionBy("search", "user_id").orderBy("forward")
+        paired = rows.withColumns({f"other_{name}": F.lag(name).over(sides) for name in ("depth", "paths", "trail")})
+        trail = "concat(other_trail, trail)"
+        meeting = F.struct(
+            F.expr("depth + other_depth AS length"),
+            self._lot(paths="paths * other_paths").alias("lot"),
+            F.expr(f"IF(least(depth, other_depth) = 0, {trail}, array_append({trail}, user_id)) AS brokers"),
+        )
+        return paired.select(*STATE, F.when(F.col("other_depth").isNotNull(), meeting).alias("meeting"))
 
     def _meet(self, starts: DataFrame) -> DataFrame:
-        """Search from both ends until they meet or one runs out; return each connected search's ``brokers``."""
-        reached, settled = self._start(starts), Ledger()
-        found = []
-        while reached.count:
-            status = store(self._status(reached), open=F.expr("count_if(is_open)"))
+        """Search from both ends until they meet or one runs out; return each connected search's ``brokers``.
+
+        The graph's islands are worked out only once a single step would cost about as much.
+        """
+        hopeful = starts if self._islands is None else starts.join(self._on_one_island(starts), "search")
+        reached, settled = self._start(hopeful), Ledger()
+        found, sizes = [], {name: total(name) for name in ("senders", "crossings")}
+        while True:
+            status = store(self._status(reached), **sizes)
+            if self._islands is None and status.metrics["crossings"] > max(self._graph.table.count, COSTLY_STEP_EDGES):
+                status = status.replace(status.rows.join(self._on_one_island(starts), "search"), **sizes)
             found.append(status.rows.where("size(brokers) > 0").select("search", "brokers"))
-            if not status.metrics["open"]:
+            if not status.metrics["crossings"]:
                 break
-            # The side with fewer edges to cross goes on, which keeps a search away from a hub's followers.
-            affordable = f"greatest(least(ahead, behind), {CHEAP_STEP_EDGES})"
-            planned = reached.rows.join(status.rows.where("is_open").drop("brokers"), "search").withColumn(
-                "expands", F.expr(f"fresh AND IF(forward, ahead, behind) <= {affordable}")
-            )
-            reached = self._advance(reached, planned, settled)
+            going = status.rows.where("crossings > 0").select("search", "goes_ahead", "goes_behind")
+            planned = reached.rows.join(build_side(going, "broadcast", status.count * KEY_BYTES), "search")
+            planned = planned.withColumn("expands", F.expr("fresh AND IF(forward, goes_ahead, goes_behind)"))
+            reached = self._advance(reached, planned, settled, **status.metrics)
         reached.release()
         settled.release()
         return store(reduce(DataFrame.union, found)).rows
 
     def _status(self, reached: Stored) -> DataFrame:
-        """Per search: the edges ``ahead`` and ``behind`` its two frontiers, and its ``brokers`` if they met."""
-        per_user = reached.rows.groupBy("search", "user_id").agg(
-            F.count("*").alias("sides"),
-            F.sum("depth").alias("length"),
-            F.min("depth").alias("nearer"),
-            F.product("paths").alias("paths"),
-            F.expr("concat(first(trail), last(trail)) AS trail"),
-            F.expr("count_if(fresh AND forward) AS on_front_ahead"),
-            F.expr("count_if(fresh AND NOT forward) AS on_front_behind"),
+        """Per search: its ``brokers`` if it met, else the sides that go on, their ``senders`` and ``crossings``."""
+        front = reached.rows.where("fresh").select(*VISIT)
+        front = self._users.join(build_side(front, "auto", reached.metrics["fresh"] * 2 * KEY_BYTES), "user_id")
+        met = reached.rows.where("meeting IS NOT NULL").groupBy("search")
+        fronts = front.groupBy("search").agg(
+            F.expr("sum(IF(forward, followees, 0)) AS ahead"),
+            F.expr("sum(IF(NOT forward, followers, 0)) AS behind"),
+            F.expr("count_if(forward) AS users_ahead"),
+            F.expr("count_if(NOT forward) AS users_behind"),
         )
-        brokers = F.expr("IF(nearer = 0, trail, array_append(trail, user_id)) AS brokers")
-        meeting = F.when(F.col("sides") == 2, F.struct("length", self._lot().alias("lot"), brokers))
-        status = per_user.join(self._users, "user_id").groupBy("search").agg(
-            F.min(meeting)["brokers"].alias("brokers"),
-            F.expr("sum(on_front_ahead * followees) AS ahead"),
-            F.expr("sum(on_front_behind * followers) AS behind"),
+        status = fronts.join(met.agg(F.min("meeting")["brokers"].alias("brokers")), "search", "full")
+        # The side with fewer edges to cross goes on, which keeps a search away from a hub's followers.
+        affordable = f"greatest(least(ahead, behind), {CHEAP_STEP_EDGES})"
+        is_open = "brokers IS NULL AND ahead > 0 AND behind > 0"
+        goes = {f"goes_{side}": F.expr(f"{is_open} AND {side} <= {affordable}") for side in ("ahead", "behind")}
+        return status.withColumns(goes).selectExpr(
+            "search",
+            "brokers",
+            *goes,
+            "IF(goes_ahead, users_ahead, 0) + IF(goes_behind, users_behind, 0) AS senders",
+            "IF(goes_ahead, ahead, 0) + IF(goes_behind, behind, 0) AS crossings",
         )
-        return status.withColumn("is_open", F.expr("brokers IS NULL AND ahead > 0 AND behind > 0"))
 
     def _assess(self, trails: DataFrame, searches: int, scale: float) -> tuple[DataFrame, float, int]:
         """The scores, how many times more searches their precision calls for, and the searches with a broker."""

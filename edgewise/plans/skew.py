@@ -45,6 +45,16 @@ def tasks_for(count: int | float) -> int:
     return int(count // TASK_ROWS) + 1
 
 
+def bounded_tasks(rows: DataFrame, count: int | float) -> int:
+    """Like ``tasks_for``, but enough to keep the session's cores busy."""
+    return max(partitions_for(rows, int(count)), tasks_for(count))
+
+
+def in_bounded_tasks(rows: DataFrame, count: int | float, *keys: Column | str) -> DataFrame:
+    """Partition about ``count`` rows by ``keys``, so that what follows needs no more memory as they grow."""
+    return rows.repartition(bounded_tasks(rows, count), *keys)
+
+
 def _names(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 

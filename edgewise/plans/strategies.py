@@ -13,6 +13,18 @@ AUTOMATIC_REPLICATION_LIMIT = 32 * 1024 * 1024
 log = logging.getLogger(__name__)
 
 
+def replication_limit(rows: DataFrame) -> int:
+    """The bytes up to which a table may be copied to every executor."""
+    return int(rows.sparkSession.conf.get(REPLICATION_LIMIT_SETTING, str(DEFAULT_REPLICATION_LIMIT)))
+
+
+def is_replicated(rows: DataFrame, strategy: str, size_bytes: int) -> bool:
+    """Whether ``build_side`` would copy these rows to every executor."""
+    if strategy == "auto" and not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return size_bytes <= min(replication_limit(rows), AUTOMATIC_REPLICATION_LIMIT)
+    return strategy == "broadcast" and size_bytes <= replication_limit(rows)
+
+
 def build_side(rows: DataFrame, strategy: str, size_bytes: int, partitions: int | None = None) -> DataFrame:
     """Mark ``rows``, which take about ``size_bytes`` in memory, as the build side of a join.
 
@@ -23,16 +35,13 @@ def build_side(rows: DataFrame, strategy: str, size_bytes: int, partitions: int
     if strategy not in STRATEGIES:
         raise ValueError(f"unknown join strategy {strategy!r}; choose from {', '.join(STRATEGIES)}")
     settings = rows.sparkSession.conf
-    limit = int(settings.get(REPLICATION_LIMIT_SETTING, str(DEFAULT_REPLICATION_LIMIT)))
+    limit = replication_limit(rows)
+    if is_replicated(rows, strategy, size_bytes):
+        return rows.hint("broadcast")
     if strategy == "broadcast":
-        if size_bytes <= limit:
-            return rows.hint("broadcast")
         log.warning("%d bytes exceed the replication limit of %d; shuffling instead", size_bytes, limit)
     if strategy == "shuffle_hash":
         if size_bytes <= limit * (partitions or int(settings.get("spark.sql.shuffle.partitions"))):
             return rows.hint("shuffle_hash")
         log.warning("%d bytes exceed the limit of %d for each partition; sorting instead", size_bytes, limit)
-    automatic = strategy == "auto" and not settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    if automatic and size_bytes <= min(limit, AUTOMATIC_REPLICATION_LIMIT):
-        return rows.hint("broadcast")
     return rows.hint("merge")
