@@ -1,8 +1,9 @@
 """The costly analyses give exact results without copying the graph, or a row per edge, more often than they must."""
 
-from edgewise.operators import brokers
-from tests.made_up import chain, random_edges
-from tests.support import edge_frame, rows
+from edgewise.operators import brokers, neighbourhoods
+from edgewise.sources.tables import read_edges
+from tests.made_up import chain, random_edges, write_tables
+from tests.support import assert_matches_sql, edge_frame, rows, sql_of
 from tests.test_estimates import assert_close_to_betweenness
 
 RING = [(user, (user + step) % 300) for user in range(300) for step in range(1, 8)]
@@ -15,3 +16,10 @@ def test_searches_between_islands_are_given_up_early(spark, monkeypatch, scratch
     edges = [(src + 1000 * seed, dst + 1000 * seed) for seed in range(4) for src, dst in random_edges(seed, 200, 800)]
     assert_close_to_betweenness(rows(brokers.approx_broker_scores(edge_frame(spark, edges))), edges)
     assert max(scratch_sizes) < 2000 * 200 / 2
+
+
+def test_a_hub_makes_audiences_store_no_further_copy_of_the_edges(spark, tmp_path, scratch_sizes):
+    data_dir = write_tables(tmp_path, {"follow_edges": WITH_HUB})
+    found = neighbourhoods.two_step_audience(read_edges(spark, data_dir), fanout=5)
+    assert_matches_sql(found, data_dir, sql_of("two_step_audience"))
+    assert sum(scratch_sizes) < 2 * len(WITH_HUB)
