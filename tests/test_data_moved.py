@@ -3,7 +3,7 @@
 from edgewise.operators import brokers, neighbourhoods
 from edgewise.sources.tables import read_edges
 from tests.made_up import chain, random_edges, write_tables
-from tests.support import assert_matches_sql, edge_frame, rows, sql_of
+from tests.support import assert_matches_sql, edge_frame, physical_plan, rows, sql_of
 from tests.test_estimates import assert_close_to_betweenness
 
 RING = [(user, (user + step) % 300) for user in range(300) for step in range(1, 8)]
@@ -23,3 +23,11 @@ def test_a_hub_makes_audiences_store_no_further_copy_of_the_edges(spark, tmp_pat
     found = neighbourhoods.two_step_audience(read_edges(spark, data_dir), fanout=5)
     assert_matches_sql(found, data_dir, sql_of("two_step_audience"))
     assert sum(scratch_sizes) < 2 * len(WITH_HUB)
+
+
+def test_a_hub_makes_recommendations_store_no_further_copy_of_the_edges(spark, tmp_path, scratch_sizes):
+    data_dir = write_tables(tmp_path, {"follow_edges": WITH_HUB})
+    found = neighbourhoods.follow_recommendations(read_edges(spark, data_dir), fanout=5)
+    assert "Exchange hashpartitioning(user_id" not in physical_plan(found)
+    assert_matches_sql(found, data_dir, sql_of("follow_recommendations"))
+    assert sum(scratch_sizes) < 2 * len(WITH_HUB)
