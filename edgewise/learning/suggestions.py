@@ -1,6 +1,6 @@
 """Whom to follow: cheap candidate generation followed by a learned ranking."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgewise.functions.numbers import stable_random
@@ -10,7 +10,7 @@ from edgewise.operators.neighbourhoods import friends_of_friends
 from edgewise.plans.expansion import repeat_rows
 from edgewise.plans.ordering import number_rows, top_per_group
 from edgewise.plans.scratch import store
-from edgewise.plans.skew import lookup
+from edgewise.plans.skew import HotKeys, in_bounded_tasks, lookup
 
 HOLDOUT_MODULUS = 10
 PRACTICE_SHARE = 0.1
@@ -43,52 +43,65 @@ def learned_follow_suggestions(edges: DataFrame, size: int = 10, seed: int = 0)
     graph = DirectedGraph.simple(edges)
     hidden = stable_random(seed, F.least("src", "dst"), F.greatest("src", "dst")) < PRACTICE_SHARE
     answers = graph.edges.where(hidden).selectExpr("src AS user_id", "dst AS suggested_id", "true AS followed")
-    practice = _candidates(DirectedGraph(graph.edges.where(~hidden)), size * CANDIDATES_PER_PLACE)
     score = fit_chance(
-        practice.join(answers, ["user_id", "suggested_id"], "left"),
+        _candidates(DirectedGraph(graph.edges.where(~hidden)), size * CANDIDATES_PER_PLACE, answers),
         [F.expr(text) for text in FEATURES],
         F.col("followed").isNotNull(),
         fallback=F.expr("followers / (followers + 1)"),
     )
-    scored = _candidates(graph, size * CANDIDATES_PER_PLACE).select("user_id", "suggested_id", score.alias("score"))
+    candidates = _candidates(graph, size * CANDIDATES_PER_PLACE, answers.limit(0))
+    scored = candidates.select("user_id", "suggested_id", score.alias("score"))
     best = top_per_group(scored, ["user_id"], [F.desc("score"), "suggested_id"], size)
     return best.select("user_id", "place", "suggested_id", "score")
 
 
-def _candidates(graph: DirectedGraph, size: int) -> DataFrame:
-    """Per follower, the best supported friends of friends and the most followed accounts, with features."""
+def _candidates(graph: DirectedGraph, size: int, answers: DataFrame) -> DataFrame:
+    """Per follower, the best supported friends of friends and the most followed accounts, with features.
+
+    Those in ``answers`` are ``followed``. All that concerns a user meets in one shuffle, which the most followed
+    accounts cross as a single row, and the result stays partitioned by user.
+    """
     users = graph.users.rows
     nearby = store(friends_of_friends(graph, size).drop("place"))
-    nearby = lookup(nearby, users.selectExpr("user_id AS suggested_id", "followers"), "suggested_id")
-    merged = (
-        nearby.unionByName(_popular_candidates(graph, size).withColumn("support", F.lit(0)))
-        .groupBy("user_id", "suggested_id", "followers")
-        .agg(F.max("support").alias("support"))
+    audiences = users.selectExpr("user_id AS suggested_id", "followers")
+    facts = HotKeys.of(nearby, "suggested_id").bounded_join(nearby.rows, audiences, "suggested_id", nearby.count)
+    stars = users.orderBy(F.desc("followers"), "user_id").limit(size).collect()
+    ids = F.lit([star.user_id for star in stars]).cast("array<bigint>")
+    fame = F.map_from_arrays(ids, F.lit([star.followers for star in stars]).cast("array<bigint>"))
+    for more in (_popular_candidates(graph, ids, size).withColumn("support", F.lit(0)), answers):
+        facts = facts.unionByName(more, allowMissingColumns=True)
+    return (
+        in_bounded_tasks(facts, nearby.count + size * graph.users.count, "user_id")
+        .withColumn("followees", F.max("followees").over(Window.partitionBy("user_id")))
+        .withColumn("suggested_id", F.explode(F.coalesce("stars", F.array("suggested_id"))))
+        .groupBy("user_id", "suggested_id")
+        .agg(*(F.max(name).alias(name) for name in ("followers", "followees", "support", "followed")))
+        .where("support IS NOT NULL")
+        .withColumn("followers", F.coalesce("followers", fame[F.col("suggested_id")]))
     )
-    return merged.join(users.select("user_id", "followees"), "user_id")
 
 
-def _popular_candidates(graph: DirectedGraph, size: int) -> DataFrame:
-    """Those of the ``size`` most followed accounts that each follower could still follow.
+def _popular_candidates(graph: DirectedGraph, ids: Column, size: int) -> DataFrame:
+    """Per follower, their number of ``followees`` and the ``stars`` among ``ids`` that they could still follow.
 
-    Somebody who follows them all gets enough of the further ranking that a candidate must be among it.
+    Somebody who follows them all also gets rows with a ``suggested_id`` and its ``followers``: enough of the
+    further ranking that a candidate must be among it.
     """
-    users = graph.users.rows
-    order = [F.desc("followers"), F.col("user_id")]
-    stars = users.orderBy(*order).limit(size).collect()
-    ids = F.lit([star.user_id for star in stars]).cast("array<bigint>")
-    fame = F.map_from_arrays(ids, F.lit([star.followers for star in stars]).cast("array<bigint>"))
-    star_or_null = F.when(F.array_contains(ids, F.col("dst")), F.col("dst"))
-    left = F.array_except(ids, F.array_append(F.collect_list(star_or_null), F.col("src")))
+    followers = graph.users.rows.where("followees > 0").selectExpr("user_id AS src", "followees")
+    ties = graph.edges.where(F.array_contains(ids, F.col("dst"))).unionByName(followers, allowMissingColumns=True)
+    per_user = in_bounded_tasks(ties, graph.table.count, "src").groupBy("src")
+    left = F.array_except(ids, F.array_append(F.collect_list("dst"), F.col("src")))
     remaining = store(
-        graph.edges.groupBy("src").agg(left.alias("stars"), F.count("*").alias("followees")),
+        per_user.agg(left.alias("stars"), F.max("followees").alias("followees")),
         exhausted=F.expr("count_if(size(stars) = 0)"),
     )
-    popular = remaining.rows.select("src", F.explode("stars").alias("dst")).withColumn("followers", fame[F.col("dst")])
+    popular = remaining.rows
     if remaining.metrics["exhausted"]:
+        order = [F.desc("followers"), F.col("user_id")]
         ranking = number_rows(graph.users, [], order, "position").selectExpr("position", "user_id AS dst", "followers")
         exhausted = remaining.rows.where("size(stars) = 0").drop("stars")
         deeper = lookup(store(repeat_rows(exhausted, F.col("followees") + 1 + size, "position")), ranking, "position")
         deeper = deeper.where("src <> dst").join(graph.edges, ["src", "dst"], "anti")
-        popular = popular.union(top_per_group(deeper, ["src"], ["position"], size).select("src", "dst", "followers"))
-    return popular.toDF("user_id", "suggested_id", "followers")
+        deeper = top_per_group(deeper, ["src"], ["position"], size).select("src", "dst", "followers")
+        popular = popular.unionByName(deeper, allowMissingColumns=True)
+    return popular.withColumnsRenamed({"src": "user_id", "dst": "suggested_id"})

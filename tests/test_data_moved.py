@@ -1,5 +1,6 @@
 """The costly analyses give exact results without copying the graph, or a row per edge, more often than they must."""
 
+from edgewise.learning import suggestions
 from edgewise.operators import brokers, neighbourhoods
 from edgewise.sources.tables import read_edges
 from tests.made_up import chain, random_edges, write_tables
@@ -18,6 +19,13 @@ def test_searches_between_islands_are_given_up_early(spark, monkeypatch, scratch
     assert max(scratch_sizes) < 2000 * 200 / 2
 
 
+def test_candidates_are_shuffled_by_user_once(spark, as_if_large):
+    found = suggestions.learned_follow_suggestions(edge_frame(spark, RING))
+    assert physical_plan(found).count("Exchange hashpartitioning(user_id") == 1
+    suggested = {(user, other) for user, _, other, _ in rows(found)}
+    assert len(suggested) == 300 * 10 and suggested.isdisjoint(RING)
+
+
 def test_a_hub_makes_audiences_store_no_further_copy_of_the_edges(spark, tmp_path, scratch_sizes):
     data_dir = write_tables(tmp_path, {"follow_edges": WITH_HUB})
     found = neighbourhoods.two_step_audience(read_edges(spark, data_dir), fanout=5)
