@@ -1,8 +1,10 @@
 """The costly analyses give exact results without copying the graph, or a row per edge, more often than they must."""
 
 from edgewise.learning import suggestions
-from edgewise.operators import brokers, neighbourhoods
+from edgewise.operators import brokers, cohesion, neighbourhoods
+from edgewise.operators.graphs import LinkGraph
 from edgewise.sources.tables import read_edges
+from tests.brute_force import Graph
 from tests.made_up import chain, random_edges, write_tables
 from tests.support import assert_matches_sql, edge_frame, physical_plan, rows, sql_of
 from tests.test_estimates import assert_close_to_betweenness
@@ -33,6 +35,11 @@ def test_a_hub_makes_audiences_store_no_further_copy_of_the_edges(spark, tmp_pat
     assert sum(scratch_sizes) < 2 * len(WITH_HUB)
 
 
+def test_core_bounds_travel_in_blocks_even_to_a_split_user(spark, as_if_large, monkeypatch):
+    monkeypatch.delattr(LinkGraph, "routes")
+    assert rows(cohesion.core_numbers(edge_frame(spark, WITH_STAR))) == Graph(WITH_STAR).core_numbers()
+
+
 def test_a_hub_makes_recommendations_store_no_further_copy_of_the_edges(spark, tmp_path, scratch_sizes):
     data_dir = write_tables(tmp_path, {"follow_edges": WITH_HUB})
     found = neighbourhoods.follow_recommendations(read_edges(spark, data_dir), fanout=5)
