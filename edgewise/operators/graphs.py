@@ -10,7 +10,7 @@ from edgewise.plans.blocks import Blocks
 from edgewise.plans.routes import Routes
 from edgewise.plans.scratch import Stored, store
 from edgewise.plans.skew import HotKeys
-from edgewise.plans.strategies import build_side
+from edgewise.plans.strategies import is_replicated
 
 ROW_OVERHEAD_BYTES = 32
 
@@ -98,8 +98,11 @@ class LinkGraph:
 
     def with_degrees(self, strategy: str = "auto") -> DataFrame:
         """The links with ``neighbours_a`` and ``neighbours_b``."""
-        size = self.users.count * (self.id_bytes + ROW_OVERHEAD_BYTES)
-        return self.with_values(build_side(self.users.rows, strategy, size))
+        rows, size = self.links, self.users.count * (self.id_bytes + ROW_OVERHEAD_BYTES)
+        for end in "ab":
+            counts = self.users.rows.toDF(f"user_{end}", f"neighbours_{end}")
+            rows = self.hot.bounded_join(rows, counts, f"user_{end}", self.table.count, strategy, size)
+        return rows
 
     def routes(self, including_self: bool = False) -> Routes:
         """Routes from each user to all neighbours, and to themselves on request."""

@@ -1,8 +1,8 @@
 """The one triangle enumeration behind every triangle count and report.
 
 Joining edges into two-step paths produces followers x followees rows for each user, which explodes at
-hubs. Here each link is instead kept by its end with fewer neighbours. Of m links nobody then keeps more
-than sqrt(2m), and a celebrity keeps almost none. A triangle shows up exactly once, as a user on the lists
+hubs. Here each link is instead kept by its end of lower rank. Of m links nobody then keeps more than a few dozen
+or sqrt(2m), and a celebrity keeps almost none. A triangle shows up exactly once, as a user on the lists
 of both ends of a link, so open paths are never emitted (Chiba and Nishizeki, 1985). Lists are sorted by the
 same order, so an entry takes along only the rest of its list.
 """
@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from edgewise.operators.graphs import ROW_OVERHEAD_BYTES, LinkGraph
 from edgewise.plans.scratch import store
-from edgewise.plans.strategies import build_side
+from edgewise.plans.skew import in_bounded_tasks
 
 
 def triangles(graph: LinkGraph, strategy: str = "auto") -> DataFrame:
-    """Each set of three mutually linked users once, as ``a``, ``b`` and ``c`` from the least connected up.
+    """Each set of three mutually linked users once, as ``a``, ``b`` and ``c`` in the order of rank and id.
 
     If the links carry ``forward`` and ``backward`` values, these come along as ``ab``, ``ba``, ``bc``,
     ``cb``, ``ac`` and ``ca``, named for the direction they describe.
@@ -25,13 +25,15 @@ def triangles(graph: LinkGraph, strategy: str = "auto") -> DataFrame:
     fields = {"ids": "IF(a_keeps, user_b, user_a)"}
     if directed:
         fields |= {"there": "IF(a_keeps, forward, backward)", "back": "IF(a_keeps, backward, forward)"}
-    rank = F.greatest("neighbours_a", "neighbours_b")
-    entry = F.struct(rank, *(F.expr(value).alias(name) for name, value in fields.items()))
+    entries = graph.with_degrees(strategy).withColumn("a_keeps", F.expr("neighbours_a <= neighbours_b")).selectExpr(
+        "IF(a_keeps, user_a, user_b) AS keeper",
+        "greatest(neighbours_a, neighbours_b) AS rank",
+        *(f"{value} AS {name}" for name, value in fields.items()),
+    )
     lists = store(
-        graph.with_degrees(strategy)
-        .withColumn("a_keeps", F.expr("neighbours_a <= neighbours_b"))
-        .groupBy(F.expr("IF(a_keeps, user_a, user_b) AS keeper"))
-        .agg(F.sort_array(F.collect_list(entry)).alias("kept"))
+        in_bounded_tasks(entries, graph.table.count, "keeper")
+        .groupBy("keeper")
+        .agg(F.sort_array(F.collect_list(F.struct("rank", *fields))).alias("kept"))
         .select("keeper", *(f"kept.{name}" for name in fields)),
         values=F.sum(_value_count(graph)),
     )
@@ -51,7 +53,7 @@ def triangles(graph: LinkGraph, strategy: str = "auto") -> DataFrame:
         *(["a_there[b_in_a] AS ab", "a_back[b_in_a] AS ba"] if directed else []),
         *(f"slice(a_{name}, b_in_a + 2, size(a_ids)) AS a_{name}" for name in fields),
     )
-    found = graph.hot.join(sides, build_side(named_for("b"), strategy, size), "b").selectExpr(
+    found = graph.hot.bounded_join(sides, named_for("b"), "b", graph.table.count, strategy, size).selectExpr(
         "*", "explode(array_intersect(a_ids, b_ids)) AS c"
     )
     if not directed:

@@ -17,7 +17,7 @@ from edgewise.operators.triangle_search import directed_cycles
 from edgewise.plans.expansion import repeat_rows
 from edgewise.plans.skew import shard_rows
 from edgewise.plans.strategies import build_side
-from edgewise.plans.totals import sum_by
+from edgewise.plans.totals import dealt_copies, sum_by
 
 CAP_LADDER = tuple(10**power for power in range(3, 11))
 SIDES = ("incoming", "outgoing")
@@ -62,12 +62,21 @@ def edge_closing_counts(edges: DataFrame, strategy: str = "auto") -> DataFrame:
     return walks.groupBy(F.col("a").alias("src"), F.col("b").alias("dst")).agg(F.sum("copies").alias("walks"))
 
 
+def _dealt_links(edges: DataFrame) -> DataFrame:
+    """The ``directed_links`` of complete edges, grouped in tasks of bounded size at the cost of a scratch copy."""
+    ends = edges.selectExpr("least(src, dst) AS user_a", "greatest(src, dst) AS user_b", "src <= dst AS ascends")
+    return dealt_copies(ends, ["user_a", "user_b"]).groupBy("user_a", "user_b").agg(
+        F.expr("sum(copies) FILTER (WHERE ascends) AS forward"),
+        F.expr("sum(copies) FILTER (WHERE NOT ascends OR user_a = user_b) AS backward"),
+    )
+
+
 def triangle_count(edges: DataFrame, cap: int | None = None, strategy: str = "auto") -> DataFrame:
     """``closed_walks`` among the users below ``cap``, and ``triangles``, a third of them rounded down.
 
     A graph without a closed walk gives no row.
     """
-    classes = walk_classes(LinkGraph(directed_links(cap_edges(edges, cap))), strategy)
+    classes = walk_classes(LinkGraph(_dealt_links(cap_edges(edges, cap))), strategy)
     counted = classes.agg(F.expr("sum(copies * rotations) AS closed_walks")).where("closed_walks > 0")
     return counted.selectExpr("closed_walks", "closed_walks div 3 AS triangles")
 

@@ -57,3 +57,8 @@ def test_merged_crawls_take_tasks_by_their_tokens(most_tasks, as_if_large):
 def test_reconciliation_takes_tasks_by_the_edges_of_both_sides(most_tasks, as_if_large):
     tasks = most_tasks("crawl_reconciliation", edge_lines=LINES, follow_edges=[*PAIRS[200:1300], *RING])
     assert tasks >= (len(LINES) + 1100) / 100
+
+
+def test_hashed_triangle_joins_take_tasks_by_their_links(most_tasks, as_if_large):
+    ring = [(user, (user + step) % 500) for user in range(500) for step in (1, 2, -3, 0)]
+    assert most_tasks("triangles_shuffle_hash", follow_edges=[*ring, *PAIRS]) >= len(ring) / 100
