@@ -13,6 +13,7 @@ from edgewise.plans.skew import HotKeys
 from edgewise.plans.strategies import is_replicated
 
 ROW_OVERHEAD_BYTES = 32
+LOWEST_RANK = 32
 
 
 class DirectedGraph:
@@ -82,7 +83,7 @@ class LinkGraph:
         """``user_id`` and the number of other users who are their ``neighbours``."""
         ends = self.links.selectExpr("explode(array(user_a, user_b)) AS user_id")
         counts = ends.groupBy("user_id").agg(F.count("*").alias("neighbours"))
-        return store(counts, neighbours=F.max("neighbours"))
+        return store(counts, neighbours=F.max("neighbours"), ranked=F.count_if(F.col("neighbours") > LOWEST_RANK))
 
     @cached_property
     def hot(self) -> HotKeys:
@@ -104,6 +105,20 @@ class LinkGraph:
             rows = self.hot.bounded_join(rows, counts, f"user_{end}", self.table.count, strategy, size)
         return rows
 
+    def with_ranks(self, strategy: str = "auto") -> DataFrame:
+        """The links with ``rank_a`` and ``rank_b``, which order the users from the less to the better connected.
+
+        A rank is the number of neighbours. Among the many who have few, the order hardly matters, so ``auto`` gives
+        them all ``LOWEST_RANK``. If the others can then be replicated, the links are not shuffled.
+        """
+        size = self.users.metrics["ranked"] * (self.id_bytes + ROW_OVERHEAD_BYTES)
+        if strategy != "auto" or not is_replicated(self.links, "broadcast", size):
+            return self.with_degrees(strategy).withColumnsRenamed({"neighbours_a": "rank_a", "neighbours_b": "rank_b"})
+        rows, ranked = self.links, self.users.rows.where(F.col("neighbours") > LOWEST_RANK)
+        for end in "ab":
+            rows = rows.join(F.broadcast(ranked.toDF(f"user_{end}", f"rank_{end}")), f"user_{end}", "left")
+        return rows.fillna(LOWEST_RANK, ["rank_a", "rank_b"])
+
     def routes(self, including_self: bool = False) -> Routes:
         """Routes from each user to all neighbours, and to themselves on request."""
         edges = from_both_ends(self.links).withColumnsRenamed({"user_id": "src", "other": "dst"})

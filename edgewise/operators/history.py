@@ -5,6 +5,7 @@ Events take effect by ``event_time``, ties by ``event_id``; the order of receipt
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -111,40 +112,58 @@ def daily_follower_growth(edges: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def _daily_states(edges: DataFrame, events: DataFrame) -> DataFrame:
+    """Per link, the ascending states of its two directions, ``there`` and ``back``: at most one per day.
+
+    A state is twice the day's number, plus one if the pair is present at its end. ``forward`` and ``backward`` tell
+    whether a direction has changes, and are null if it is not in the snapshot either.
+    """
+    in_snapshot = 2 * FIRST_DAY + 1
+    per_day = delivered_changes(events).groupBy(*PAIR, day_number("event_time").alias("day"))
+    latest = per_day.agg(F.max(F.struct(*EVENT_ORDER, "is_follow")).alias("latest"))
+    states = latest.selectExpr(*PAIR, "2L * day + int(latest.is_follow) AS state")
+    states = states.union(edges.select(*PAIR, F.lit(in_snapshot))).where("src <> dst")
+    return by_link(states).agg(
+        F.expr("sort_array(collect_set(state) FILTER (WHERE src < dst)) AS there"),
+        F.expr("sort_array(collect_set(state) FILTER (WHERE src > dst)) AS back"),
+    ).withColumns({"forward": F.array_max("there") > in_snapshot, "backward": F.array_max("back") > in_snapshot})
+
+
 def daily_triangle_count(edges: DataFrame, events: DataFrame) -> DataFrame:
     """The edges and directed triangles present at the end of each UTC day with a change.
 
     Triangles are searched once, among all pairs that are ever present. Each then adds one to the count
     on the day when the lifetimes of its three edges begin to overlap, and takes it back when they stop.
+    The search knows only whether a pair has changes, and the lifetimes of just these are looked up afterwards.
     """
-    spans = (
-        follow_periods(edges, events)
-        .select(
-            *PAIR,
-            F.coalesce(day_number("started_at"), F.lit(FIRST_DAY)).alias("first"),
-            F.coalesce(day_number("ended_at"), F.lit(LAST_DAY)).alias("until"),
-        )
-        .where("src <> dst AND first < until")
+    graph = LinkGraph(_daily_states(edges, events))
+    pairs = graph.links.selectExpr(
+        "stack(2, user_a, user_b, forward, there, user_b, user_a, backward, back) AS (src, dst, has_changes, states)"
     )
-    graph = LinkGraph(
-        by_link(spans).agg(
-            F.expr("collect_list(struct(first, until)) FILTER (WHERE src < dst) AS forward"),
-            F.expr("collect_list(struct(first, until)) FILTER (WHERE src > dst) AS backward"),
-        )
+    spans = (
+        pairs.where("has_changes")
+        .selectExpr("*", "posexplode(states) AS (step, state)")
+        .where("state & 1 = 1")
+        .selectExpr(*PAIR, "int(state >> 1) AS began", f"int(nvl(get(states, step + 1) >> 1, {LAST_DAY})) AS ended")
     )
-    overlaps = directed_cycles(graph).selectExpr("inline(ab)", "bc", "ca")
-    for edge in ("bc", "ca"):
-        overlaps = (
-            overlaps.withColumn("span", F.explode(edge))
-            .withColumns({"first": F.greatest("first", "span.first"), "until": F.least("until", "span.until")})
-            .where("first < until")
-        )
+    always = {"first": F.lit(FIRST_DAY), "until": F.lit(LAST_DAY)}
+    sides = ", ".join(f"IF({src}{dst}, struct({src} AS src, {dst} AS dst), NULL)" for src, dst in ("ab", "bc", "ca"))
+    cycles = directed_cycles(graph).groupBy(F.expr(f"array_compact(array({sides})) AS sides")).count()
+    cycles, lifetime, overlaps = cycles.withColumns(always), ["first", "until", "count"], []
+    for _ in range(3):
+        side = [F.get("sides", 0)[end].alias(end) for end in PAIR]
+        table = store(cycles.select(*lifetime, *side, F.slice("sides", 2, 2).alias("sides")))
+        overlaps.append(table.rows.where("src IS NULL").select(*lifetime))
+        narrowed = {"first": F.greatest("first", "began"), "until": F.least("until", "ended")}
+        cycles = lookup(table, spans, PAIR).withColumns(narrowed).where("first < until")
+    overlaps = reduce(DataFrame.union, overlaps, cycles.select(*lifetime))
 
     def steps(lifetimes: DataFrame, name: str) -> DataFrame:
-        return lifetimes.selectExpr(f"stack(2, first, 1, until, -1) AS (day, {name})")
+        return lifetimes.selectExpr(f"stack(2, first, count, until, -count) AS (day, {name})")
 
     calendar = delivered_changes(events).select(day_number("event_time").alias("day"), F.lit(1).alias("events"))
-    edge_lifetimes = graph.links.selectExpr("inline(concat(forward, backward))")
+    lasting = pairs.where("NOT has_changes").groupBy().count().withColumns(always)
+    edge_lifetimes = lasting.select(*lifetime).union(spans.selectExpr("began", "ended", "1L"))
     days = sum_by("day", calendar, steps(edge_lifetimes, "edges"), steps(overlaps, "triangles"))
     running = days.withColumns({name: F.sum(name).over(Window.orderBy("day")) for name in ("edges", "triangles")})
     return running.where("events > 0").select(F.date_from_unix_date("day").alias("event_date"), "edges", "triangles")

@@ -25,9 +25,9 @@ def triangles(graph: LinkGraph, strategy: str = "auto") -> DataFrame:
     fields = {"ids": "IF(a_keeps, user_b, user_a)"}
     if directed:
         fields |= {"there": "IF(a_keeps, forward, backward)", "back": "IF(a_keeps, backward, forward)"}
-    entries = graph.with_degrees(strategy).withColumn("a_keeps", F.expr("neighbours_a <= neighbours_b")).selectExpr(
+    entries = graph.with_ranks(strategy).withColumn("a_keeps", F.expr("rank_a <= rank_b")).selectExpr(
         "IF(a_keeps, user_a, user_b) AS keeper",
-        "greatest(neighbours_a, neighbours_b) AS rank",
+        "greatest(rank_a, rank_b) AS rank",
         *(f"{value} AS {name}" for name, value in fields.items()),
     )
     lists = store(

@@ -1,9 +1,9 @@
 """The costly analyses give exact results without copying the graph, or a row per edge, more often than they must."""
 
 from edgewise.learning import suggestions
-from edgewise.operators import brokers, cohesion, neighbourhoods
+from edgewise.operators import brokers, cohesion, history, neighbourhoods
 from edgewise.operators.graphs import LinkGraph
-from edgewise.sources.tables import read_edges
+from edgewise.sources.tables import read_edges, read_events
 from tests.brute_force import Graph
 from tests.made_up import chain, random_edges, write_tables
 from tests.support import assert_matches_sql, edge_frame, physical_plan, rows, sql_of
@@ -46,3 +46,11 @@ def test_a_hub_makes_recommendations_store_no_further_copy_of_the_edges(spark, t
     assert "Exchange hashpartitioning(user_id" not in physical_plan(found)
     assert_matches_sql(found, data_dir, sql_of("follow_recommendations"))
     assert sum(scratch_sizes) < 2 * len(WITH_HUB)
+
+
+def test_lifetimes_stay_out_of_the_daily_triangle_search(spark, odd_dir, monkeypatch):
+    searched, search = [], history.directed_cycles
+    monkeypatch.setattr(history, "directed_cycles", lambda graph: searched.append(graph) or search(graph))
+    found = history.daily_triangle_count(read_edges(spark, odd_dir), read_events(spark, odd_dir))
+    assert_matches_sql(found, odd_dir, sql_of("daily_triangle_count"))
+    assert [dict(graph.links.dtypes)["forward"] for graph in searched] == ["boolean"]
