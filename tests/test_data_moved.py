@@ -1,7 +1,9 @@
 """The costly analyses give exact results without copying the graph, or a row per edge, more often than they must."""
 
+import pytest
+
 from edgewise.learning import suggestions
-from edgewise.operators import brokers, cohesion, history, neighbourhoods
+from edgewise.operators import brokers, cohesion, history, influence, neighbourhoods
 from edgewise.operators.graphs import LinkGraph
 from edgewise.sources.tables import read_edges, read_events
 from tests.brute_force import Graph
@@ -54,3 +56,11 @@ def test_lifetimes_stay_out_of_the_daily_triangle_search(spark, odd_dir, monkeyp
     found = history.daily_triangle_count(read_edges(spark, odd_dir), read_events(spark, odd_dir))
     assert_matches_sql(found, odd_dir, sql_of("daily_triangle_count"))
     assert [dict(graph.links.dtypes)["forward"] for graph in searched] == ["boolean"]
+
+
+def test_hubs_and_authorities_are_stored_only_at_the_end(spark, as_if_large, scratch_sizes):
+    hubs, authorities = Graph(WITH_STAR).hubs_and_authorities(3)
+    found = rows(influence.hub_authority_scores(edge_frame(spark, WITH_STAR), iterations=3))
+    assert {user: hub for user, hub, _ in found} == pytest.approx(hubs, rel=1e-9, abs=0)
+    assert {user: authority for user, _, authority in found} == pytest.approx(authorities, rel=1e-9, abs=0)
+    assert scratch_sizes.count(len(hubs)) == 1
