@@ -64,3 +64,10 @@ def test_hubs_and_authorities_are_stored_only_at_the_end(spark, as_if_large, scr
     assert {user: hub for user, hub, _ in found} == pytest.approx(hubs, rel=1e-9, abs=0)
     assert {user: authority for user, _, authority in found} == pytest.approx(authorities, rel=1e-9, abs=0)
     assert scratch_sizes.count(len(hubs)) == 1
+
+
+def test_influence_of_named_users_is_stored_only_at_the_end(spark, as_if_large, scratch_sizes):
+    graph, edges = Graph(WITH_STAR), edge_frame(spark, WITH_STAR).selectExpr("string(src) AS src", "string(dst) AS dst")
+    found = {int(user): score for user, score in rows(influence.influence_rank(edges, iterations=3))}
+    assert found == pytest.approx(graph.page_rank(graph.users, 3), rel=1e-9)
+    assert scratch_sizes.count(len(graph.users)) == 1
