@@ -8,7 +8,7 @@ from edgewise.operators.graphs import LinkGraph
 from edgewise.sources.tables import read_edges, read_events
 from tests.brute_force import Graph
 from tests.made_up import chain, random_edges, write_tables
-from tests.support import assert_matches_sql, edge_frame, physical_plan, rows, sql_of
+from tests.support import assert_matches_sql, edge_frame, physical_plan, rows, sql_of, table_frame
 from tests.test_estimates import assert_close_to_betweenness
 
 RING = [(user, (user + step) % 300) for user in range(300) for step in range(1, 8)]
@@ -71,3 +71,12 @@ def test_influence_of_named_users_is_stored_only_at_the_end(spark, as_if_large,
     found = {int(user): score for user, score in rows(influence.influence_rank(edges, iterations=3))}
     assert found == pytest.approx(graph.page_rank(graph.users, 3), rel=1e-9)
     assert scratch_sizes.count(len(graph.users)) == 1
+
+
+def test_topic_influence_is_stored_only_at_the_end_unless_topics_are_many(spark, monkeypatch, scratch_sizes):
+    expected = pytest.approx(Graph(WITH_STAR).page_rank([7, 9999], 4), rel=1e-9)
+    inputs = edge_frame(spark, WITH_STAR), table_frame(spark, "featured_accounts", [(7, "news"), (9999, "news")])
+    assert dict(rows(influence.topic_influence_rank(*inputs, iterations=4).drop("topic"))) == expected
+    assert len(scratch_sizes) == 4
+    monkeypatch.setattr(influence, "DENSE_TOPICS", 0)
+    assert dict(rows(influence.topic_influence_rank(*inputs, iterations=4).drop("topic"))) == expected
