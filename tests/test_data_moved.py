@@ -1,5 +1,7 @@
 """The costly analyses give exact results without copying the graph, or a row per edge, more often than they must."""
 
+from itertools import combinations
+
 import pytest
 
 from edgewise.learning import suggestions
@@ -80,3 +82,17 @@ def test_topic_influence_is_stored_only_at_the_end_unless_topics_are_many(spark,
     assert len(scratch_sizes) == 4
     monkeypatch.setattr(influence, "DENSE_TOPICS", 0)
     assert dict(rows(influence.topic_influence_rank(*inputs, iterations=4).drop("topic"))) == expected
+
+
+def test_links_with_a_single_triangle_are_not_tallied_again(spark, monkeypatch):
+    tallied, tally = [], cohesion._tally
+    monkeypatch.setattr(cohesion, "_tally", lambda sides: tallied.append(sides.count()) or tally(sides))
+    lone = [pair for first in range(10, 310, 3) for pair in combinations(range(first, first + 3), 2)]
+    edges = [*combinations(range(4), 2), *lone]
+    assert rows(cohesion.truss_links(edge_frame(spark, edges))) == Graph(edges).truss()
+    assert max(tallied[1:]) <= len(edges)
+
+
+def test_a_truss_that_loses_many_links_is_tallied_afresh(spark, as_if_large):
+    edges = [*combinations(range(7), 2), *random_edges(2, 60, 330)]
+    assert rows(cohesion.truss_links(edge_frame(spark, edges))) == Graph(edges).truss()
