@@ -5,9 +5,11 @@ from pyspark.sql import DataFrame
 from edgewise.operators.edges import degrees
 from edgewise.plans.frontier import KEY_BYTES
 from edgewise.plans.scratch import Stored, store
+from edgewise.plans.skew import shard_rows
 from edgewise.plans.strategies import build_side
 from edgewise.sources.versioned import Table, Version
 
+LARGE_BATCH_SHARE = 0.1
 PAIRS_SCHEMA = "src bigint, dst bigint, copies bigint"
 BY_FOLLOWER = Table("by_follower", PAIRS_SCHEMA, order=("src", "dst"))
 BY_FOLLOWED = Table("by_followed", PAIRS_SCHEMA, order=("dst", "src"))
@@ -22,7 +24,14 @@ def add_pairs(draft: Version, pairs: DataFrame, bulk: bool = False) -> DataFrame
 
 
 def pairs_around(version: Version, probes: Stored) -> DataFrame:
-    """The stored pairs that could lead back along a probe: those leaving its ``dst`` and those entering its ``src``."""
+    """The stored pairs that could lead back along a probe: those leaving its ``dst`` and those entering its ``src``.
+
+    A large batch touches most pairs. Picking them out would cost more than it saves, so it gets all of them.
+    """
+    if probes.count > shard_rows(probes.rows):
+        pairs = version.read(BY_FOLLOWER)
+        if probes.count >= LARGE_BATCH_SHARE * pairs.count():
+            return pairs
     turned = probes.viewed("dst AS src", "src AS dst")
     leaving = build_side(turned.rows.select("src"), "broadcast", probes.count * KEY_BYTES)
     entering = version.find(BY_FOLLOWED, turned, ["dst"]).join(leaving, "src", "anti")

@@ -7,7 +7,10 @@ import pytest
 from edgewise.learning import suggestions
 from edgewise.operators import brokers, cohesion, history, influence, neighbourhoods
 from edgewise.operators.graphs import LinkGraph
+from edgewise.plans.scratch import store
 from edgewise.sources.tables import read_edges, read_events
+from edgewise.sources.versioned import VersionedTables
+from edgewise.streaming import adjacency
 from tests.brute_force import Graph
 from tests.made_up import chain, random_edges, write_tables
 from tests.support import assert_matches_sql, edge_frame, physical_plan, rows, sql_of, table_frame
@@ -96,3 +99,13 @@ def test_links_with_a_single_triangle_are_not_tallied_again(spark, monkeypatch):
 def test_a_truss_that_loses_many_links_is_tallied_afresh(spark, as_if_large):
     edges = [*combinations(range(7), 2), *random_edges(2, 60, 330)]
     assert rows(cohesion.truss_links(edge_frame(spark, edges))) == Graph(edges).truss()
+
+
+def test_a_large_batch_makes_no_copy_of_the_stored_pairs(spark, tmp_path, as_if_large, scratch_sizes):
+    tables = VersionedTables(spark, str(tmp_path))
+    with tables.commit() as draft:
+        adjacency.add_pairs(draft, edge_frame(spark, RING).selectExpr("*", "1L AS copies"))
+    probes = store(edge_frame(spark, chain(range(300), mutual=True)))
+    scratch_sizes.clear()
+    assert rows(adjacency.pairs_around(tables.latest(), probes).drop("copies")) == sorted(RING)
+    assert not scratch_sizes
