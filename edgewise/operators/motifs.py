@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from edgewise.functions.numbers import pairs_among, total
 from edgewise.operators.edges import directed_links, follow_counts, from_both_ends
-from edgewise.operators.graphs import LinkGraph
+from edgewise.operators.graphs import LOWEST_RANK, LinkGraph
 from edgewise.operators.triangle_search import triangles
 from edgewise.plans.scratch import store
-from edgewise.plans.skew import balanced_join
+from edgewise.plans.skew import TASK_ROWS, balanced_join, in_bounded_tasks, shard_rows
 
+# The directions in which a user is tied to another, as bits.
+OUT, IN, BOTH = 1, 2, 3
 # The standard triad codes. An open triad is named by how its centre is tied to the other two users.
 OPEN_TRIADS = {
     "021D": ("out", "out"),
@@ -76,30 +78,36 @@ def four_cycle_count(edges: DataFrame) -> DataFrame:
 
     A cycle is counted at its best-connected user ``top``: as a two-step path to the user ``far`` across
     from it, and another one back. Paths only descend from ``top``, so a hub is the middle of a path
-    only for the few users who are better connected still.
+    only for the few users who are better connected still. Most pairs have a single path, so paths are summed
+    before their shuffle only where ``far`` has enough neighbours to crowd a task.
     """
-    ranked = LinkGraph(directed_links(edges)).with_degrees()
-    ties = store(
-        from_both_ends(ranked).selectExpr(
-            "user_id",
-            "other",
-            "other_neighbours",
-            "outgoing IS NOT NULL AS follows",
-            "incoming IS NOT NULL AS is_followed",
-            "(other_neighbours, other) > (neighbours, user_id) AS other_is_above",
-        )
-    ).rows
-    upper = ties.where("other_is_above").drop("other_is_above")
-    paths = balanced_join(
-        upper.toDF("middle", "top", "top_degree", "to_top", "from_top"),
-        ties.drop("other_is_above").toDF("middle", "far", "far_degree", "to_far", "from_far"),
-        "middle",
+    graph = LinkGraph(directed_links(edges))
+    ties = from_both_ends(graph.with_ranks()).selectExpr(
+        "user_id AS middle",
+        "other",
+        "other_rank",
+        f"tinyint(nvl2(outgoing, {OUT}, 0) + nvl2(incoming, {IN}, 0)) AS ways",
+        "(other_rank, other) > (rank, user_id) AS other_is_above",
+        "rank",
+    )
+    crowded = ties.groupBy(F.when(F.col("rank") > LOWEST_RANK, F.col("middle")).alias("middle")).agg(
+        F.count_if("other_is_above").alias("left_rows"), F.max("rank").alias("right_rows")
     )
-    across = (
-        paths.where("far_degree < top_degree OR (far_degree = top_degree AND far < top)")
-        .selectExpr("top", "far", "from_top AND to_far AS down", "from_far AND to_top AS up")
-        .where("down OR up")
-        .groupBy("top", "far")
-        .agg(F.expr("count_if(down) * count_if(up) - count_if(down AND up) AS cycles"))
+    sizes = store(crowded, paths=total(F.expr("double(left_rows) * right_rows")))
+    upper = ties.where("other_is_above").drop("other_is_above", "rank").toDF("middle", "top", "top_rank", "top_ways")
+    others = ties.drop("other_is_above", "rank").toDF("middle", "far", "far_rank", "far_ways")
+    paths = (
+        balanced_join(upper, others, "middle", sizes.rows.dropna())
+        .where("far_rank < top_rank OR (far_rank = top_rank AND far < top)")
+        .withColumn("ways", F.expr(f"tinyint(far_ways & IF(top_ways = {BOTH}, {BOTH}, {BOTH} - top_ways))"))
+        .where("ways > 0")
     )
-    return across.agg(total("cycles").alias("cycles"))
+    is_busy = F.col("far_rank") > shard_rows(edges) if graph.hot.shards else F.lit(False)
+    bundles = paths.where(~is_busy).selectExpr("top", "top_rank", "far", "ways", "1L AS count")
+    bundles = bundles.union(paths.where(is_busy).groupBy("top", "top_rank", "far", "ways").count())
+    down, up, both = (f"sum(IF(ways & {way} = {way}, count, 0))" for way in (OUT, IN, BOTH))
+    # A top has at most rank squared paths. They stay together if they fit a task, which makes them compress well.
+    bundles = bundles.selectExpr("top", f"pow(top_rank, 2) > {TASK_ROWS} AS is_spread", "count", "ways", "far")
+    shard = F.when(F.col("is_spread"), F.col("far"))
+    across = in_bounded_tasks(bundles, sizes.metrics["paths"] / 2, "top", shard).groupBy("top", shard, "far")
+    return across.agg(F.expr(f"{down} * {up} - {both} AS cycles")).agg(total("cycles").alias("cycles"))

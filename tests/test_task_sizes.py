@@ -59,6 +59,11 @@ def test_reconciliation_takes_tasks_by_the_edges_of_both_sides(most_tasks, as_if
     assert tasks >= (len(LINES) + 1100) / 100
 
 
+def test_four_cycles_take_tasks_by_their_paths(most_tasks, as_if_large):
+    everybody = [(src, dst) for src in range(40) for dst in range(40) if (src + 2 * dst) % 7]
+    assert most_tasks("four_cycle_count", follow_edges=[*everybody, *PAIRS]) >= 40**3 / 6 / 100
+
+
 def test_hashed_triangle_joins_take_tasks_by_their_links(most_tasks, as_if_large):
     ring = [(user, (user + step) % 500) for user in range(500) for step in (1, 2, -3, 0)]
     assert most_tasks("triangles_shuffle_hash", follow_edges=[*ring, *PAIRS]) >= len(ring) / 100
